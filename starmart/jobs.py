@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import approx as ap
 from starmart.plans import business_mart as bm
+from starmart.plans import quality as qa
+from starmart.plans import reports as rp
+from starmart.plans import sentiment as st
 from starmart.plans import user_mart as um
+from starmart.schemas import SOURCE_TABLES
 from starmart.sources.tables import Sources
 
 
@@ -153,3 +158,136 @@ def checkin_visit_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def checkin_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check-in visits by day of week and hour."""
     return bm.checkin_hour_heatmap(Sources(spark, source_dir).checkins)
+
+
+# Dashboards and analysis ---------------------------------------------------
+
+def business_profile_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business dashboard by category label."""
+    s = Sources(spark, source_dir)
+    return rp.business_profile_by_category(s.businesses, s.reviews)
+
+
+def business_profile_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business dashboard by normalised city."""
+    s = Sources(spark, source_dir)
+    return rp.business_profile_by_city(s.businesses, s.reviews)
+
+
+def business_profile_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business dashboard by calendar quarter."""
+    s = Sources(spark, source_dir)
+    return rp.business_profile_by_quarter(s.businesses, s.reviews)
+
+
+def user_profile_by_signup_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User dashboard by sign-up year, over the user fact."""
+    return rp.user_profile_by_signup_year(fact_user(spark, source_dir))
+
+
+def top_businesses_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most-reviewed businesses per city."""
+    s = Sources(spark, source_dir)
+    return rp.top_businesses_by_city(s.businesses, s.reviews)
+
+
+def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty labels carried by the most businesses."""
+    return rp.top_categories(Sources(spark, source_dir).businesses)
+
+
+def monthly_review_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly reviews, reviewers, mean rating and five-star share."""
+    return rp.monthly_review_volume(Sources(spark, source_dir).reviews)
+
+
+def signup_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity per sign-up cohort and review year."""
+    s = Sources(spark, source_dir)
+    return rp.signup_cohort_activity(s.members, s.reviews)
+
+
+def elite_vs_regular_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elite-year reviews against all others, per year."""
+    s = Sources(spark, source_dir)
+    return rp.elite_vs_regular_ratings(s.reviews, s.elite_years)
+
+
+def city_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spelling variants and businesses per normalised city."""
+    return rp.city_rollup(Sources(spark, source_dir).businesses)
+
+
+# Data quality --------------------------------------------------------------
+
+def _all_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    s = Sources(spark, source_dir)
+    return {name: s.table(name) for name in SOURCE_TABLES}
+
+
+def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of every source."""
+    return qa.missing_value_profile(_all_sources(spark, source_dir))
+
+
+def source_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, repeat and key statistics per source."""
+    return qa.source_validation_report(_all_sources(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dangling member and business references."""
+    return qa.orphan_references(_all_sources(spark, source_dir))
+
+
+def dedupe_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews without exact repeats."""
+    return qa.dedupe_reviews(Sources(spark, source_dir).reviews)
+
+
+def latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest copy of every review id."""
+    return qa.latest_reviews(Sources(spark, source_dir).reviews)
+
+
+# Sentiment -----------------------------------------------------------------
+
+def tip_sentiment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lexicon score and label of every tip."""
+    s = Sources(spark, source_dir)
+    return st.tip_sentiment_scores(s.tips, s.sentiment_lexicon)
+
+
+def business_sentiment_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip sentiment per business and quarter."""
+    s = Sources(spark, source_dir)
+    return st.business_sentiment_by_quarter(s.tips, s.sentiment_lexicon)
+
+
+def review_lexicon_sentiment_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lexicon score of review text per star value."""
+    s = Sources(spark, source_dir)
+    return st.review_lexicon_sentiment_by_stars(s.reviews, s.sentiment_lexicon)
+
+
+# Approximate aggregates ----------------------------------------------------
+
+def approx_distinct_reviewers_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct authors per business."""
+    return ap.approx_distinct_reviewers_per_business(Sources(spark, source_dir).reviews)
+
+
+def approx_monthly_active_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per month."""
+    return ap.approx_monthly_active_reviewers(Sources(spark, source_dir).reviews)
+
+
+def approx_review_length_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review length percentiles per star value."""
+    return ap.approx_review_length_percentiles(Sources(spark, source_dir).reviews)
+
+
+def approx_stars_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating quartiles per normalised city."""
+    s = Sources(spark, source_dir)
+    return ap.stars_quantiles_by_city(s.reviews, s.businesses)
