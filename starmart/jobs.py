@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import approx as ap
 from starmart.plans import business_mart as bm
+from starmart.plans import graph as gr
 from starmart.plans import quality as qa
 from starmart.plans import reports as rp
 from starmart.plans import sentiment as st
@@ -291,3 +292,35 @@ def approx_stars_quantiles_by_city(spark: SparkSession, source_dir: str) -> Data
     """Rating quartiles per normalised city."""
     s = Sources(spark, source_dir)
     return ap.stars_quantiles_by_city(s.reviews, s.businesses)
+
+
+# Friendship graph ----------------------------------------------------------
+
+def friend_degree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed, listing and mutual friends per member id."""
+    return gr.friend_degree(Sources(spark, source_dir).friendships)
+
+
+def mutual_friend_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Common friends of the two members of every friendship."""
+    return gr.mutual_friend_counts(Sources(spark, source_dir).friendships)
+
+
+def friend_triangle_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Friendship triangles per member."""
+    return gr.friend_triangle_count(Sources(spark, source_dir).friendships)
+
+
+def friend_connected_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected component of every member of the friendship graph."""
+    return gr.connected_components(Sources(spark, source_dir).friendships)
+
+
+def friend_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank over the directed friend lists."""
+    return gr.pagerank(Sources(spark, source_dir).friendships)
+
+
+def approx_two_hop_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated members within two friendship hops."""
+    return gr.two_hop_reach(Sources(spark, source_dir).friendships)
