@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import approx as ap
+from starmart.plans import extract as ex
 from starmart.plans import business_mart as bm
 from starmart.plans import graph as gr
 from starmart.plans import quality as qa
 from starmart.plans import reports as rp
 from starmart.plans import sentiment as st
 from starmart.plans import user_mart as um
+from starmart.plans import warehouse as wh
 from starmart.schemas import SOURCE_TABLES
+from starmart.sources.files import write_parquet
 from starmart.sources.tables import Sources
+from starmart.storage import run_dir
 
 
 # User star ---------------------------------------------------------------
@@ -324,3 +328,61 @@ def friend_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated members within two friendship hops."""
     return gr.two_hop_reach(Sources(spark, source_dir).friendships)
+
+
+# Whole-job runs (they write below the session's shared folder) ----------
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, stage, audit and load every warehouse table; row counts per table."""
+    return wh.build(spark, source_dir, run_dir(spark, "warehouse"))
+
+
+def build_user_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and load the user star; row counts per table."""
+    return wh.build_user_mart(spark, source_dir, run_dir(spark, "user_mart"))
+
+
+def build_business_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and load the business snowflake; row counts per table."""
+    return wh.build_business_mart(spark, source_dir, run_dir(spark, "business_mart"))
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every source in staging storage; row counts read back."""
+    return ex.stage_sources(spark, source_dir, run_dir(spark, "extract"))
+
+
+def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of every user and business mart table."""
+    s = Sources(spark, source_dir)
+    tables = {
+        "dim_since": um.dim_since(s.members),
+        "dim_user": um.dim_user(s.members),
+        "fact_user": um.fact_user(s.members, s.reviews, s.elite_years),
+        "dim_zone": bm.dim_zone(s.businesses),
+        "dim_category": bm.dim_category(s.businesses),
+        "bridge_category": bm.bridge_category(s.businesses),
+        "dim_business": bm.dim_business(s.businesses, s.checkins),
+    }
+    stage = bm.fact_business_stage(s.reviews, s.businesses)
+    tables["fact_business_stage"] = stage
+    tables["dim_quarter"] = bm.dim_quarter(stage)
+    tables["fact_business"] = bm.fact_business(stage)
+    return qa.missing_value_profile(tables)
+
+
+def quarantine_invalid_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean and quarantined reviews; the (review_id, reason) rows read back."""
+    s = Sources(spark, source_dir)
+    target = run_dir(spark, "quarantine")
+    failures = qa.review_failures(s.reviews, s.members, s.businesses)
+    write_parquet(failures, f"{target}/checked")
+    checked = spark.read.parquet(f"{target}/checked")
+    write_parquet(qa.clean_reviews(checked), f"{target}/clean")
+    write_parquet(qa.quarantined_reviews(checked), f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine").select("review_id", "reason")
+
+
+def read_reviews_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review extract (year and quarter derived) from the staged reviews."""
+    return ex.review_extract(Sources(spark, source_dir).reviews)
