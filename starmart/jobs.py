@@ -20,6 +20,7 @@ from starmart.plans import user_mart as um
 from starmart.plans import warehouse as wh
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources.files import write_parquet
+from starmart.streaming import jobs as sj
 from starmart.sources.tables import Sources
 from starmart.storage import run_dir
 
@@ -386,3 +387,57 @@ def quarantine_invalid_reviews(spark: SparkSession, source_dir: str) -> DataFram
 def read_reviews_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """The review extract (year and quarter derived) from the staged reviews."""
     return ex.review_extract(Sources(spark, source_dir).reviews)
+
+
+# Streaming (the source table file is read as a stream) -------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = run_dir(spark, f"streaming/{name}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _source_file(source_dir: str, table: str) -> str:
+    return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+
+def streaming_business_quarter_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly business ratings maintained over the review stream."""
+    out, ck = _stream_dirs(spark, "business_quarter_ratings")
+    return sj.business_quarter_ratings(spark, _source_file(source_dir, "reviews"), out, ck)
+
+
+def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First copy of every review id from the review stream."""
+    out, ck = _stream_dirs(spark, "review_dedup")
+    return sj.review_dedup(spark, _source_file(source_dir, "reviews"), out, ck)
+
+
+def streaming_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily review counts maintained over the review stream."""
+    out, ck = _stream_dirs(spark, "daily_review_counts")
+    return sj.daily_review_counts(spark, _source_file(source_dir, "reviews"), out, ck)
+
+
+def streaming_daily_review_counts_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily review counts with a lateness limit."""
+    out, ck = _stream_dirs(spark, "daily_review_counts_watermark")
+    return sj.daily_review_counts_watermarked(spark, _source_file(source_dir, "reviews"), out, ck)
+
+
+def streaming_checkin_visit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visit counts maintained over the check-in stream."""
+    out, ck = _stream_dirs(spark, "checkin_visit_counts")
+    return sj.checkin_visit_counts(spark, _source_file(source_dir, "checkins"), out, ck)
+
+
+def streaming_user_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-author review counts maintained over the review stream."""
+    out, ck = _stream_dirs(spark, "user_review_counts")
+    return sj.user_review_counts(spark, _source_file(source_dir, "reviews"), out, ck)
+
+
+def streaming_tip_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip scores written as tips arrive."""
+    out, ck = _stream_dirs(spark, "tip_sentiment")
+    lexicon = Sources(spark, source_dir).sentiment_lexicon
+    return sj.tip_sentiment(spark, _source_file(source_dir, "tips"), lexicon, out, ck)

@@ -44,7 +44,6 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "nullValue": CSV_NULL,
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
