@@ -7,6 +7,7 @@ themselves live in ``starmart.plans`` and take DataFrames.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import approx as ap
@@ -16,6 +17,7 @@ from starmart.plans import graph as gr
 from starmart.plans import quality as qa
 from starmart.plans import reports as rp
 from starmart.plans import sentiment as st
+from starmart.plans import sentiment_model as sm
 from starmart.plans import user_mart as um
 from starmart.plans import warehouse as wh
 from starmart.schemas import SOURCE_TABLES
@@ -441,3 +443,18 @@ def streaming_tip_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "tip_sentiment")
     lexicon = Sources(spark, source_dir).sentiment_lexicon
     return sj.tip_sentiment(spark, _source_file(source_dir, "tips"), lexicon, out, ck)
+
+
+def review_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the review sentiment model, save it with its held-out report, score tips."""
+    s = Sources(spark, source_dir)
+    target = run_dir(spark, "sentiment_model")
+    model, report = sm.train(s.reviews)
+    model.write().overwrite().save(f"{target}/model")
+    spark.createDataFrame(
+        [(report.accuracy, report.roc_auc, report.train_rows, report.holdout_rows)],
+        "accuracy double, roc_auc double, train_rows bigint, holdout_rows bigint",
+    ).write.mode("overwrite").json(f"{target}/report")
+    print(f"sentiment model: held-out accuracy {report.accuracy:.4f}, "
+          f"ROC area {report.roc_auc:.4f} ({report.holdout_rows} held-out reviews)")
+    return sm.score_tips(PipelineModel.load(f"{target}/model"), s.tips)
