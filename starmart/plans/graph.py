@@ -165,7 +165,7 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
 
 
 def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-             max_iterations: int = 200, check_every: int = 5) -> DataFrame:
+             max_iterations: int = 200, check_every: int = 10) -> DataFrame:
     """PageRank over distinct directed friend edges; dangling mass spreads uniformly.
 
     Iterates x <- (1 - d) / N + d * P^T x, then returns x / sum(x), which equals the
@@ -178,14 +178,17 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     directed = friendships.where(F.col("user_id") != F.col("friend_id")).select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst")
     ).distinct()
-    verts = vertices(friendships).checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Edges are partitioned by source and vertices by id once, with the same
+    # partitioner, so each step shuffles only ranks and contributions.
+    verts = vertices(friendships).repartition(parts, "id").checkpoint()
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "user_id string, pagerank double")
     out_deg = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = directed.join(out_deg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")
-    ).checkpoint()
+    ).repartition(parts, "src").checkpoint()
     base = (1.0 - damping) / n
     ranks = verts.select("id", F.lit(1.0 / n).alias("r"))
     previous = ranks

@@ -28,8 +28,10 @@ def label_of(score: Column) -> Column:
     )
 
 
-def inline_lexicon(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Column | None:
-    """The word list as a map literal, or None when it has more than ``max_terms`` terms."""
+def inline_lexicon(lexicon: DataFrame, max_terms: int | None = None) -> Column | None:
+    """The word list as a map literal, or None when it has more than ``max_terms``
+    (default ``MAX_INLINE_TERMS``) terms."""
+    max_terms = MAX_INLINE_TERMS if max_terms is None else max_terms
     rows = lexicon.select(F.lower("term").alias("term"), "weight").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         return None
@@ -48,15 +50,15 @@ def score_column(text: Column | str, terms: Column) -> Column:
     return F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
 
 
-def score_texts(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """``df`` with a ``score`` column; rows must be unique on ``key`` for the join path."""
+def score_texts(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
+    """``df`` with a ``score`` column; rows must be unique on ``keys`` for the join path."""
     terms = inline_lexicon(lexicon)
     if terms is not None:
         return df.withColumn("score", score_column(text, terms))
-    words = df.select(key, F.explode(letter_words(text)).alias("_w"))
+    words = df.select(*keys, F.explode(letter_words(text)).alias("_w"))
     lex = lexicon.select(F.lower("term").alias("_w"), F.col("weight").alias("_weight"))
-    sums = words.join(lex, "_w").groupBy(key).agg(F.sum("_weight").cast("int").alias("_s"))
-    return df.join(sums, key, "left").withColumn(
+    sums = words.join(lex, "_w").groupBy(*keys).agg(F.sum("_weight").cast("int").alias("_s"))
+    return df.join(sums, keys, "left").withColumn(
         "score", F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0)))
     ).drop("_s")
 
@@ -64,14 +66,14 @@ def score_texts(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataF
 def tip_sentiment_scores(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score and label of every distinct tip (rows equal in tip_id are copies)."""
     distinct_tips = tips.dropDuplicates(["tip_id"])
-    scored = score_texts(distinct_tips, "tip_id", "text", lexicon)
+    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
     return scored.select("tip_id", F.col("score").cast("int"), label_of(F.col("score")).alias("label"))
 
 
 def business_sentiment_by_quarter(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tips, mean score and positive share per business and UTC quarter."""
     distinct_tips = tips.dropDuplicates(["tip_id"]).where(F.col("text").isNotNull())
-    scored = score_texts(distinct_tips, "tip_id", "text", lexicon)
+    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
     n = F.count(F.lit(1))
     return scored.groupBy(
         "business_id", utc_year("date").alias("year"), utc_quarter("date").alias("quarter")
@@ -87,13 +89,14 @@ def review_lexicon_sentiment_by_stars(reviews: DataFrame, lexicon: DataFrame) ->
     texts = reviews.where(F.col("text").isNotNull()).select("stars", "text")
     terms = inline_lexicon(lexicon)
     if terms is None:
-        keyed = texts.withColumn("_row", F.monotonically_increasing_id())
-        scored = score_texts(keyed, "_row", "text", lexicon)
+        # Score each distinct (stars, text) once and weight it by its copies.
+        distinct_texts = texts.groupBy("stars", "text").agg(F.count(F.lit(1)).alias("_n"))
+        scored = score_texts(distinct_texts, ["stars", "text"], "text", lexicon)
     else:
-        scored = texts.withColumn("score", score_column("text", terms))
-    n = F.count(F.lit(1))
+        scored = texts.withColumn("score", score_column("text", terms)).withColumn("_n", F.lit(1))
+    n = F.sum("_n")
     return scored.groupBy("stars").agg(
         n.cast("bigint").alias("reviews"),
-        F.avg("score").cast("double").alias("avg_score"),
-        ratio(F.count_if(F.col("score") > 0), n).alias("positive_share"),
+        (F.sum(F.col("score") * F.col("_n")) / n).cast("double").alias("avg_score"),
+        ratio(F.sum(F.when(F.col("score") > 0, F.col("_n")).otherwise(0)), n).alias("positive_share"),
     )

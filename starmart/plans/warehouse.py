@@ -3,8 +3,8 @@
 Every table is first written to the staging area; tables that depend on
 others (the quarter dimension and the finished business fact) are built from
 the staged fact, which also cuts the plan's lineage. The missing-value audit
-reads the staged tables, and the load publishes each staged table as a new
-complete version in the warehouse. Versions carry the run id: rerunning a
+reads the staged tables, and the load publishes each complete staged version
+into the warehouse by a rename, so no table is copied twice. Versions carry the run id: rerunning a
 stopped run skips what it already committed and redoes the rest, and readers
 never see a half-written table.
 """
@@ -67,24 +67,31 @@ def build(spark: SparkSession, source_dir: str, target_dir: str,
     to_stage = [t for t in tables if t not in FINISHED_FROM_STAGE]
     if needs_stage and "fact_business_stage" not in to_stage:
         to_stage.append("fact_business_stage")
+    def staged(name: str) -> bool:
+        return staging.has(name, run_id) or warehouse.has(name, run_id)
+
+    def read_staged(name: str) -> DataFrame:
+        store = warehouse if warehouse.has(name, run_id) else staging
+        return store.read(name, run_id)
+
     for name in to_stage:
-        if not staging.has(name, run_id):
+        if not staged(name):
             staging.write(name, builders[name](), run_id)
     if needs_stage:
-        stage = staging.read("fact_business_stage", run_id)
+        stage = read_staged("fact_business_stage")
         finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
         for name in FINISHED_FROM_STAGE:
-            if name in tables and not staging.has(name, run_id):
+            if name in tables and not staged(name):
                 staging.write(name, finishers[name](stage), run_id)
 
     audited = list(audit) if audit is not None else tables
     if audited and not warehouse.has(AUDIT_TABLE, run_id):
-        report = union_all([missing_profile(staging.read(t, run_id), t) for t in audited])
+        report = union_all([missing_profile(read_staged(t), t) for t in audited])
         warehouse.write(AUDIT_TABLE, report, run_id)
 
     for name in tables:
         if not warehouse.has(name, run_id):
-            warehouse.write(name, staging.read(name, run_id), run_id)
+            staging.publish(name, run_id, warehouse)
         if on_table is not None:
             on_table(name)
     for name in show_preview:

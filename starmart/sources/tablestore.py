@@ -5,7 +5,8 @@ Spark's output committer writes ``_SUCCESS`` only after every task has
 committed. Readers take the newest version that has ``_SUCCESS``, so a job
 stopped half way leaves the previous content visible and nothing half written.
 Versions are named by a run id, so rerunning the same run resumes: tables it
-already committed are kept, the others are written again.
+already committed are kept, the others are written again. A complete version
+can be published into another store by a rename, without copying data.
 """
 
 from __future__ import annotations
@@ -56,6 +57,20 @@ class TableStore:
         """Write ``df`` as the ``run_id`` version of ``table`` (replacing a partial one)."""
         df.write.mode("overwrite").parquet(self._version_path(table, run_id))
 
+    def publish(self, table: str, run_id: str, target: "TableStore") -> None:
+        """Move the complete ``run_id`` version of ``table`` into ``target``.
+
+        A rename is a metadata operation on HDFS-like stores, so loading a staged
+        table costs no data copy; the version folder keeps its ``_SUCCESS``.
+        """
+        source = self._path(self._version_path(table, run_id))
+        dest = self._path(target._version_path(table, run_id))
+        if target._fs.exists(dest):
+            target._fs.delete(dest, True)
+        target._fs.mkdirs(dest.getParent())
+        if not self._fs.rename(source, dest):
+            raise OSError(f"could not move {source} to {dest}")
+
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """The given version of ``table``, or its newest complete version."""
         if run_id is None:

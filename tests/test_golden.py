@@ -91,3 +91,19 @@ def test_zones_and_stage(g):
     quarters = {r.quarter_id for r in bm.dim_quarter(stage).collect()}
     assert {r.quarter_id for r in fact.collect()} <= quarters
     assert fact.count() == stage.count()
+
+
+def test_lexicon_join_path_matches_inline_path(spark, sf_dir, monkeypatch):
+    from starmart.plans import sentiment as st
+    from starmart.sources.tables import read_source
+    tips = read_source(spark, sf_dir, "tips")
+    reviews = read_source(spark, sf_dir, "reviews")
+    lexicon = read_source(spark, sf_dir, "sentiment_lexicon")
+    inline_tips = rows(st.tip_sentiment_scores(tips, lexicon))
+    inline_reviews = rows(st.review_lexicon_sentiment_by_stars(reviews, lexicon))
+    monkeypatch.setattr(st, "MAX_INLINE_TERMS", 0)
+    assert rows(st.tip_sentiment_scores(tips, lexicon)) == inline_tips
+    joined = rows(st.review_lexicon_sentiment_by_stars(reviews, lexicon))
+    assert [r[:2] for r in joined] == [r[:2] for r in inline_reviews]
+    for a, b in zip(joined, inline_reviews):
+        assert abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
