@@ -9,6 +9,8 @@ explode and a join instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,11 @@ def score_texts(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -
     words = df.select(*keys, F.explode(letter_words(text)).alias("_w"))
     lex = lexicon.select(F.lower("term").alias("_w"), F.col("weight").alias("_weight"))
     sums = words.join(lex, "_w").groupBy(*keys).agg(F.sum("_weight").cast("int").alias("_s"))
-    return df.join(sums, keys, "left").withColumn(
+    sums = sums.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_s")
+    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(sums[f"_k_{k}"]) for k in keys])
+    return df.join(sums, on, "left").withColumn(
         "score", F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0)))
-    ).drop("_s")
+    ).drop("_s", *[f"_k_{k}" for k in keys])
 
 
 def tip_sentiment_scores(tips: DataFrame, lexicon: DataFrame) -> DataFrame:

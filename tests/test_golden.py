@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests.golden import frames
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 @pytest.fixture(scope="module")
@@ -17,25 +18,25 @@ def g(spark):
 
 
 def test_dim_since(g):
-    assert rows(um.dim_since(g["members"])) == [
+    assert rows(um.dim_since(g["members"])) == Counter([
         (20150301, dt.date(2015, 3, 1), 2015, 3, 1),
         (20160229, dt.date(2016, 2, 29), 2016, 2, 29),
         (20171231, dt.date(2017, 12, 31), 2017, 12, 31),
-    ]
+    ])
 
 
 def test_dim_user_keeps_nan_and_empty_names(g):
-    assert rows(um.dim_user(g["members"])) == [
+    assert rows(um.dim_user(g["members"])) == Counter([
         ("u1", "Ana", 20150301, 2015, 3, 1),
         ("u2", "Nan", 20150301, 2015, 3, 1),
         ("u4", "Zoé", 20160229, 2016, 2, 29),
         ("u5", "", 20171231, 2017, 12, 31),
-    ]
+    ])
 
 
 def test_elite_activity(g):
-    assert rows(um.elite_activity(g["reviews"], g["elite_years"])) == [
-        ("u1", 3, 1), ("u3", 1, 1), ("u4", 1, 1)]
+    assert rows(um.elite_activity(g["reviews"], g["elite_years"])) == Counter([
+        ("u1", 3, 1), ("u3", 1, 1), ("u4", 1, 1)])
 
 
 def test_fact_user_inner_and_left(g):
@@ -48,13 +49,13 @@ def test_fact_user_inner_and_left(g):
 
 
 def test_user_friend_edges(g):
-    assert rows(um.user_friend_edges(g["friendships"], g["members"])) == [("u1", 0), ("u1", 0)]
+    assert rows(um.user_friend_edges(g["friendships"], g["members"])) == Counter([("u1", 0), ("u1", 0)])
 
 
 def test_business_quarter_ratings(g):
-    got = sorted(map(tuple, bm.business_quarter_ratings(g["reviews"]).collect()), key=str)
-    assert got == sorted([("b1", 2018, 1, 3.0, 3), ("b1", 2019, 2, 4.0, 1), ("b2", 2018, 2, 2.5, 2),
-                          ("b3", 2020, 4, None, 1), ("b9", 2018, 3, 3.0, 1)], key=str)
+    assert rows(bm.business_quarter_ratings(g["reviews"])) == Counter([
+        ("b1", 2018, 1, 3.0, 3), ("b1", 2019, 2, 4.0, 1), ("b2", 2018, 2, 2.5, 2),
+        ("b3", 2020, 4, None, 1), ("b9", 2018, 3, 3.0, 1)])
 
 
 def test_rating_bins(g):
@@ -65,18 +66,18 @@ def test_rating_bins(g):
 
 
 def test_categories_and_bridge(g):
-    assert rows(bm.dim_category(g["businesses"])) == sorted(
+    assert rows(bm.dim_category(g["businesses"])) == Counter(
         [("Pizza", 1602621442), ("Bars", 543621085), ("Food", 451988548), ("", 0)])
-    assert rows(bm.bridge_category(g["businesses"])) == sorted(
+    assert rows(bm.bridge_category(g["businesses"])) == Counter(
         [("b1", 1602621442), ("b1", 543621085), ("b2", 451988548), ("b2", 451988548), ("b4", 0)])
 
 
 def test_dim_business_and_visits(g):
-    assert rows(bm.dim_business(g["businesses"], g["checkins"])) == [("b1", "Forno", "1 A St", 40, 4)]
-    assert rows(bm.visit_events(g["checkins"])) == sorted([
+    assert rows(bm.dim_business(g["businesses"], g["checkins"])) == Counter([("b1", "Forno", "1 A St", 40, 4)])
+    assert rows(bm.visit_events(g["checkins"])) == Counter([
         ("b1", "2018-01-01"), ("b1", "10:00:00,"), ("b1", "2018-04-02"), ("b1", "11:30:00"),
         ("b3", "2020-12-31"), ("b3", "23:59:59"), ("b4", "2019-05-05"), ("b4", "08:00:00")])
-    visits = dict(rows(bm.business_visit_counts(g["checkins"])))
+    visits = {r[0]: r[1] for r in bm.business_visit_counts(g["checkins"]).collect()}
     assert visits == {"b1": 2, "b3": 1, "b4": 1}
 
 
@@ -104,6 +105,8 @@ def test_lexicon_join_path_matches_inline_path(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(st, "MAX_INLINE_TERMS", 0)
     assert rows(st.tip_sentiment_scores(tips, lexicon)) == inline_tips
     joined = rows(st.review_lexicon_sentiment_by_stars(reviews, lexicon))
-    assert [r[:2] for r in joined] == [r[:2] for r in inline_reviews]
-    for a, b in zip(joined, inline_reviews):
-        assert abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
+    inline_by_stars = {r[0]: r for r in inline_reviews}
+    assert {r[0] for r in joined} == set(inline_by_stars)
+    for a in joined:
+        b = inline_by_stars[a[0]]
+        assert a[1] == b[1] and abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
