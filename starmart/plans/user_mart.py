@@ -102,21 +102,50 @@ def user_rating_counts(members: DataFrame, reviews: DataFrame,
     )
 
 
+def user_review_totals(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
+    """Per author: reviews, polarity counts and elite measures, from one pass.
+
+    The per-(author, year) pre-aggregate meets the elite rows of the same user
+    and year once, in a left join; a second aggregation per author then gives
+    both the rating totals and the elite measures, so the reviews are scanned
+    and shuffled once for the whole user fact.
+    """
+    per_year = user_year_reviews(reviews)
+    elite = elite_years.groupBy("user_id", "year").agg(F.count(F.lit(1)).alias("m"))
+    tagged = per_year.join(elite, ["user_id", "year"], "left")
+    return tagged.groupBy("user_id").agg(
+        F.sum("n").alias("n"), F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"), F.sum("neut").alias("neut"),
+        F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).cast("bigint").alias("elite_reviews"),
+        F.count("m").cast("bigint").alias("elite_years"),
+    )
+
+
 def fact_user(members: DataFrame, reviews: DataFrame, elite_years: DataFrame,
               how: str = "inner") -> DataFrame:
     """Rating counts, sign-up key and elite measures of cleaned users.
 
+    Every member row group (user_id, useful, fans) pairs with every review of
+    its user, and every dim_user row of the user repeats the fact row.
     ``how="inner"`` keeps only users with reviews in an elite year;
     ``how="left"`` keeps every reviewer, with zero elite measures.
     """
-    per_year = user_year_reviews(reviews)
-    counts = user_rating_counts(members, reviews, per_year)
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    totals = user_review_totals(reviews, elite_years)
+    if how == "inner":
+        totals = totals.where(F.col("elite_years") > 0)
+    groups = members.groupBy("user_id", "useful", "fans").agg(F.count(F.lit(1)).alias("k"))
     users = dim_user(members).select("user_id", "since_id")
-    activity = elite_activity(reviews, elite_years, per_year)
-    fact = counts.join(users, "user_id").join(activity, "user_id", how)
-    if how != "inner":
-        fact = fact.fillna(0, subset=["elite_reviews", "elite_years"])
-    return fact.select(*FACT_USER_COLUMNS)
+    k = F.col("k")
+    return groups.join(totals, "user_id").join(users, "user_id").select(
+        "user_id", "useful", "fans",
+        (k * F.col("n")).cast("bigint").alias("review_count"),
+        (k * F.col("pos")).cast("bigint").alias("pos_rating"),
+        (k * F.col("neg")).cast("bigint").alias("neg_rating"),
+        (k * F.col("neut")).cast("bigint").alias("neut_rating"),
+        "since_id", "elite_reviews", "elite_years",
+    )
 
 
 def fact_user_preview(fact: DataFrame, n: int = 20) -> DataFrame:
