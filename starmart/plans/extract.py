@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_quarter, utc_year
+from starmart.plans.warehouse import table_counts
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources import jdbc
 from starmart.sources.tables import read_source
@@ -30,8 +31,7 @@ def stage_sources(spark: SparkSession, source_dir: str, target_dir: str,
     for name, df in frames.items():
         if not store.has(name, run_id):
             store.write(name, df, run_id)
-    counts = [(name, store.read(name, run_id).count()) for name in SOURCE_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return table_counts(store, SOURCE_TABLES, run_id)
 
 
 def review_extract(reviews: DataFrame) -> DataFrame:

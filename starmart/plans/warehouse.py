@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.audit import missing_profile, preview, union_all
 from starmart.plans import business_mart as bm
@@ -97,8 +98,17 @@ def build(spark: SparkSession, source_dir: str, target_dir: str,
     for name in show_preview:
         preview(warehouse.read(name, run_id), 20).show(20, truncate=False)
 
-    counts = [(name, warehouse.read(name, run_id).count()) for name in tables]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return table_counts(warehouse, tables, run_id)
+
+
+def table_counts(store: TableStore, tables: Iterable[str], run_id: str) -> DataFrame:
+    """(table_name, row_count) of the ``run_id`` versions, as one lazy aggregation job."""
+    return union_all([
+        store.read(name, run_id).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")
+        )
+        for name in tables
+    ])
 
 
 def build_user_mart(spark: SparkSession, source_dir: str, target_dir: str,
