@@ -10,8 +10,10 @@ complete delta that holds the key. So:
 * a half-written delta has no ``_SUCCESS`` and is ignored, then rewritten;
 * an upsert writes only the rows of the affected keys.
 
-Reading folds the deltas with one ``max_by`` aggregation per key (combined
-map-side).
+Every ``snapshot_every`` merges the current content is written once more as a
+snapshot; reads start from the newest snapshot, so they scan one snapshot and
+a bounded number of deltas, in a single file scan folded by one ``max_by``
+aggregation per key (combined map-side).
 """
 
 from __future__ import annotations
@@ -21,64 +23,92 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-_DELTA = re.compile(r"^seq=(\d+)-batch=(.+)$")
+_ENTRY = re.compile(r"^seq=(\d+)-(batch|snapshot)=(.+)$")
+SEQ = "_seq"
 
 
 class KeyedTable:
     """Upserts by ``keys`` into versioned Parquet deltas below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
+                 snapshot_every: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.snapshot_every = snapshot_every
+        self._stored = StructType(list(schema.fields) + [StructField(SEQ, LongType())])
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def deltas(self) -> list[tuple[int, str, str]]:
-        """(sequence, batch id, path) of every complete delta, in merge order."""
+    def _entries(self) -> list[tuple[int, str, str, str]]:
+        """(sequence, kind, name, path) of every complete delta or snapshot, in order."""
         base = self._path(self.root)
         if not self._fs.exists(base):
             return []
         out = []
         for status in self._fs.listStatus(base):
-            m = _DELTA.match(status.getPath().getName())
+            m = _ENTRY.match(status.getPath().getName())
             if m and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), m.group(2), status.getPath().toString()))
+                out.append((int(m.group(1)), m.group(2), m.group(3), status.getPath().toString()))
         return sorted(out)
 
+    def deltas(self) -> list[tuple[int, str, str]]:
+        """(sequence, batch id, path) of every complete delta, in merge order."""
+        return [(seq, name, path) for seq, kind, name, path in self._entries() if kind == "batch"]
+
     def contains(self, batch_id: str) -> bool:
         return any(b == batch_id for _, b, _ in self.deltas())
 
     def upsert(self, rows: DataFrame, batch_id: str) -> bool:
         """Merge ``rows`` (at most one per key) as batch ``batch_id``; False if already merged."""
-        done = self.deltas()
-        if any(b == batch_id for _, b, _ in done):
+        entries = self._entries()
+        if any(kind == "batch" and name == batch_id for _, kind, name, _ in entries):
             return False
-        seq = (done[-1][0] + 1) if done else 1
+        seq = (entries[-1][0] + 1) if entries else 1
         path = f"{self.root}/seq={seq:09d}-batch={batch_id}"
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        rows.select(*self.schema.fieldNames(), F.lit(seq).cast("bigint").alias(SEQ)).write.mode(
+            "overwrite"
+        ).parquet(path)
+        since_snapshot = [e for e in self._entries() if e[0] > self._last_snapshot_seq()]
+        if len(since_snapshot) >= self.snapshot_every:
+            self.snapshot()
         return True
 
+    def _last_snapshot_seq(self) -> int:
+        snaps = [seq for seq, kind, _, _ in self._entries() if kind == "snapshot"]
+        return snaps[-1] if snaps else 0
+
+    def snapshot(self) -> None:
+        """Write the current content as a snapshot that later reads start from."""
+        entries = self._entries()
+        if not entries:
+            return
+        seq = entries[-1][0]
+        if any(s == seq and kind == "snapshot" for s, kind, _, _ in entries):
+            return
+        current = self.read()
+        path = f"{self.root}/seq={seq:09d}-snapshot=full"
+        current.select(*self.schema.fieldNames(), F.lit(seq).cast("bigint").alias(SEQ)).write.mode(
+            "overwrite"
+        ).parquet(path)
+
     def read(self) -> DataFrame:
-        """Current rows: per key, the row of the latest delta holding it."""
-        found = self.deltas()
-        if not found:
-            return self.spark.createDataFrame([], self.schema)
-        parts = [
-            self.spark.read.schema(self.schema).parquet(p).withColumn("_seq", F.lit(seq))
-            for seq, _, p in found
+        """Current rows: per key, the row of the latest delta (or snapshot) holding it."""
+        entries = self._entries()
+        start = self._last_snapshot_seq()
+        paths = [
+            path for seq, kind, _, path in entries
+            if (kind == "snapshot" and seq == start) or (kind == "batch" and seq > start)
         ]
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        allrows = self.spark.read.schema(self._stored).parquet(*paths)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         if not values:
             return allrows.select(*self.keys).distinct()
-        latest = allrows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_seq")).alias("_v")
-        )
+        latest = allrows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(SEQ)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -23,19 +23,20 @@ from starmart.plans.sentiment import inline_lexicon, label_of, score_column
 from starmart.schemas import source_schema
 from starmart.sources.keyedtable import KeyedTable
 
-DEFAULT_FILES_PER_TRIGGER = 1
+# None: each micro-batch takes every file that has arrived since the last one.
+DEFAULT_FILES_PER_TRIGGER: int | None = None
 
 
 def source_stream(spark: SparkSession, table: str, path: str,
-                  files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                  files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A stream of a source table's Parquet files arriving under ``path``.
 
     ``path`` is a folder that new files land in, or a single file (read as a
     one-file stream, with its folder as the base path).
     """
-    reader = spark.readStream.schema(source_schema(table)).option(
-        "maxFilesPerTrigger", files_per_trigger
-    )
+    reader = spark.readStream.schema(source_schema(table))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
         # A one-element glob keeps the file stream from taking the file as its base folder.
@@ -72,7 +73,7 @@ def _run_append(df: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def business_quarter_ratings(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                             files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Quarterly business ratings kept current over the review stream."""
     reviews = source_stream(spark, "reviews", source, files_per_trigger)
     table = ratings_table(spark, output)
@@ -81,7 +82,7 @@ def business_quarter_ratings(spark: SparkSession, source: str, output: str, chec
 
 
 def review_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
-                 files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                 files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Each review id passed on once, with the first copy to arrive."""
     reviews = source_stream(spark, "reviews", source, files_per_trigger)
     first = reviews.dropDuplicates(["review_id"]).select(
@@ -95,7 +96,7 @@ DAILY_DDL = "day date, reviews bigint, stars_sum bigint, stars_n bigint"
 
 
 def daily_review_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                        files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                        files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Reviews and mean rating per UTC day; late rows update their old day."""
     reviews = source_stream(spark, "reviews", source, files_per_trigger)
     agg = reviews.where(F.col("date").isNotNull()).groupBy(utc_date("date").alias("day")).agg(
@@ -110,7 +111,7 @@ def daily_review_counts(spark: SparkSession, source: str, output: str, checkpoin
 
 def daily_review_counts_watermarked(spark: SparkSession, source: str, output: str,
                                    checkpoint: str, lateness: str = "3 days",
-                                   files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                                   files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Daily counts with a lateness limit: a day is final once the watermark passes
     it, and rows arriving later than ``lateness`` behind the newest date are dropped.
     State stays bounded by the days inside the limit."""
@@ -129,7 +130,7 @@ VISITS_DDL = "business_id string, visits bigint"
 
 
 def checkin_visit_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                         files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Real visits per business kept current over the check-in stream."""
     checkins = source_stream(spark, "checkins", source, files_per_trigger)
     agg = checkins.groupBy("business_id").agg(F.sum(true_visit_count("date")).cast("bigint").alias("visits"))
@@ -145,7 +146,7 @@ USER_COUNTS_DDL = (
 
 
 def user_review_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                       files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Per author: reviews, polarity counts and latest review time."""
     reviews = source_stream(spark, "reviews", source, files_per_trigger)
     agg = reviews.select("user_id", "date", *rating_flags("stars")).groupBy("user_id").agg(
@@ -161,7 +162,7 @@ def user_review_counts(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def tip_sentiment(spark: SparkSession, source: str, lexicon: DataFrame, output: str,
-                  checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                  checkpoint: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Lexicon scores of tips as they arrive; a repeated tip adds no row."""
     terms = inline_lexicon(lexicon)
     if terms is None:

@@ -67,13 +67,13 @@ def test_streaming_ratings_with_late_files_and_restart(spark, reviews, scratch):
         for name in os.listdir(f):
             if name.endswith(".parquet"):
                 os.link(os.path.join(f, name), os.path.join(src, os.path.basename(f) + name))
-    sj.business_quarter_ratings(spark, src, out, ck)
+    sj.business_quarter_ratings(spark, src, out, ck, files_per_trigger=1)
     # the late file arrives; restarting from the checkpoint counts only the new rows
     f = files[2]
     for name in os.listdir(f):
         if name.endswith(".parquet"):
             os.link(os.path.join(f, name), os.path.join(src, os.path.basename(f) + name))
-    result = sj.business_quarter_ratings(spark, src, out, ck)
+    result = sj.business_quarter_ratings(spark, src, out, ck, files_per_trigger=1)
     same(bm.business_quarter_ratings(reviews), result)
     # a restart with nothing new changes nothing
     again = sj.business_quarter_ratings(spark, src, out, ck)
@@ -97,3 +97,15 @@ def test_watermarked_counts_never_exceed_full_counts(spark, sf_dir, scratch):
         spark, f"{sf_dir}/reviews.parquet", f"{scratch}/f", f"{scratch}/fck").collect()}
     for r in limited.collect():
         assert 0 < r.reviews <= full[r.day]
+
+
+def test_keyed_table_snapshots_keep_latest_values(spark, scratch):
+    from pyspark.sql.types import StructType
+    from starmart.sources.keyedtable import KeyedTable
+    table = KeyedTable(spark, f"{scratch}/kt", ["k"], StructType.fromDDL("k string, v int"), snapshot_every=3)
+    for i in range(8):
+        rows = spark.createDataFrame([("a", i), (f"b{i % 3}", i)], "k string, v int")
+        assert table.upsert(rows, f"batch-{i}")
+    assert not table.upsert(spark.createDataFrame([("a", 99)], "k string, v int"), "batch-2")
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {"a": 7, "b0": 6, "b1": 7, "b2": 5}
