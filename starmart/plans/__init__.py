@@ -11,11 +11,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+def expected_sql(name: str) -> str:
+    """The SQL stating the expected result of query ``name``."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all queries with reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of all queries with expected-result SQL."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -41,7 +41,7 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_pipeline(reg_param: float = 0.02, max_iter: int = 100) -> Pipeline:
+def sentiment_estimator(reg_param: float = 0.02, max_iter: int = 100) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False,
                        toLowercase=True),
@@ -57,7 +57,7 @@ def train(reviews: DataFrame) -> tuple[PipelineModel, ModelReport]:
     data = labelled_reviews(reviews)
     training = data.where(~F.col("holdout"))
     holdout = data.where(F.col("holdout"))
-    model = sentiment_pipeline().fit(training)
+    model = sentiment_estimator().fit(training)
     scored = model.transform(holdout)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)

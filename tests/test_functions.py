@@ -23,7 +23,7 @@ from starmart.functions.hashing import category_hash, murmur3_32, stable_key
 from starmart.functions.text import letter_words
 
 
-def mmh3_reference(data: bytes) -> int:
+def mmh3_plain(data: bytes) -> int:
     """Plain-Python MurmurHash3 x86_32, seed 0, for brute-force comparison."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h, n = 0, len(data)
@@ -70,7 +70,7 @@ def test_murmur3_matches_brute_force_on_odd_strings(spark):
         if r.label is None:
             assert r.h is None
         else:
-            assert r.h == mmh3_reference(r.label.encode("utf-8")), r.label
+            assert r.h == mmh3_plain(r.label.encode("utf-8")), r.label
 
 
 def test_category_hash_keeps_min_int_negative(spark):
