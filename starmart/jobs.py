@@ -458,3 +458,9 @@ def review_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     print(f"sentiment model: held-out accuracy {report.accuracy:.4f}, "
           f"ROC area {report.roc_auc:.4f} ({report.holdout_rows} held-out reviews)")
     return sm.score_tips(PipelineModel.load(f"{target}/model"), s.tips)
+
+
+def tip_profile_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips, tippers, compliments and lexicon sentiment per business."""
+    s = Sources(spark, source_dir)
+    return st.tip_profile_by_business(s.tips, s.sentiment_lexicon)

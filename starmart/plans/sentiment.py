@@ -104,3 +104,23 @@ def review_lexicon_sentiment_by_stars(reviews: DataFrame, lexicon: DataFrame) ->
         (F.sum(F.col("score") * F.col("_n")) / n).cast("double").alias("avg_score"),
         ratio(F.sum(F.when(F.col("score") > 0, F.col("_n")).otherwise(0)), n).alias("positive_share"),
     )
+
+
+def tip_profile_by_business(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The comment side of the business dashboard, per business with tips.
+
+    Over distinct tips (rows equal in tip_id are copies): tips, distinct tipping
+    members, total compliments, tips with text, their mean lexicon score and the
+    share of them that score positive.
+    """
+    distinct_tips = tips.dropDuplicates(["tip_id"])
+    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
+    scored_n = F.count("score")
+    return scored.groupBy("business_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tips"),
+        F.count_distinct("user_id").cast("bigint").alias("tippers"),
+        F.coalesce(F.sum("compliment_count"), F.lit(0)).cast("bigint").alias("compliments"),
+        scored_n.cast("bigint").alias("scored_tips"),
+        F.avg("score").cast("double").alias("avg_score"),
+        ratio(F.count_if(F.col("score") > 0), scored_n).alias("positive_share"),
+    )
