@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -33,26 +34,33 @@ def split_categories(categories: Column | str = "categories") -> Column:
     return F.split(_col(categories), CATEGORY_SEPARATOR, -1)
 
 
-def visit_tokens(date: Column | str = "date") -> Column:
-    """Tokens of a check-in string split at every single space.
+def visit_tokens(date: Column | str = "date", sep: str = " ") -> Column:
+    """Tokens of a check-in string split at every occurrence of ``sep``.
 
     Empty tokens are dropped only at the end of the list (as Java's
-    ``String.split`` does): an empty string gives one empty token, a string of
-    only spaces gives none, and null stays null.
+    ``String.split`` does): an empty string gives one empty token, a string made
+    only of separators gives none, and null stays null. The default single
+    space splits dates from times; ``sep=", "`` gives one token per visit.
     """
     d = _col(date)
-    trimmed = F.regexp_replace(d, " +$", "")
+    quoted = re.escape(sep)
+    trimmed = F.regexp_replace(d, f"({quoted})+$", "")
     return (
         F.when(d.isNull(), F.lit(None).cast("array<string>"))
         .when(d == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, " ", -1))
+        .otherwise(F.split(trimmed, quoted, -1))
     )
 
 
-def visit_count(date: Column | str = "date") -> Column:
-    """Number of space-separated check-in tokens; null for a null string."""
-    return F.size(visit_tokens(date)).cast("int").alias("visit_count")
+def visit_count(date: Column | str = "date", sep: str = " ") -> Column:
+    """Number of check-in tokens split at ``sep``; null for a null string."""
+    return F.size(visit_tokens(date, sep)).cast("int").alias("visit_count")
+
+
+def year_label(year: Column | str) -> Column:
+    """A year as text without a fraction: 2018.0 becomes '2018'."""
+    return _col(year).cast("int").cast("string")
 
 
 def visit_timestamps_text(date: Column | str = "date") -> Column:

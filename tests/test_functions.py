@@ -107,6 +107,13 @@ def test_visit_tokens_follow_java_split(spark):
             assert r.n == len(cases[r.date])
 
 
+def test_visit_tokens_with_comma_separator(spark):
+    df = spark.createDataFrame([("2018-01-01 10:00:00, 2018-04-02 11:30:00",), ("a, , b, ",), (", ",)],
+                               "date string")
+    got = [r[0] for r in df.select(visit_tokens("date", ", ")).collect()]
+    assert got == [["2018-01-01 10:00:00", "2018-04-02 11:30:00"], ["a", "", "b"], []]
+
+
 def test_true_visit_count(spark):
     df = spark.createDataFrame(
         [("2018-01-01 10:00:00, 2018-04-02 11:30:00",), ("x, ",), ("",), (None,), (", ,  , y",)],
