@@ -13,15 +13,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job output."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for checkpoints and job output.
+
+    It is ``spark.checkpoint.dir``, or the folder set with
+    ``SparkContext.setCheckpointDir``; a job never picks one itself.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for the session"
+            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
         )
-    spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
