@@ -139,8 +139,11 @@ def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
 
 def connected_components(friendships: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Smallest id (byte order) of each vertex's connected component."""
-    ensure_checkpoint_dir(friendships.sparkSession)
-    adj = both_directions(undirected_edges(friendships)).checkpoint()
+    spark = friendships.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Partitioned by source once and persisted, so the steps only move labels.
+    adj = both_directions(undirected_edges(friendships)).repartition(parts, "src").persist()
     labels = vertices(friendships).select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
         from_neighbours = adj.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
@@ -160,55 +163,76 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
         if changed == 0:
             break
     else:
+        adj.unpersist()
         raise RuntimeError("connected components did not converge")
+    adj.unpersist()
     return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component_id"))
 
 
-def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
+def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
              max_iterations: int = 200, check_every: int = 10) -> DataFrame:
     """PageRank over distinct directed friend edges; dangling mass spreads uniformly.
 
     Iterates x <- (1 - d) / N + d * P^T x, then returns x / sum(x), which equals the
-    fixed point with uniform dangling redistribution. Convergence (largest
-    relative change below ``tolerance``) is checked every ``check_every`` steps,
-    right after a checkpoint, so most steps trigger no job.
+    fixed point with uniform dangling redistribution. A vertex without in-edges
+    always holds (1 - d) / N after the first step, so only vertices with in-edges
+    are carried between steps: each step is one join of the edges (partitioned
+    by source once) with the carried ranks and one aggregation by target.
+    Convergence is checked every ``check_every`` steps, right after a checkpoint:
+    the largest relative change over those steps must fall below ``tolerance``;
+    as the error shrinks by at least ``damping`` per step, the remaining error is
+    then a small fraction of it.
     """
     spark = friendships.sparkSession
     ensure_checkpoint_dir(spark)
     directed = friendships.where(F.col("user_id") != F.col("friend_id")).select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst")
     ).distinct()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Edges are partitioned by source and vertices by id once, with the same
-    # partitioner, so each step shuffles only ranks and contributions.
-    verts = vertices(friendships).repartition(parts, "id").checkpoint()
+    verts = vertices(friendships).checkpoint()
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "user_id string, pagerank double")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_deg = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Persisted rather than checkpointed: a cached plan keeps its hash
+    # partitioning by source, so the steps never shuffle the edges again; a lost
+    # block is rebuilt from the short lineage of this table.
     weighted = directed.join(out_deg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")
-    ).repartition(parts, "src").checkpoint()
+    ).repartition(parts, "src").persist()
     base = (1.0 - damping) / n
-    ranks = verts.select("id", F.lit(1.0 / n).alias("r"))
-    previous = ranks
-    for step in range(1, max_iterations + 1):
-        incoming = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("r") * F.col("w")).alias("inc"))
-        ranks = verts.join(incoming, "id", "left").select(
-            "id", (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("r")
+
+    def step(carried: DataFrame | None) -> DataFrame:
+        if carried is None:
+            sources = weighted.withColumn("r", F.lit(1.0 / n))
+        else:
+            # The edges are already partitioned by source: when the ranks are too
+            # large to broadcast, only they are shuffled to meet them.
+            carried = carried.withColumnRenamed("id", "src")
+            sources = weighted.join(carried, "src", "left").withColumn(
+                "r", F.coalesce("r", F.lit(base))
+            )
+        return sources.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("w"))).alias("r")
         )
-        if step % check_every == 0:
+
+    ranks = step(None).checkpoint()
+    previous = ranks
+    for i in range(2, max_iterations + 1):
+        ranks = step(ranks)
+        if i % check_every == 0:
             ranks = ranks.checkpoint()
-            delta = ranks.join(previous.withColumnRenamed("r", "p"), "id").agg(
-                F.max(F.abs(F.col("r") - F.col("p")) / F.col("r")).alias("d")
-            ).first()["d"]
+            now, before = F.coalesce("r", F.lit(base)), F.coalesce("p", F.lit(base))
+            change = ranks.join(previous.withColumnRenamed("r", "p"), "id", "full").agg(
+                F.max(F.abs(now - before) / now)
+            ).first()[0]
             previous = ranks
-            if delta is not None and delta < tolerance:
+            if change is None or change < tolerance:
                 break
-    total = ranks.agg(F.sum("r")).first()[0]
-    return ranks.select(F.col("id").alias("user_id"), (F.col("r") / F.lit(total)).alias("pagerank"))
+    full = verts.join(ranks, "id", "left").select("id", F.coalesce("r", F.lit(base)).alias("r"))
+    total = full.agg(F.sum("r")).first()[0]
+    weighted.unpersist()
+    return full.select(F.col("id").alias("user_id"), (F.col("r") / F.lit(total)).alias("pagerank"))
 
 
 def two_hop_reach(friendships: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
