@@ -44,19 +44,40 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest (hex MD5) of a row's values, equal exactly for equal rows.
+
+    Values are encoded as one JSON object with nulls kept (so null equals null,
+    and NaN, written as "NaN", equals NaN); doubles get ``+ 0.0`` so -0.0 and 0.0
+    agree, as they do under ``distinct``. Counting distinct digests shuffles 16
+    bytes per row instead of the whole row; two different rows share a digest
+    with probability about n^2 / 2^129.
+    """
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = c + F.lit(0.0)
+        parts.append(c.alias(field.name))
+    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}))
+
+
 def validation_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct rows, distinct and null first-column keys of one table.
 
-    Rows are grouped once over all columns (a map-side combined aggregation), and
-    the key statistics are computed from that smaller grouped table.
+    Rows are grouped once by their digest (a map-side combined aggregation that
+    carries only the digest and the key), and the key statistics come from that
+    smaller grouped table.
     """
     key = df.columns[0]
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = df.select(row_digest(df).alias("_d"), F.col(f"`{key}`").alias("_k")).groupBy(
+        "_d", "_k"
+    ).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.count_distinct(F.col(f"`{key}`")).cast("bigint").alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(F.col(f"`{key}`").isNull(), F.col("_n"))), F.lit(0))
+        F.count_distinct("_k").cast("bigint").alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0))
         .cast("bigint").alias("null_keys"),
     )

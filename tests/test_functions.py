@@ -170,3 +170,15 @@ def test_city_key(spark):
     df = spark.createDataFrame([(" Palo Verde Mesa ",), ("PALO verde mesa",), ("\tÉcole\n",), (None,)], "c string")
     assert [r[0] for r in df.select(city_key("c")).collect()] == [
         "palo verde mesa", "palo verde mesa", "école", None]
+
+
+def test_row_digest_equality_rules(spark):
+    from starmart.operators.audit import row_digest
+    rows = [("a", float("nan"), None), ("a", float("nan"), None), ("a", -0.0, ""), ("a", 0.0, ""),
+            ("a", 0.0, None), (None, 0.0, "a")]
+    df = spark.createDataFrame(rows, "s string, x double, t string")
+    d = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert d[0] == d[1]          # NaN equals NaN, null equals null
+    assert d[2] == d[3]          # -0.0 equals 0.0
+    assert d[3] != d[4]          # empty string differs from null
+    assert len({d[0], d[2], d[4], d[5]}) == 4
