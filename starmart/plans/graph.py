@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import hot_keys, split_join
 from starmart.storage import ensure_checkpoint_dir
 
 HLL_LG_K = 12
@@ -86,9 +87,11 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
     """
     ends = edges.select(F.col("a").alias("id")).union(edges.select(F.col("b").alias("id")))
     degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
+    hubs = hot_keys(ends, "id")
     da = degree.select(F.col("id").alias("a"), F.col("d").alias("da"))
     db = degree.select(F.col("id").alias("b"), F.col("d").alias("db"))
-    ranked = edges.join(da, "a").join(db, "b")
+    ranked = split_join(split_join(edges, da, "a", "inner", "a", "a", hubs),
+                        db, "b", "inner", "b", "b", hubs)
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("src"),
@@ -103,7 +106,9 @@ def triangles(edges: DataFrame) -> DataFrame:
     out_u = out.select(F.col("src").alias("u"), F.col("out").alias("out_u"))
     out_v = out.select(F.col("src").alias("v"), F.col("out").alias("out_v"))
     e = oriented.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    closing = e.join(out_u, "u").join(out_v, "v").select(
+    # Out-lists are short, but many edges may point at one hub: split it off.
+    with_u = e.join(out_u, "u")
+    closing = split_join(with_u, out_v, "v", "inner", "v", "v", hot_keys(e, "v")).select(
         "u", "v", F.explode(F.array_intersect("out_u", "out_v")).alias("w")
     )
     return closing
@@ -143,12 +148,18 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Partitioned by source once and persisted, so the steps only move labels.
-    adj = both_directions(undirected_edges(friendships)).repartition(parts, "src").persist()
+    edges = both_directions(undirected_edges(friendships))
+    hubs = hot_keys(edges, "src")
+    hot = F.coalesce(F.col("src").isin(hubs), F.lit(False))
+    adj_hot = edges.where(hot).persist()
+    adj = edges.where(~hot).repartition(parts, "src").persist()
     labels = vertices(friendships).select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        from_neighbours = adj.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.min("label").alias("nl"))
+        by_src = labels.withColumnRenamed("id", "src")
+        reached = adj.join(by_src.where(~hot), "src").unionByName(
+            adj_hot.join(F.broadcast(by_src.where(hot)), "src")
+        )
+        from_neighbours = reached.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl"))
         hooked = labels.join(from_neighbours, "id", "left").select(
             "id", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
@@ -164,8 +175,10 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
             break
     else:
         adj.unpersist()
+        adj_hot.unpersist()
         raise RuntimeError("connected components did not converge")
     adj.unpersist()
+    adj_hot.unpersist()
     return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component_id"))
 
 
@@ -178,8 +191,9 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     always holds (1 - d) / N after the first step, so only vertices with in-edges
     are carried between steps: each step is one join of the edges (partitioned
     by source once) with the carried ranks and one aggregation by target.
-    Convergence is checked every ``check_every`` steps, right after a checkpoint:
-    the largest relative change over those steps must fall below ``tolerance``;
+    Ranks are checkpointed every step; convergence is checked every
+    ``check_every`` steps: the largest relative change over those steps must
+    fall below ``tolerance``;
     as the error shrinks by at least ``damping`` per step, the remaining error is
     then a small fraction of it.
     """
@@ -196,22 +210,27 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     out_deg = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # Persisted rather than checkpointed: a cached plan keeps its hash
     # partitioning by source, so the steps never shuffle the edges again; a lost
-    # block is rebuilt from the short lineage of this table.
-    weighted = directed.join(out_deg, "src").select(
+    # block is rebuilt from the short lineage of this table. Edges of hub
+    # sources stay where they are and meet their ranks by broadcast.
+    all_weighted = directed.join(out_deg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")
-    ).repartition(parts, "src").persist()
+    )
+    hubs = hot_keys(directed, "src")
+    hot = F.coalesce(F.col("src").isin(hubs), F.lit(False))
+    weighted = all_weighted.where(~hot).repartition(parts, "src").persist()
+    weighted_hot = all_weighted.where(hot).persist()
     base = (1.0 - damping) / n
 
     def step(carried: DataFrame | None) -> DataFrame:
         if carried is None:
-            sources = weighted.withColumn("r", F.lit(1.0 / n))
+            sources = weighted.unionByName(weighted_hot).withColumn("r", F.lit(1.0 / n))
         else:
             # The edges are already partitioned by source: when the ranks are too
             # large to broadcast, only they are shuffled to meet them.
             carried = carried.withColumnRenamed("id", "src")
-            sources = weighted.join(carried, "src", "left").withColumn(
-                "r", F.coalesce("r", F.lit(base))
-            )
+            sources = weighted.join(carried.where(~hot), "src", "left").unionByName(
+                weighted_hot.join(F.broadcast(carried.where(hot)), "src", "left")
+            ).withColumn("r", F.coalesce("r", F.lit(base)))
         return sources.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("w"))).alias("r")
         )
@@ -219,9 +238,10 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     ranks = step(None).checkpoint()
     previous = ranks
     for i in range(2, max_iterations + 1):
-        ranks = step(ranks)
+        # Each step reads the ranks twice (hub and other sources), so they are
+        # materialised every step: the plan stays one step deep.
+        ranks = step(ranks).checkpoint()
         if i % check_every == 0:
-            ranks = ranks.checkpoint()
             now, before = F.coalesce("r", F.lit(base)), F.coalesce("p", F.lit(base))
             change = ranks.join(previous.withColumnRenamed("r", "p"), "id", "full").agg(
                 F.max(F.abs(now - before) / now)
@@ -232,6 +252,7 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     full = verts.join(ranks, "id", "left").select("id", F.coalesce("r", F.lit(base)).alias("r"))
     total = full.agg(F.sum("r")).first()[0]
     weighted.unpersist()
+    weighted_hot.unpersist()
     return full.select(F.col("id").alias("user_id"), (F.col("r") / F.lit(total)).alias("pagerank"))
 
 
@@ -247,9 +268,10 @@ def two_hop_reach(friendships: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     sketches = closed.groupBy(F.col("src").alias("u")).agg(
         F.hll_sketch_agg("dst", lg_k).alias("s")
     )
-    unioned = adj.join(sketches, adj["dst"] == sketches["u"]).groupBy("src").agg(
-        F.hll_union_agg("s").alias("s")
-    )
+    by_dst = sketches.withColumnRenamed("u", "dst")
+    unioned = split_join(adj, by_dst, "dst", "inner", "dst", "dst", hot_keys(adj, "dst")).groupBy(
+        "src"
+    ).agg(F.hll_union_agg("s").alias("s"))
     reach = unioned.select(
         F.col("src").alias("id"), (F.hll_sketch_estimate("s") - 1).alias("reach")
     )

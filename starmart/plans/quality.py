@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import missing_profile, union_all, validation_counts
+from starmart.operators.skew import hot_keys, split_join
 
 REVIEW_COLUMNS = [
     "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date",
@@ -69,13 +70,16 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
 def review_failures(reviews: DataFrame, members: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every review row with ``reasons``: the validation rules it fails (empty if clean).
 
-    The lookups are left joins to the distinct member and business ids; with
-    adaptive execution, the partitions of the hot business are split across
-    tasks.
+    The lookups are left joins to the distinct member and business ids. Hot
+    authors and businesses (such as the business with a tenth of all reviews)
+    are split off and looked up by broadcast, so no task receives a hot key.
     """
     users = members.select("user_id").distinct().withColumn("_user", F.lit(True))
     firms = businesses.select("business_id").distinct().withColumn("_firm", F.lit(True))
-    tagged = reviews.join(users, "user_id", "left").join(firms, "business_id", "left")
+    with_users = split_join(reviews, users, "user_id", "left", "user_id", "user_id",
+                            hot_keys(reviews, "user_id"))
+    tagged = split_join(with_users, firms, "business_id", "left", "business_id", "business_id",
+                        hot_keys(reviews, "business_id"))
     stars = F.col("stars")
     checks = [
         (stars.isNull(), "stars_missing"),
