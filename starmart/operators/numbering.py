@@ -1,4 +1,4 @@
-"""Global row numbering without sending every row to one task."""
+"""Global row numbering without sending every row, or any hot group, to one task."""
 
 from __future__ import annotations
 
@@ -8,30 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.broadcast import bounded_broadcast
+from starmart.storage import ensure_checkpoint_dir
 
+_POSITION_BITS = 33
 
-def ordered_row_number(
-    df: DataFrame, bucket: Column, order_by: Sequence[Column], name: str = "row_number"
-) -> DataFrame:
+
+def ordered_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number",
+                       partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order_by`` order.
 
-    ``bucket`` must be a non-decreasing function of the ordering (for example
-    the date itself when ordering by date then id). Rows are numbered inside each
-    bucket by a window partitioned on the bucket, and each bucket's offset comes
-    from a running sum over the small table of bucket sizes, which is joined back.
+    Rows are range-partitioned on the full ordering (so a crowded value of the
+    first column is split by the next ones), sorted within each partition and
+    tagged with their partition and position; the tagged rows are checkpointed
+    once, so counts and positions come from the same materialised data. Each
+    partition's offset is a running sum over the table of partition sizes,
+    which has one row per partition and is broadcast.
     """
-    with_bucket = df.withColumn("_bucket", bucket)
-    local = with_bucket.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mid = F.monotonically_increasing_id()
+    tagged = (
+        df.repartitionByRange(parts, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_mid", mid)
+        .select(
+            *df.columns,
+            F.shiftright("_mid", _POSITION_BITS).alias("_part"),
+            (F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)) + 1).alias("_pos"),
+        )
+        .checkpoint()
     )
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy(F.col("_bucket").asc_nulls_first())
-                             .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    joined = local.join(bounded_broadcast(offsets), local["_bucket"].eqNullSafe(offsets["_bucket"]))
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (F.col("_offset") + F.col("_local")).cast("bigint").alias(name),
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
     )
+    joined = tagged.join(bounded_broadcast(offsets, max_rows=max(parts, 1) * 4), "_part")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name))

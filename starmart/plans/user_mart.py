@@ -173,7 +173,5 @@ def alnum_user_names(members: DataFrame, min_length: int = 0) -> DataFrame:
 def user_signup_rank(members: DataFrame) -> DataFrame:
     """Cleaned members numbered 1..n by sign-up date, then user_id."""
     kept = cleaned_members(members).select("user_id", "name", "member_since")
-    ranked = ordered_row_number(
-        kept, F.col("member_since"), [F.col("member_since"), F.col("user_id")], "signup_rank"
-    )
+    ranked = ordered_row_number(kept, [F.col("member_since"), F.col("user_id")], "signup_rank")
     return ranked.select("user_id", "name", "member_since", "signup_rank")

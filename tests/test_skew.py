@@ -30,3 +30,17 @@ def test_split_join_equals_plain_join(frames, how):
     plain = Counter(map(tuple, big.join(small, "k", how).collect()))
     split = Counter(map(tuple, split_join(big, small, "k", how, "k", "k", ["hot"]).collect()))
     assert split == plain
+
+
+def test_global_numbering_with_a_crowded_value(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.numbering import ordered_row_number
+    # Made-up rows: a third share one date; ids are unique.
+    rows = [("2020-01-01", f"id{i:04d}") for i in range(100)] + \
+           [(f"2019-{1 + i % 12:02d}-{1 + i % 28:02d}", f"x{i:04d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "d string, id string").withColumn("d", F.to_date("d"))
+    numbered = ordered_row_number(df, [F.col("d"), F.col("id")], "n", partitions=8).collect()
+    got = sorted(numbered, key=lambda r: r.n)
+    assert [r.n for r in got] == list(range(1, 301))
+    assert [(r.d, r.id) for r in got] == sorted((r.d, r.id) for r in numbered)
