@@ -18,15 +18,27 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
-    """Values of ``key`` holding more than 1 / ``partitions`` of the non-null rows."""
+    """Values of ``key`` holding more than 1 / ``partitions`` of the non-null rows.
+
+    One job: the largest ``partitions`` counts and the total come back
+    together (both read the same per-key counts), and the threshold is applied
+    to that handful of rows.
+    """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0]
-    if not total:
+    key_type = df.schema[key].dataType
+    top = counts.orderBy(F.desc("_n")).limit(parts).select(
+        F.lit(False).alias("_total"), F.col(key).alias("_k"), "_n"
+    )
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(True).alias("_total"), F.lit(None).cast(key_type).alias("_k"), "_n"
+    )
+    rows = top.unionByName(total).collect()
+    grand = next((r["_n"] for r in rows if r["_total"]), None)
+    if not grand:
         return []
-    hot = counts.where(F.col("_n") > F.lit(total / parts)).select(key).limit(parts)
-    return [r[0] for r in hot.collect()]
+    return [r["_k"] for r in rows if not r["_total"] and r["_n"] > grand / parts]
 
 
 def _is_hot(col: Column, keys: Sequence) -> Column:
