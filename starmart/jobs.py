@@ -21,7 +21,6 @@ from starmart.plans import sentiment_model as sm
 from starmart.plans import user_mart as um
 from starmart.plans import warehouse as wh
 from starmart.schemas import SOURCE_TABLES
-from starmart.sources.files import write_parquet
 from starmart.streaming import jobs as sj
 from starmart.sources.tables import Sources
 from starmart.storage import run_dir
@@ -375,15 +374,12 @@ def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write clean and quarantined reviews; the (review_id, reason) rows read back."""
+    """Split reviews into a clean table and a quarantine table with reasons;
+    returns one (review_id, reason) row per failing row and reason."""
     s = Sources(spark, source_dir)
     target = run_dir(spark, "quarantine")
-    failures = qa.review_failures(s.reviews, s.members, s.businesses)
-    write_parquet(failures, f"{target}/checked")
-    checked = spark.read.parquet(f"{target}/checked")
-    write_parquet(qa.clean_reviews(checked), f"{target}/clean")
-    write_parquet(qa.quarantined_reviews(checked), f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine").select("review_id", "reason")
+    tables = qa.write_checked_reviews(qa.review_failures(s.reviews, s.members, s.businesses), target)
+    return qa.quarantine_reasons(spark.read.parquet(tables["quarantine"]))
 
 
 def read_reviews_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:

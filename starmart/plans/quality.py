@@ -92,15 +92,28 @@ def review_failures(reviews: DataFrame, members: DataFrame, businesses: DataFram
     return tagged.select(*REVIEW_COLUMNS, reasons.alias("reasons"))
 
 
-def clean_reviews(failures: DataFrame) -> DataFrame:
-    return failures.where(F.size("reasons") == 0).select(*REVIEW_COLUMNS)
+def write_checked_reviews(failures: DataFrame, target_dir: str) -> dict[str, str]:
+    """Write every checked review once, partitioned by status.
+
+    The ``status=clean`` partition is the clean table (review columns only in
+    use) and ``status=quarantined`` the quarantine table (rows with their
+    ``reasons``), so each row is written exactly once. Returns both paths.
+    """
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+    failures.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+        target_dir
+    )
+    return {"clean": f"{target_dir}/status=clean", "quarantine": f"{target_dir}/status=quarantined"}
 
 
-def quarantined_reviews(failures: DataFrame) -> DataFrame:
+def clean_reviews(checked: DataFrame) -> DataFrame:
+    """Rows that pass every rule."""
+    return checked.where(F.size("reasons") == 0).select(*REVIEW_COLUMNS)
+
+
+def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
     """One row per failing review row and reason."""
-    return failures.select(
-        "review_id", F.explode("reasons").alias("reason"), *[c for c in REVIEW_COLUMNS if c != "review_id"]
-    )
+    return quarantined.select("review_id", F.explode("reasons").alias("reason"))
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:

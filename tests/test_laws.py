@@ -63,3 +63,17 @@ def test_triangle_sum_is_three_times_triangles(spark, odd_dir):
     per_edge = jobs.mutual_friend_counts(spark, odd_dir).agg(F.sum("common")).first()[0]
     assert per_vertex == per_edge  # each triangle has three vertices and three edges
     assert per_vertex % 3 == 0
+
+
+def test_quarantine_accounts_for_every_review(spark, odd_dir, scratch):
+    from starmart.plans import quality as qa
+    from starmart.sources.tables import read_source
+    reviews = read_source(spark, odd_dir, "reviews")
+    failures = qa.review_failures(reviews, read_source(spark, odd_dir, "members"),
+                                  read_source(spark, odd_dir, "businesses"))
+    paths = qa.write_checked_reviews(failures, f"{scratch}/checked")
+    clean = spark.read.parquet(paths["clean"])
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert clean.count() + quarantined.count() == reviews.count()
+    assert clean.where("size(reasons) > 0").count() == 0
+    assert quarantined.where("size(reasons) = 0").count() == 0
