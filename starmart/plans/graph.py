@@ -191,11 +191,10 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1
     always holds (1 - d) / N after the first step, so only vertices with in-edges
     are carried between steps: each step is one join of the edges (partitioned
     by source once) with the carried ranks and one aggregation by target.
-    Ranks are checkpointed every step; convergence is checked every
-    ``check_every`` steps: the largest relative change over those steps must
-    fall below ``tolerance``;
-    as the error shrinks by at least ``damping`` per step, the remaining error is
-    then a small fraction of it.
+    Ranks are checkpointed every step. Every ``check_every`` steps the largest
+    relative change over those steps must fall below ``tolerance``; as the error
+    shrinks by at least a factor ``damping`` per step, the remaining error is then
+    a small fraction of that change.
     """
     spark = friendships.sparkSession
     ensure_checkpoint_dir(spark)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.columns import rating_flags, true_visit_count
 from starmart.functions.dates import utc_date
-from starmart.plans.incremental import RATING_KEYS, quarter_partials, ratings_table, ratings_view
+from starmart.plans.incremental import quarter_partials, ratings_table, ratings_view
 from starmart.plans.reports import ratio
 from starmart.plans.sentiment import inline_lexicon, label_of, score_column
 from starmart.schemas import source_schema
@@ -175,7 +175,7 @@ def tip_sentiment(spark: SparkSession, source: str, lexicon: DataFrame, output:
 
 
 __all__ = [
-    "RATING_KEYS", "business_quarter_ratings", "review_dedup", "daily_review_counts",
+    "business_quarter_ratings", "review_dedup", "daily_review_counts",
     "daily_review_counts_watermarked", "checkin_visit_counts", "user_review_counts",
     "tip_sentiment",
 ]
