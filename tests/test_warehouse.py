@@ -53,3 +53,31 @@ def test_build_stop_resume_and_rerun(spark, small_dir, scratch):
     assert len(zones) == a.read("dim_zone").count()
     audit = a.read(wh.AUDIT_TABLE)
     assert audit.select("table_name").distinct().count() == len(wh.WAREHOUSE_TABLES)
+
+
+def test_half_written_versions_are_ignored_and_redone(spark, small_dir, scratch):
+    import os
+
+    from pyspark.sql.types import StructType
+
+    from starmart.sources.keyedtable import KeyedTable
+
+    run = new_run_id()
+    staging = TableStore(spark, f"{scratch}/c/staging")
+    # A stop during a write leaves files but no completion marker.
+    junk = spark.createDataFrame([("x", "y", 1, 2, 3)], "a string, b string, c int, d int, e int")
+    staging.write("dim_user", junk, run)
+    os.remove(f"{scratch}/c/staging/dim_user/run={run}/_SUCCESS")
+    assert not staging.has("dim_user", run)
+    counts_resumed = counts(wh.build(spark, small_dir, f"{scratch}/c", run_id=run))
+    full = counts(wh.build(spark, small_dir, f"{scratch}/d"))
+    assert counts_resumed == full
+
+    table = KeyedTable(spark, f"{scratch}/kt", ["k"], StructType.fromDDL("k string, v int"))
+    assert table.upsert(spark.createDataFrame([("a", 1)], "k string, v int"), "one")
+    partial = f"{scratch}/kt/seq=000000002-batch=two"
+    spark.createDataFrame([("a", 99, 2)], "k string, v int, _seq bigint").write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 1}
+    assert table.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), "two")
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 2}
