@@ -4,7 +4,7 @@ dimensions and the business fact.
 Ratings are aggregated per business and quarter before they meet any
 dimension, so the heaviest business (a tenth of all reviews) is combined
 map-side and never becomes a skewed join key. Zone, quarter and category ids
-derive from content, so dimensions and facts agree without joins.
+derive from content, so dimensions and facts agree by construction.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ from starmart.functions.dates import (
     utc_year,
 )
 from starmart.functions.hashing import category_hash, normalized_double, stable_key
+from starmart.operators.broadcast import has_at_most
 from starmart.operators.cleaning import drop_empty, drop_missing
+from starmart.operators.skew import hot_keys, split_join
 
 ZONE_COLUMNS = ["city", "postal_code", "latitude", "longitude"]
 RATING_EDGES = (2.0, 3.0, 4.0)
@@ -83,16 +85,26 @@ def dim_category(businesses: DataFrame) -> DataFrame:
     return labels.select("category", category_hash("category").alias("category_id"))
 
 
+MAX_BROADCAST_LABELS = 1_000_000
+
+
 def bridge_category(businesses: DataFrame) -> DataFrame:
     """Business-to-category bridge, not deduplicated.
 
-    The id is hashed inline on each occurrence rather than joined from the
-    category dimension: that needs no shuffle, and the most common labels never
-    become hot join keys.
+    Each distinct label is hashed once (in the category dimension) and the
+    occurrences look their id up in that label table. The table is broadcast
+    after a size check, so the occurrences are not shuffled and common labels
+    never become hot join keys; a vocabulary above the bound is joined with its
+    hot labels split off instead.
     """
-    return category_occurrences(businesses).select(
-        "business_id", category_hash("category").alias("category_id")
-    )
+    occurrences = category_occurrences(businesses)
+    ids = dim_category(businesses)
+    if has_at_most(ids, MAX_BROADCAST_LABELS):
+        looked_up = occurrences.join(F.broadcast(ids), "category")
+    else:
+        looked_up = split_join(occurrences, ids, "category", "inner", "category", "category",
+                               hot_keys(occurrences, "category"))
+    return looked_up.select("business_id", "category_id")
 
 
 def category_hash_collisions(businesses: DataFrame) -> DataFrame:

@@ -110,3 +110,11 @@ def test_lexicon_join_path_matches_inline_path(spark, sf_dir, monkeypatch):
     for a in joined:
         b = inline_by_stars[a[0]]
         assert a[1] == b[1] and abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
+
+
+def test_bridge_split_join_path_matches_broadcast_path(spark, sf_dir, monkeypatch):
+    from starmart.sources.tables import read_source
+    businesses = read_source(spark, sf_dir, "businesses")
+    broadcast_rows = rows(bm.bridge_category(businesses))
+    monkeypatch.setattr(bm, "MAX_BROADCAST_LABELS", 0)
+    assert rows(bm.bridge_category(businesses)) == broadcast_rows
