@@ -79,10 +79,18 @@ def category_occurrences(businesses: DataFrame) -> DataFrame:
     )
 
 
+def distinct_labels(businesses: DataFrame) -> DataFrame:
+    return category_occurrences(businesses).select("category").distinct()
+
+
+def label_ids(labels: DataFrame) -> DataFrame:
+    """Hashed ids of distinct labels (the hash runs once per distinct label)."""
+    return labels.select("category", category_hash("category").alias("category_id"))
+
+
 def dim_category(businesses: DataFrame) -> DataFrame:
     """Distinct category labels with their hashed id (hashed after deduplication)."""
-    labels = category_occurrences(businesses).select("category").distinct()
-    return labels.select("category", category_hash("category").alias("category_id"))
+    return label_ids(distinct_labels(businesses))
 
 
 MAX_BROADCAST_LABELS = 1_000_000
@@ -98,8 +106,9 @@ def bridge_category(businesses: DataFrame) -> DataFrame:
     hot labels split off instead.
     """
     occurrences = category_occurrences(businesses)
-    ids = dim_category(businesses)
-    if has_at_most(ids, MAX_BROADCAST_LABELS):
+    labels = distinct_labels(businesses)
+    ids = label_ids(labels)
+    if has_at_most(labels, MAX_BROADCAST_LABELS):
         looked_up = occurrences.join(F.broadcast(ids), "category")
     else:
         looked_up = split_join(occurrences, ids, "category", "inner", "category", "category",

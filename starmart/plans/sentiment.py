@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_quarter, utc_year
-from starmart.functions.text import letter_words
+from starmart.functions.text import letter_runs, letter_words
 from starmart.plans.reports import ratio
 
 MAX_INLINE_TERMS = 50_000
@@ -46,10 +46,15 @@ def inline_lexicon(lexicon: DataFrame, max_terms: int | None = None) -> Column |
 
 
 def score_column(text: Column | str, terms: Column) -> Column:
-    """Sum of the weights of the words of ``text``; null for null text, 0 for none."""
-    words = letter_words(text)
-    weights = F.transform(words, lambda w: F.coalesce(F.try_element_at(terms, w), F.lit(0)))
-    return F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
+    """Sum of the weights of the words of ``text``; null for null text, 0 for none.
+
+    One pass over the letter runs: each is lower-cased and looked up as it is
+    folded into the sum, with no intermediate arrays.
+    """
+    return F.aggregate(
+        letter_runs(text), F.lit(0),
+        lambda acc, w: acc + F.coalesce(F.try_element_at(terms, F.lower(w)), F.lit(0)),
+    )
 
 
 def score_texts(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
