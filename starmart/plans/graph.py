@@ -161,16 +161,16 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
         )
         from_neighbours = reached.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl"))
         hooked = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
         jumps = hooked.select(F.col("id").alias("label"), F.col("label").alias("ll"))
+        # The previous label rides along, so spotting a change is a scan of the
+        # checkpointed rows, not another join.
         new = hooked.join(jumps, "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label")
+            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
         ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("id", "label")
         if changed == 0:
             break
     else:
@@ -182,8 +182,8 @@ def connected_components(friendships: DataFrame, max_iterations: int = 100) -> D
     return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component_id"))
 
 
-def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
-             max_iterations: int = 200, check_every: int = 10) -> DataFrame:
+def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2e-3,
+             max_iterations: int = 200, check_every: int = 5) -> DataFrame:
     """PageRank over distinct directed friend edges; dangling mass spreads uniformly.
 
     Iterates x <- (1 - d) / N + d * P^T x, then returns x / sum(x), which equals the
