@@ -33,11 +33,6 @@ def _rotl(x: str, r: int) -> str:
     return f"((shiftleft({x}, {r}) | shiftright({x}, {32 - r})) & {MASK32})"
 
 
-def _let(value: str, var: str, body: str) -> str:
-    """Bind ``value`` to ``var`` once and evaluate ``body`` (avoids re-expanding it)."""
-    return f"transform(array({value}), {var} -> {body})[0]"
-
-
 def _le_word(hexstr: str) -> str:
     """Little-endian value of up to four bytes given as 2..8 hex digits."""
     rev = (
@@ -47,32 +42,41 @@ def _le_word(hexstr: str) -> str:
     return f"cast(conv({rev}, 16, 10) as bigint)"
 
 
+def _steps(start: str, var: str, steps: list[str]) -> str:
+    """Apply ``steps`` (expressions of ``var``) in order to ``start``, as one fold.
+
+    Folding over step numbers keeps the expression flat: each intermediate
+    value is bound once, however often a step uses it.
+    """
+    cases = " ".join(f"WHEN {i} THEN {e}" for i, e in enumerate(steps[:-1]))
+    body = f"CASE s {cases} ELSE {steps[-1]} END"
+    codes = ", ".join(str(i) for i in range(len(steps)))
+    return f"aggregate(array({codes}), {start}, ({var}, s) -> {body})"
+
+
 def murmur3_32_sql(label: str) -> str:
     """SQL for the signed MurmurHash3 x86_32 (seed 0) of the UTF-8 bytes of ``label``."""
-    hx = f"hex(encode({label}, 'UTF-8'))"
-    # blocks: the little-endian 32-bit words of all whole 4-byte blocks
-    body = _let(hx, "hx", _let("length(hx) div 2", "n", _let("n div 4", "nb", "__BODY__")))
-    words = "transform(filter(sequence(0, nb), i -> i < nb), i -> " + _le_word(
-        "substring(hx, i * 8 + 1, 8)"
-    ) + ")"
-    k1 = f"transform({words}, w -> {_mul32('w', C1)})"
-    k2 = f"transform({k1}, k -> {_rotl('k', 15)})"
-    k3 = f"transform({k2}, k -> {_mul32('k', C2)})"
-    step = f"((({_rotl('(h ^ k)', 13)}) * 5 + {N_ADD}) & {MASK32})"
-    folded = f"aggregate({k3}, cast(0 as bigint), (h, k) -> {step})"
-    tail_hex = "substring(hx, nb * 8 + 1, 8)"
-    tail_k = _let(_le_word(tail_hex), "t", _let(_mul32("t", C1), "t1",
-                  _let(_rotl("t1", 15), "t2", _mul32("t2", C2))))
-    with_tail = _let(folded, "h", f"if(n % 4 > 0, h ^ ({tail_k}), h)")
-    fmix = _let(
-        f"({with_tail}) ^ n", "a",
-        _let("a ^ shiftright(a, 16)", "b",
-             _let(_mul32("b", F1), "c",
-                  _let("c ^ shiftright(c, 13)", "d",
-                       _let(_mul32("d", F2), "e", "e ^ shiftright(e, 16)")))),
+    n = "(length(hx) div 2)"
+    nb = f"({n} div 4)"
+    words = (
+        f"transform(filter(sequence(0, {nb}), i -> i < {nb}), "
+        f"i -> {_le_word('substring(hx, i * 8 + 1, 8)')})"
     )
-    unsigned = body.replace("__BODY__", fmix)
-    return f"cast(if({unsigned} >= 2147483648, {unsigned} - 4294967296, {unsigned}) as int)"
+    mixed = f"transform({words}, w -> {_steps('w', 'k', [_mul32('k', C1), _rotl('k', 15), _mul32('k', C2)])})"
+    folded = f"aggregate({mixed}, cast(0 as bigint), (h, k) -> (({_rotl('(h ^ k)', 13)}) * 5 + {N_ADD}) & {MASK32})"
+    tail = _steps(_le_word(f"substring(hx, {nb} * 8 + 1, 8)"), "t",
+                  [_mul32("t", C1), _rotl("t", 15), _mul32("t", C2)])
+    with_tail = f"({folded}) ^ if({n} % 4 > 0, {tail}, cast(0 as bigint))"
+    final = _steps(with_tail, "h", [
+        f"h ^ {n}",
+        "h ^ shiftright(h, 16)",
+        _mul32("h", F1),
+        "h ^ shiftright(h, 13)",
+        _mul32("h", F2),
+        "h ^ shiftright(h, 16)",
+        "if(h >= 2147483648, h - 4294967296, h)",
+    ])
+    return f"cast(transform(array(hex(encode({label}, 'UTF-8'))), hx -> {final})[0] as int)"
 
 
 def murmur3_32(col_name: str) -> Column:
