@@ -118,3 +118,20 @@ def test_bridge_split_join_path_matches_broadcast_path(spark, sf_dir, monkeypatc
     broadcast_rows = rows(bm.bridge_category(businesses))
     monkeypatch.setattr(bm, "MAX_BROADCAST_LABELS", 0)
     assert rows(bm.bridge_category(businesses)) == broadcast_rows
+
+
+def test_missing_value_audit_of_user_mart(g):
+    from starmart.operators.audit import missing_counts
+    dim = missing_counts(um.dim_user(g["members"])).first().asDict()
+    assert set(dim.values()) == {0}
+    fact = missing_counts(um.fact_user(g["members"], g["reviews"], g["elite_years"])).first().asDict()
+    assert fact["useful"] == 1
+    assert sum(fact.values()) == 1
+
+
+def test_missing_values_count_nan_only_in_floating_columns(spark):
+    from starmart.operators.audit import missing_counts
+    # Made-up rows: the string "NaN" and blanks are values; a double NaN is missing.
+    df = spark.createDataFrame([("NaN", float("nan"), None), ("", 1.0, 2), (None, None, 3)],
+                               "s string, x double, n int")
+    assert missing_counts(df).first().asDict() == {"s": 1, "x": 2, "n": 1}
