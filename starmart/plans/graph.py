@@ -191,10 +191,11 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2
     always holds (1 - d) / N after the first step, so only vertices with in-edges
     are carried between steps: each step is one join of the edges (partitioned
     by source once) with the carried ranks and one aggregation by target.
-    Ranks are checkpointed every step. Every ``check_every`` steps the largest
-    relative change over those steps must fall below ``tolerance``; as the error
-    shrinks by at least a factor ``damping`` per step, the remaining error is then
-    a small fraction of that change.
+    Ranks are checkpointed every ``check_every`` steps (every step when hub
+    sources are split off, since a step then reads the ranks twice). At each
+    checkpoint the largest relative change since the previous one must fall
+    below ``tolerance``; as the error shrinks by at least a factor ``damping``
+    per step, the remaining error is then a small fraction of that change.
     """
     spark = friendships.sparkSession
     ensure_checkpoint_dir(spark)
@@ -227,9 +228,13 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2
             # The edges are already partitioned by source: when the ranks are too
             # large to broadcast, only they are shuffled to meet them.
             carried = carried.withColumnRenamed("id", "src")
-            sources = weighted.join(carried.where(~hot), "src", "left").unionByName(
-                weighted_hot.join(F.broadcast(carried.where(hot)), "src", "left")
-            ).withColumn("r", F.coalesce("r", F.lit(base)))
+            if hubs:
+                sources = weighted.join(carried.where(~hot), "src", "left").unionByName(
+                    weighted_hot.join(F.broadcast(carried.where(hot)), "src", "left")
+                )
+            else:
+                sources = weighted.join(carried, "src", "left")
+            sources = sources.withColumn("r", F.coalesce("r", F.lit(base)))
         return sources.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("w"))).alias("r")
         )
@@ -237,9 +242,12 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2
     ranks = step(None).checkpoint()
     previous = ranks
     for i in range(2, max_iterations + 1):
-        # Each step reads the ranks twice (hub and other sources), so they are
-        # materialised every step: the plan stays one step deep.
-        ranks = step(ranks).checkpoint()
+        # With hub sources a step reads the ranks twice, so each step is
+        # materialised and the plan stays one step deep; otherwise steps chain
+        # and are materialised at each convergence check.
+        ranks = step(ranks)
+        if hubs or i % check_every == 0:
+            ranks = ranks.checkpoint()
         if i % check_every == 0:
             now, before = F.coalesce("r", F.lit(base)), F.coalesce("p", F.lit(base))
             change = ranks.join(previous.withColumnRenamed("r", "p"), "id", "full").agg(
