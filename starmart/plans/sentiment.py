@@ -33,35 +33,66 @@ def label_of(score: Column) -> Column:
 def inline_lexicon(lexicon: DataFrame, max_terms: int | None = None) -> Column | None:
     """The word list as a map literal, or None when it has more than ``max_terms``
     (default ``MAX_INLINE_TERMS``) terms."""
+    terms = _collect_terms(lexicon, max_terms)
+    return None if terms is None else inline_lexicon_from(terms)
+
+
+def _collect_terms(lexicon: DataFrame, max_terms: int | None) -> list[tuple[str, int]] | None:
     max_terms = MAX_INLINE_TERMS if max_terms is None else max_terms
     rows = lexicon.select(F.lower("term").alias("term"), "weight").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         return None
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["term"]), F.lit(r["weight"]).cast("int")]
-    return F.create_map(*pairs)
+    return [(r["term"], r["weight"]) for r in rows]
 
 
-def score_column(text: Column | str, terms: Column) -> Column:
+def term_pattern(terms: list[str]) -> str:
+    """A regular expression matching any of ``terms`` as a whole letter run, in
+    any case: not preceded or followed by another letter."""
+    quoted = "|".join(f"\\Q{t}\\E" for t in sorted(terms, key=len, reverse=True))
+    return f"(?iu)(?<!\\p{{L}})({quoted})(?!\\p{{L}})"
+
+
+def score_column(text: Column | str, terms: Column, pattern: str | None = None) -> Column:
     """Sum of the weights of the words of ``text``; null for null text, 0 for none.
 
-    One pass over the letter runs: each is lower-cased and looked up as it is
-    folded into the sum, with no intermediate arrays.
+    With ``pattern`` (see ``term_pattern``), a compiled regular expression finds
+    just the letter runs that are terms, and only those are looked up; without
+    it every letter run is lower-cased and looked up.
     """
+    runs = letter_runs(text) if pattern is None else F.regexp_extract_all(
+        F.col(text) if isinstance(text, str) else text, F.lit(pattern), 1
+    )
     return F.aggregate(
-        letter_runs(text), F.lit(0),
+        runs, F.lit(0),
         lambda acc, w: acc + F.coalesce(F.try_element_at(terms, F.lower(w)), F.lit(0)),
     )
 
 
+def lexicon_scorer(lexicon: DataFrame, max_terms: int | None = None):
+    """A function from a text column to its score, or None above ``max_terms`` terms."""
+    terms = _collect_terms(lexicon, max_terms)
+    if terms is None:
+        return None
+    weights = inline_lexicon_from(terms)
+    pattern = term_pattern([t for t, _ in terms]) if terms else None
+    return lambda text: score_column(text, weights, pattern)
+
+
+def inline_lexicon_from(terms: list[tuple[str, int]]) -> Column:
+    """(term, weight) pairs as a map literal."""
+    if not terms:
+        return F.create_map().cast("map<string,int>")
+    pairs = []
+    for term, weight in terms:
+        pairs += [F.lit(term), F.lit(weight).cast("int")]
+    return F.create_map(*pairs)
+
+
 def score_texts(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """``df`` with a ``score`` column; rows must be unique on ``keys`` for the join path."""
-    terms = inline_lexicon(lexicon)
-    if terms is not None:
-        return df.withColumn("score", score_column(text, terms))
+    scorer = lexicon_scorer(lexicon)
+    if scorer is not None:
+        return df.withColumn("score", scorer(text))
     words = df.select(*keys, F.explode(letter_words(text)).alias("_w"))
     lex = lexicon.select(F.lower("term").alias("_w"), F.col("weight").alias("_weight"))
     sums = words.join(lex, "_w").groupBy(*keys).agg(F.sum("_weight").cast("int").alias("_s"))
@@ -96,13 +127,13 @@ def business_sentiment_by_quarter(tips: DataFrame, lexicon: DataFrame) -> DataFr
 def review_lexicon_sentiment_by_stars(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean lexicon score and positive share of review text per star value."""
     texts = reviews.where(F.col("text").isNotNull()).select("stars", "text")
-    terms = inline_lexicon(lexicon)
-    if terms is None:
+    scorer = lexicon_scorer(lexicon)
+    if scorer is None:
         # Score each distinct (stars, text) once and weight it by its copies.
         distinct_texts = texts.groupBy("stars", "text").agg(F.count(F.lit(1)).alias("_n"))
         scored = score_texts(distinct_texts, ["stars", "text"], "text", lexicon)
     else:
-        scored = texts.withColumn("score", score_column("text", terms)).withColumn("_n", F.lit(1))
+        scored = texts.withColumn("score", scorer("text")).withColumn("_n", F.lit(1))
     n = F.sum("_n")
     return scored.groupBy("stars").agg(
         n.cast("bigint").alias("reviews"),

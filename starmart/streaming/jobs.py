@@ -19,7 +19,7 @@ from starmart.functions.columns import rating_flags, true_visit_count
 from starmart.functions.dates import utc_date
 from starmart.plans.incremental import quarter_partials, ratings_table, ratings_view
 from starmart.plans.reports import ratio
-from starmart.plans.sentiment import inline_lexicon, label_of, score_column
+from starmart.plans.sentiment import label_of, lexicon_scorer
 from starmart.schemas import source_schema
 from starmart.sources.keyedtable import KeyedTable
 
@@ -164,11 +164,11 @@ def user_review_counts(spark: SparkSession, source: str, output: str, checkpoint
 def tip_sentiment(spark: SparkSession, source: str, lexicon: DataFrame, output: str,
                   checkpoint: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Lexicon scores of tips as they arrive; a repeated tip adds no row."""
-    terms = inline_lexicon(lexicon)
-    if terms is None:
+    scorer = lexicon_scorer(lexicon)
+    if scorer is None:
         raise ValueError("the word list is too large to score a stream inline")
     tips = source_stream(spark, "tips", source, files_per_trigger).dropDuplicates(["tip_id"])
-    scored = tips.select("tip_id", score_column("text", terms).alias("score"))
+    scored = tips.select("tip_id", scorer("text").alias("score"))
     _run_append(scored.select("tip_id", F.col("score").cast("int"), label_of(F.col("score")).alias("label")),
                 output, checkpoint)
     return spark.read.parquet(output)
