@@ -460,3 +460,8 @@ def tip_profile_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips, tippers, compliments and lexicon sentiment per business."""
     s = Sources(spark, source_dir)
     return st.tip_profile_by_business(s.tips, s.sentiment_lexicon)
+
+
+def business_hours_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening days and weekly hours per category label."""
+    return rp.business_hours_profile(Sources(spark, source_dir).businesses)

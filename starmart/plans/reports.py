@@ -166,3 +166,39 @@ def city_rollup(businesses: DataFrame) -> DataFrame:
         F.count_distinct("city").cast("bigint").alias("spellings"),
         F.count_distinct("business_id").cast("bigint").alias("businesses"),
     )
+
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
+
+
+def open_minutes(day: Column) -> Column:
+    """Minutes open on a day given as 'H:M-H:M'; a close at or before the opening
+    runs past midnight (so '0:0-0:0' is 24 hours). Null when closed or unreadable."""
+    part = [F.regexp_extract(day, HOURS_PATTERN, i).cast("int") for i in range(1, 5)]
+    start = part[0] * 60 + part[1]
+    end = part[2] * 60 + part[3]
+    length = F.when(end > start, end - start).otherwise(end - start + 24 * 60)
+    return F.when(day.rlike(HOURS_PATTERN), length)
+
+
+def business_hours_profile(businesses: DataFrame) -> DataFrame:
+    """Opening days and weekly opening hours per category label.
+
+    Over distinct businesses with listed hours (rows equal in business_id are
+    copies): businesses, mean open days per week (days with hours given) and
+    mean weekly open hours (days whose hours cannot be read add none).
+    """
+    listed = businesses.where(F.col("hours").isNotNull()).dropDuplicates(["business_id"])
+    days = [F.col(f"hours.{d}") for d in WEEKDAYS]
+    per_business = listed.select(
+        "business_id",
+        sum((F.when(d.isNotNull(), 1).otherwise(0) for d in days), F.lit(0)).alias("open_days"),
+        sum((F.coalesce(open_minutes(d), F.lit(0)) for d in days), F.lit(0)).alias("minutes"),
+    )
+    labels = category_occurrences(businesses).where(F.col("category") != "").distinct()
+    return labels.join(per_business, "business_id").groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("businesses"),
+        F.avg("open_days").cast("double").alias("avg_open_days"),
+        (F.avg("minutes") / 60.0).cast("double").alias("avg_weekly_hours"),
+    )

@@ -182,3 +182,11 @@ def test_row_digest_equality_rules(spark):
     assert d[2] == d[3]          # -0.0 equals 0.0
     assert d[3] != d[4]          # empty string differs from null
     assert len({d[0], d[2], d[4], d[5]}) == 4
+
+
+def test_open_minutes(spark):
+    from starmart.plans.reports import open_minutes
+    df = spark.createDataFrame([("9:0-17:30",), ("0:0-0:0",), ("18:0-2:0",), ("10:15-10:45",),
+                                ("closed",), ("",), (None,)], "d string")
+    got = [r[0] for r in df.select(open_minutes(F.col("d"))).collect()]
+    assert got == [510, 1440, 480, 30, None, None, None]
