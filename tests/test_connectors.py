@@ -40,3 +40,15 @@ def test_schema_mismatch_is_reported(spark):
     with pytest.raises(SchemaMismatch):
         check_schema(source_schema("members"), source_schema("tips"), "tips")
     check_schema(source_schema("tips"), source_schema("tips"), "tips")
+
+
+def test_reading_a_changed_source_fails(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+    tips = read_source(spark, small_dir, "tips")
+    # A made-up export where tip_id arrives as text.
+    tips.withColumn("tip_id", F.col("tip_id").cast("string")).write.parquet(f"{scratch}/tips.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, scratch, "tips")
+    tips.drop("compliment_count").write.mode("overwrite").parquet(f"{scratch}/tips.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, scratch, "tips")
