@@ -4,7 +4,8 @@ Words are maximal runs of Unicode letters, lower-cased. The word list is
 small and does not grow with the data, so it is turned into a map literal
 inside the expression after a size check: each comment is scored where it is,
 with no explode and no shuffle. A list above the bound is scored with an
-explode and a join instead.
+explode and a join instead. (One compiled pattern of all terms was measured
+slower than looking up every letter run, so runs are looked up.)
 """
 
 from __future__ import annotations
@@ -45,25 +46,14 @@ def _collect_terms(lexicon: DataFrame, max_terms: int | None) -> list[tuple[str,
     return [(r["term"], r["weight"]) for r in rows]
 
 
-def term_pattern(terms: list[str]) -> str:
-    """A regular expression matching any of ``terms`` as a whole letter run, in
-    any case: not preceded or followed by another letter."""
-    quoted = "|".join(f"\\Q{t}\\E" for t in sorted(terms, key=len, reverse=True))
-    return f"(?iu)(?<!\\p{{L}})({quoted})(?!\\p{{L}})"
-
-
-def score_column(text: Column | str, terms: Column, pattern: str | None = None) -> Column:
+def score_column(text: Column | str, terms: Column) -> Column:
     """Sum of the weights of the words of ``text``; null for null text, 0 for none.
 
-    With ``pattern`` (see ``term_pattern``), a compiled regular expression finds
-    just the letter runs that are terms, and only those are looked up; without
-    it every letter run is lower-cased and looked up.
+    One pass over the letter runs: each is lower-cased and looked up as it is
+    folded into the sum, with no intermediate arrays.
     """
-    runs = letter_runs(text) if pattern is None else F.regexp_extract_all(
-        F.col(text) if isinstance(text, str) else text, F.lit(pattern), 1
-    )
     return F.aggregate(
-        runs, F.lit(0),
+        letter_runs(text), F.lit(0),
         lambda acc, w: acc + F.coalesce(F.try_element_at(terms, F.lower(w)), F.lit(0)),
     )
 
@@ -74,8 +64,7 @@ def lexicon_scorer(lexicon: DataFrame, max_terms: int | None = None):
     if terms is None:
         return None
     weights = inline_lexicon_from(terms)
-    pattern = term_pattern([t for t, _ in terms]) if terms else None
-    return lambda text: score_column(text, weights, pattern)
+    return lambda text: score_column(text, weights)
 
 
 def inline_lexicon_from(terms: list[tuple[str, int]]) -> Column:

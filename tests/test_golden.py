@@ -136,20 +136,3 @@ def test_missing_values_count_nan_only_in_floating_columns(spark):
                                "s string, x double, n int")
     assert missing_counts(df).first().asDict() == {"s": 1, "x": 2, "n": 1}
 
-
-def test_term_regex_scores_like_per_word_lookup(spark):
-    from pyspark.sql import functions as F
-
-    from starmart.plans.sentiment import inline_lexicon_from, score_column, term_pattern
-    terms = [("good", 1), ("not", -1), ("café", 1), ("naïve", 1), ("great", 2)]
-    weights = inline_lexicon_from(terms)
-    pattern = term_pattern([t for t, _ in terms])
-    # Made-up texts: case changes, terms inside longer words, digits and apostrophes
-    # next to terms, accents, emoji, empty and null text.
-    texts = ["GOOD good GoOd", "nothing goodness notgood", "not2good", "isn't good",
-             "CAFÉ café cafe", "naïve-ish NAÏVE", "great😀great", "", None, "x good_y"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    rows = df.select(score_column("t", weights).alias("a"),
-                     score_column("t", weights, pattern).alias("b")).collect()
-    assert [r.a for r in rows] == [r.b for r in rows]
-    assert [r.b for r in rows][:4] == [3, 0, 0, 1]
