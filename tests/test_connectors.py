@@ -52,3 +52,16 @@ def test_reading_a_changed_source_fails(spark, small_dir, scratch):
     tips.drop("compliment_count").write.mode("overwrite").parquet(f"{scratch}/tips.parquet")
     with pytest.raises(SchemaMismatch):
         read_source(spark, scratch, "tips")
+
+
+def test_wide_column_types_cover_text_and_coordinates(spark, small_dir):
+    from starmart.plans import business_mart as bm
+    from starmart.sources.jdbc import wide_column_types
+    stage = bm.fact_business_stage(read_source(spark, small_dir, "reviews"),
+                                   read_source(spark, small_dir, "businesses"))
+    types = wide_column_types(stage)
+    assert types == {"business_id": "CLOB", "stars": "DOUBLE PRECISION",
+                     "latitude": "DOUBLE PRECISION", "longitude": "DOUBLE PRECISION"}
+    dim = bm.dim_business(read_source(spark, small_dir, "businesses"), read_source(spark, small_dir, "checkins"))
+    assert wide_column_types(dim, text_type="VARCHAR(32672)") == {
+        "business_id": "VARCHAR(32672)", "name": "VARCHAR(32672)", "address": "VARCHAR(32672)"}

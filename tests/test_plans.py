@@ -12,7 +12,9 @@ def plan_text(df):
 
 HEAVY = ["fact_user", "business_profile_by_category", "fact_business_stage", "bridge_category",
          "tip_sentiment_scores", "monthly_review_volume", "elite_vs_regular_ratings",
-         "quarantine_invalid_reviews", "mutual_friend_counts", "top_businesses_by_city"]
+         "quarantine_invalid_reviews", "mutual_friend_counts", "top_businesses_by_city",
+         "user_friend_edges", "tip_profile_by_business", "business_hours_profile",
+         "source_validation_report", "dim_category", "approx_two_hop_reach"]
 
 
 @pytest.mark.parametrize("name", HEAVY)
