@@ -20,6 +20,7 @@ from starmart.operators.audit import missing_profile, preview, union_all
 from starmart.plans import business_mart as bm
 from starmart.plans import sentiment as st
 from starmart.plans import user_mart as um
+from starmart.sources import jdbc
 from starmart.sources.tables import Sources
 from starmart.sources.tablestore import TableStore, new_run_id
 
@@ -127,3 +128,27 @@ def build_business_mart(spark: SparkSession, source_dir: str, target_dir: str,
 def audit_report(spark: SparkSession, target_dir: str) -> DataFrame:
     """The newest missing-value audit of the warehouse."""
     return TableStore(spark, f"{target_dir.rstrip('/')}/warehouse").read(AUDIT_TABLE)
+
+
+def load_to_database(spark: SparkSession, target_dir: str, url: str,
+                     properties: dict[str, str] | None = None,
+                     tables: Iterable[str] = WAREHOUSE_TABLES,
+                     text_type: str = "CLOB", float_type: str = "DOUBLE PRECISION") -> DataFrame:
+    """Replace each warehouse table in the database at ``url`` with its newest version.
+
+    Tables are created with column types wide enough for long text and
+    full-precision coordinates (``text_type``, ``float_type``); the result is
+    (table_name, row_count) as read back from the database.
+    """
+    warehouse = TableStore(spark, f"{target_dir.rstrip('/')}/warehouse")
+    tables = list(tables)
+    for name in tables:
+        df = warehouse.read(name)
+        jdbc.overwrite_table(df, url, name, properties,
+                             jdbc.wide_column_types(df, text_type, float_type))
+    return union_all([
+        jdbc.read_table(spark, url, name, properties).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")
+        )
+        for name in tables
+    ])
