@@ -9,3 +9,9 @@ def test_cli_writes_result(spark, small_dir, scratch):
     written = spark.read.parquet(f"{scratch}/city")
     assert written.columns == ["city_key", "spellings", "businesses"]
     assert written.count() > 0
+
+
+def test_cli_rejects_unknown_job(small_dir):
+    import pytest
+    with pytest.raises(SystemExit):
+        main(["no_such_job", small_dir])
