@@ -62,3 +62,25 @@ def split_join(big: DataFrame, small: DataFrame, on: str | Column, how: str,
     hot = big.where(big_hot).join(F.broadcast(small.where(small_hot)), on, how)
     cold = big.where(~big_hot).join(small.where(~small_hot), on, how)
     return hot.unionByName(cold)
+
+
+#: Sub-keys over which the rows of one key are dealt.
+SPREAD = 64
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column,
+                how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, keys, how)`` in which no key's rows meet in one task.
+
+    Each row gets a sub-key from a hash of ``spread_by`` (a column that differs
+    within a key), and the lookup rows are copied only to the (key, sub-key)
+    combinations that occur, at most ``SPREAD`` per key. A key holding a third of
+    all rows is thus joined by ``SPREAD`` tasks, and keys with a single row cost
+    one lookup row each. ``how`` is inner or left; rows with a null key match
+    nothing.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how}")
+    dealt = rows.withColumn("_sub", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)))
+    present = dealt.select(*keys, "_sub").distinct().join(lookup, list(keys))
+    return dealt.join(present, [*keys, "_sub"], how).drop("_sub")
