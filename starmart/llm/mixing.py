@@ -56,20 +56,19 @@ def tempered_weights(sizes: DataFrame, weights: dict[str, float], temper: float)
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float], temper: float, total: int | None) -> DataFrame:
-    """(source, sub, thresholds) for every sub-key of a source that occurs.
+    """(_source, _sub, _thresholds) for every sub-key of a source that occurs.
 
     Documents are dealt over ``SPREAD`` sub-keys of their source, so that the join
     with the rates never gathers a large source in one task.
     """
-    dealt = docs.groupBy("source", _sub_key().alias("sub")).agg(F.count(F.lit(1)).alias("n"))
+    dealt = docs.groupBy("source", _sub_key().alias("_sub")).agg(F.count(F.lit(1)).alias("n"))
     dealt = materialize(dealt, "source_sizes")
     sizes = tempered_weights(dealt.groupBy("source").agg(F.sum("n").alias("n")), weights, temper)
-    whole = sizes.agg(F.sum("weight").alias("w"), F.sum("n").alias("all"))
-    rates = sizes.crossJoin(F.broadcast(whole)).select(
-        "source", poisson_thresholds(F.col("weight") / F.col("w") * F.coalesce(F.lit(total), F.col("all"))
-                                     / F.col("n")).alias("thresholds"))
-    return materialize(dealt.alias("d").join(
-        rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source"))).select("d.source", "sub", "thresholds"), "rates")
+    whole = sizes.agg(F.sum("weight").alias("weight"), F.sum("n").alias("n")).first()
+    mean = F.col("weight") * (whole["n"] if total is None else total) / (F.lit(whole["weight"]) * F.col("n"))
+    rates = sizes.select(F.col("source").alias("_source"), poisson_thresholds(mean).alias("_thresholds"))
+    return materialize(dealt.join(rates, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "_source", "_sub", "_thresholds"), "repetition_rates")
 
 
 def _sub_key() -> Column:
@@ -83,12 +82,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     ``weights`` maps sources to relative weights; others weigh their size to the
     power ``temper``. About ``total`` rows come out, by default as many as go in.
     """
-    rates = repetition_rates(docs, weights or {}, temper, total).withColumnRenamed("source", "_source")
+    rates = repetition_rates(docs, weights or {}, temper, total)
     # The planner knows the written table's size: it broadcasts few rates and
     # shuffles by (source, sub-key) for many.
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"]) & (_sub_key() == F.col("sub")))
+    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"]) & (_sub_key() == F.col("_sub")))
     draw = uniform("doc_id", seed=seed)
-    times = F.size(F.filter("thresholds", lambda p: p <= draw))
+    # As many copies as cumulative probabilities are passed by the draw.
+    times = F.size(F.filter("_thresholds", lambda p: p <= draw))
     copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(0), times))).where(F.col("_copy") > 0)
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy")
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
