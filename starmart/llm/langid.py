@@ -200,5 +200,5 @@ def document_languages(spark, source_dir: str) -> DataFrame:
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose language can't be determined."""
-    found = identify_languages(docs.select("*"), docs)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    model = LanguageModel.train(labelled_samples(docs))
+    return docs.where(language_column(docs.sparkSession, model)["lang"] != UNDETERMINED)

@@ -191,7 +191,8 @@ def pieces_column(text: Column, model: bytes) -> Column:
         ids = encoder(model).encode
         return pa.array([None if t is None else ids(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    return encode(text)
+    # Otherwise the planner would encode again for every use of the column.
+    return encode.asNondeterministic()(text)
 
 
 def text_column(pieces: Column, model: bytes) -> Column:
