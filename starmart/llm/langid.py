@@ -91,9 +91,12 @@ class LanguageModel:
         tables = []
         for sample in folded.values():
             steps = suffix_automaton(symbols[sample].tolist())
-            fresh = np.full(size, -1, np.int32)
+            # The last state follows a symbol that the sample lacks: whatever comes next is a new phrase.
+            lacking = len(steps) * size
+            fresh = np.full(size, ~lacking, np.int32)
             fresh[list(steps[0])] = [~(to * size) for to in steps[0].values()]
-            table = np.tile(fresh, (len(steps), 1))
+            table = np.tile(fresh, (len(steps) + 1, 1))
+            table[0] = lacking  # a text's first phrase needs no end before it
             for state, to in enumerate(steps):
                 table[state, list(to)] = np.fromiter(to.values(), np.int32, len(to)) * size
             tables.append(table.ravel())

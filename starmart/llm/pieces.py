@@ -206,17 +206,17 @@ def text_column(pieces: Column, model: bytes) -> Column:
 
 
 def _giant_pieces(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
-    """(key, pieces) of (key, text) whose texts need several chunks."""
+    """(_key, pieces) of (_key, text) whose texts need several chunks."""
     margin = encoder(model).longest
     # The library puts a blank before every text.
-    numbered = texts.select("key", F.concat(F.lit(" "), F.replace("text", F.lit(_BLANK), F.lit(" "))).alias("text")).withColumn(
+    numbered = texts.select("_key", F.concat(F.lit(" "), F.replace("text", F.lit(_BLANK), F.lit(" "))).alias("text")).withColumn(
         "n", F.explode(F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)))
     at = F.greatest(F.col("n") * chunk - margin, F.lit(0))
     chunks = materialize(numbered.select(
-        "key", "n", (F.col("n") * chunk - at).alias("start"),
+        "_key", "n", (F.col("n") * chunk - at).alias("start"),
         (F.least((F.col("n") + 1) * chunk, F.length("text")) - at).alias("end"),
         F.substring("text", at + 1, (F.col("n") + 1) * chunk + margin - at).alias("text")
-    ).repartition("key", "n"), "giant_chunks")
+    ).repartition("_key", "n"), "giant_chunks")
 
     @F.arrow_udf("array<array<double>>")
     def transfer(text: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
@@ -233,21 +233,21 @@ def _giant_pieces(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
         return pa.array([encoder(model).trace(*row) for row in rows], pa.list_(pa.int32()))
 
     in_order = lambda value: F.transform(F.array_sort(F.collect_list(F.struct("n", value))), lambda c: c[value])
-    matrices = chunks.select("key", "n", transfer("text", "start", "end").alias("matrix"))
-    settled = matrices.groupBy("key").agg(in_order("matrix").alias("all")).select("key", states("all").alias("states"))
-    traced = chunks.join(settled, "key").select("key", "n", trace(
+    matrices = chunks.select("_key", "n", transfer("text", "start", "end").alias("matrix"))
+    settled = matrices.groupBy("_key").agg(in_order("matrix").alias("all")).select("_key", states("all").alias("states"))
+    traced = chunks.join(settled, "_key").select("_key", "n", trace(
         "text", "start", "end", F.get("states", F.col("n")), F.get("states", F.col("n") + 1)).alias("ids"))
-    return traced.groupBy("key").agg(F.flatten(in_order("ids")).alias("pieces"))
+    return traced.groupBy("_key").agg(F.flatten(in_order("ids")).alias("pieces"))
 
 
 def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     """``docs`` with ``pieces``, the piece ids of ``text``."""
     giant = F.coalesce(F.length("text") >= chunk, F.lit(False))
     small = docs.where(~giant).withColumn("pieces", pieces_column(F.col("text"), model))
-    large = docs.where(giant).withColumn("key", F.sha2("text", 256))
+    large = docs.where(giant).withColumn("_key", F.sha2("text", 256))
     encoded = materialize(_giant_pieces(
-        large.select("key", "text").dropDuplicates(["key"]), model, chunk), "giant_pieces")
-    return small.unionByName(spread_join(large, encoded, ["key"], "doc_id").drop("key"))
+        large.select("_key", "text").dropDuplicates(["_key"]), model, chunk), "giant_pieces")
+    return small.unionByName(spread_join(large, encoded, ["_key"], "doc_id").drop("_key"))
 
 
 def document_pieces(spark, source_dir: str, model_path: str | None = None) -> DataFrame:
