@@ -136,8 +136,8 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     holders = held.groupBy("identifier").agg(F.count_distinct("doc_id").alias("holders"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    users = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("users"))
+    # Counted before they are joined: some candidates are words that most documents use.
+    users = words.groupBy("term").agg(F.count(F.lit(1)).alias("users"))
     information = F.log(F.lit(float(max(scanned.count(), 1))) / F.col("holders"))
     disclosure = 1 + F.log(F.least(F.col("together") / F.col("users"), F.lit(1.0))) / F.nullif(information, F.lit(0.0))
     return pairs.join(users, "term").join(holders, "identifier").select(
