@@ -55,7 +55,7 @@ def visit_tokens(date: Column | str = "date", sep: str = " ") -> Column:
 
 def visit_count(date: Column | str = "date", sep: str = " ") -> Column:
     """Number of check-in tokens split at ``sep``; null for a null string."""
-    return F.size(visit_tokens(date, sep)).cast("int").alias("visit_count")
+    return F.array_size(visit_tokens(date, sep)).cast("int").alias("visit_count")
 
 
 def year_label(year: Column | str) -> Column:
@@ -72,7 +72,7 @@ def visit_timestamps_text(date: Column | str = "date") -> Column:
 
 def true_visit_count(date: Column | str = "date") -> Column:
     """Number of real visits in a check-in string; 0 for null or empty."""
-    return F.coalesce(F.size(visit_timestamps_text(date)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(visit_timestamps_text(date)), F.lit(0)).cast("bigint")
 
 
 def city_key(city: Column | str = "city") -> Column:
@@ -99,4 +99,4 @@ def discretize(value: Column | str, edges: Sequence[float], labels: Sequence[str
 
 def whitespace_word_count(text: Column | str = "text") -> Column:
     """Number of maximal runs of non-white-space characters."""
-    return F.size(F.regexp_extract_all(_col(text), F.lit(r"(\S+)"), 1)).cast("int")
+    return F.array_size(F.regexp_extract_all(_col(text), F.lit(r"(\S+)"), 1)).cast("int")

@@ -11,7 +11,9 @@ so it stays below 2**49, so nothing overflows under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MASK32 = 0xFFFFFFFF
@@ -90,17 +92,15 @@ def category_hash(col_name: str) -> Column:
     return F.when(h == F.lit(-2147483648), h).otherwise(F.abs(h))
 
 
+#: Lowest bits of a content key, which tell tuples with equal hashes apart.
+RANK_BITS = 3
 
 
-def stable_key(*cols: str | Column) -> Column:
-    """A 60-bit bigint derived from the values of ``cols``.
+def content_hash(*cols: str | Column) -> Column:
+    """60 bits of an MD5 over the values of ``cols``, as a bigint.
 
     The values are written as one JSON object (nulls kept, strings escaped, so no
-    two different tuples share an encoding) and hashed with MD5; the first 15 hex
-    digits become the key. The key depends only on content, so every query and
-    every rerun gives the same tuple the same id, without a join to its dimension.
-    Doubles get ``+ 0.0`` so that -0.0 and 0.0, which group together, also key
-    together.
+    two different tuples share an encoding).
     """
     parts = []
     for i, c in enumerate(cols):
@@ -110,6 +110,23 @@ def stable_key(*cols: str | Column) -> Column:
     return F.conv(F.substring(F.md5(payload), 1, 15), 16, 10).cast("bigint")
 
 
+def with_content_key(tuples: DataFrame, name: str, cols: Sequence[Column], hashed: Column | None = None) -> DataFrame:
+    """Distinct ``tuples`` of the values ``cols`` with a unique bigint key column ``name``.
+
+    The key is a hash of the content followed by the tuple's place, in order of its
+    values, among the tuples with the same hash. So it is the same on every rerun
+    over the same tuples, needs no global numbering, and stays unique when hashes
+    meet. ``hashed`` replaces the hash.
+    """
+    same_hash = Window.partitionBy("_hash").orderBy(*[c.asc_nulls_first() for c in cols])
+    place = F.row_number().over(same_hash) - 1
+    # A ninth tuple of one hash would reach into the next hash's keys.
+    checked = F.when(place < 1 << RANK_BITS, place).otherwise(
+        F.raise_error(F.lit("too many tuples share a content hash")).cast("int"))
+    return tuples.withColumn("_hash", content_hash(*cols) if hashed is None else hashed).withColumn(
+        name, F.shiftleft("_hash", RANK_BITS) + checked).drop("_hash")
+
+
 def normalized_double(c: str) -> Column:
     """A double with -0.0 turned into 0.0 (for keys over grouped doubles)."""
     return F.col(c) + F.lit(0.0)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.audit import missing_profile
 from starmart.plans import approx as ap
 from starmart.plans import extract as ex
 from starmart.plans import business_mart as bm
@@ -23,7 +24,7 @@ from starmart.plans import warehouse as wh
 from starmart.schemas import SOURCE_TABLES
 from starmart.streaming import jobs as sj
 from starmart.sources.tables import Sources
-from starmart.storage import run_dir
+from starmart.storage import materialize, run_dir, shared_dir
 
 
 # User star ---------------------------------------------------------------
@@ -50,12 +51,18 @@ def user_rating_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return um.user_rating_counts(s.members, s.reviews)
 
 
-def fact_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """User fact table (elite reviewers only)."""
+def _fact_user(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return um.fact_user(s.members, s.reviews, s.elite_years)
 
 
+def fact_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User fact table (elite reviewers only); prints its missing values per column."""
+    fact = materialize(_fact_user(spark, source_dir), "fact_user")
+    missing_profile(fact, "fact_user").show(truncate=False)
+    return fact
+
+
 def fact_user_all_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
     """User fact table keeping reviewers without elite activity."""
     s = Sources(spark, source_dir)
@@ -64,7 +71,7 @@ def fact_user_all_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_user_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 20 user fact rows in a defined order."""
-    return um.fact_user_preview(fact_user(spark, source_dir))
+    return um.fact_user_preview(_fact_user(spark, source_dir))
 
 
 def user_friend_edges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +196,7 @@ def business_profile_by_quarter(spark: SparkSession, source_dir: str) -> DataFra
 
 def user_profile_by_signup_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """User dashboard by sign-up year, over the user fact."""
-    return rp.user_profile_by_signup_year(fact_user(spark, source_dir))
+    return rp.user_profile_by_signup_year(_fact_user(spark, source_dir))
 
 
 def top_businesses_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,30 +339,40 @@ def approx_two_hop_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.two_hop_reach(Sources(spark, source_dir).friendships)
 
 
-# Whole-job runs (they write below the session's shared folder) ----------
+# Whole-job runs --------------------------------------------------------------
+#
+# They replace the tables in ``target_dir``, by default a folder of their own below
+# the cluster's shared folder. A stopped run goes on when given its ``run_id``.
+
+def _target(spark: SparkSession, name: str, target_dir: str | None) -> str:
+    return target_dir or f"{shared_dir(spark)}/starmart/{name}"
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, stage, audit and load every warehouse table; row counts per table."""
-    return wh.build(spark, source_dir, run_dir(spark, "warehouse"))
 
+def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Build, audit and publish every warehouse table; row counts per table."""
+    return wh.build(spark, source_dir, _target(spark, "warehouse", target_dir), run_id=run_id)
 
-def build_user_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and load the user star; row counts per table."""
-    return wh.build_user_mart(spark, source_dir, run_dir(spark, "user_mart"))
 
+def build_user_mart(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Build and publish the user star; row counts per table."""
+    return wh.build_user_mart(spark, source_dir, _target(spark, "user_mart", target_dir), run_id)
 
-def build_business_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and load the business snowflake; row counts per table."""
-    return wh.build_business_mart(spark, source_dir, run_dir(spark, "business_mart"))
 
+def build_business_mart(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Build and publish the business snowflake; row counts per table."""
+    return wh.build_business_mart(spark, source_dir, _target(spark, "business_mart", target_dir), run_id)
 
-def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def stage_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                  run_id: str | None = None) -> DataFrame:
     """Land every source in staging storage; row counts read back."""
-    return ex.stage_sources(spark, source_dir, run_dir(spark, "extract"))
+    return ex.stage_sources(spark, source_dir, _target(spark, "sources", target_dir), run_id)
 
 
-def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Missing values per column of every user and business mart table."""
+def _mart_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     s = Sources(spark, source_dir)
     tables = {
         "dim_since": um.dim_since(s.members),
@@ -366,11 +383,25 @@ def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "bridge_category": bm.bridge_category(s.businesses),
         "dim_business": bm.dim_business(s.businesses, s.checkins),
     }
-    stage = bm.fact_business_stage(s.reviews, s.businesses)
-    tables["fact_business_stage"] = stage
-    tables["dim_quarter"] = bm.dim_quarter(stage)
-    tables["fact_business"] = bm.fact_business(stage)
-    return qa.missing_value_profile(tables)
+    stage = materialize(bm.fact_business_stage(s.reviews, s.businesses), "fact_business_stage")
+    return {**tables, "fact_business_stage": stage, "dim_quarter": bm.dim_quarter(stage),
+            "fact_business": bm.fact_business(stage)}
+
+
+def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of every user and business mart table."""
+    return qa.missing_value_profile(_mart_tables(spark, source_dir))
+
+
+def warehouse_text_widths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest text of every string column of both marts, for the types of a database load."""
+    return wh.text_widths(_mart_tables(spark, source_dir))
+
+
+def warehouse_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched references and repeated keys between the tables of both marts; fails on broken ids."""
+    tables = {name: materialize(df, name) for name, df in _mart_tables(spark, source_dir).items()}
+    return qa.checked_key_report(tables)
 
 
 def quarantine_invalid_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,8 +420,11 @@ def read_reviews_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streaming (the source table file is read as a stream) -------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = run_dir(spark, f"streaming/{name}")
+#
+# Given the ``target_dir`` of an earlier run, a stream goes on where that run ended.
+
+def _stream_dirs(spark: SparkSession, name: str, target_dir: str | None) -> tuple[str, str]:
+    base = target_dir or run_dir(spark, f"streaming/{name}")
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -398,45 +432,48 @@ def _source_file(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def streaming_business_quarter_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_business_quarter_ratings(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Quarterly business ratings maintained over the review stream."""
-    out, ck = _stream_dirs(spark, "business_quarter_ratings")
+    out, ck = _stream_dirs(spark, "business_quarter_ratings", target_dir)
     return sj.business_quarter_ratings(spark, _source_file(source_dir, "reviews"), out, ck)
 
 
-def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_review_dedup(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """First copy of every review id from the review stream."""
-    out, ck = _stream_dirs(spark, "review_dedup")
+    out, ck = _stream_dirs(spark, "review_dedup", target_dir)
     return sj.review_dedup(spark, _source_file(source_dir, "reviews"), out, ck)
 
 
-def streaming_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_daily_review_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Daily review counts maintained over the review stream."""
-    out, ck = _stream_dirs(spark, "daily_review_counts")
+    out, ck = _stream_dirs(spark, "daily_review_counts", target_dir)
     return sj.daily_review_counts(spark, _source_file(source_dir, "reviews"), out, ck)
 
 
-def streaming_daily_review_counts_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily review counts with a lateness limit."""
-    out, ck = _stream_dirs(spark, "daily_review_counts_watermark")
-    return sj.daily_review_counts_watermarked(spark, _source_file(source_dir, "reviews"), out, ck)
+def streaming_daily_review_counts_watermark(
+        spark: SparkSession, source_dir: str, target_dir: str | None = None, incoming: str | None = None,
+        files_per_trigger: int | None = None) -> DataFrame:
+    """Daily review counts with a lateness limit, from ``incoming`` or else the source table."""
+    out, ck = _stream_dirs(spark, "daily_review_counts_watermark", target_dir)
+    return sj.daily_review_counts_watermarked(
+        spark, incoming or _source_file(source_dir, "reviews"), out, ck, files_per_trigger=files_per_trigger)
 
 
-def streaming_checkin_visit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_checkin_visit_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Visit counts maintained over the check-in stream."""
-    out, ck = _stream_dirs(spark, "checkin_visit_counts")
+    out, ck = _stream_dirs(spark, "checkin_visit_counts", target_dir)
     return sj.checkin_visit_counts(spark, _source_file(source_dir, "checkins"), out, ck)
 
 
-def streaming_user_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_user_review_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Per-author review counts maintained over the review stream."""
-    out, ck = _stream_dirs(spark, "user_review_counts")
+    out, ck = _stream_dirs(spark, "user_review_counts", target_dir)
     return sj.user_review_counts(spark, _source_file(source_dir, "reviews"), out, ck)
 
 
-def streaming_tip_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_tip_sentiment(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Tip scores written as tips arrive."""
-    out, ck = _stream_dirs(spark, "tip_sentiment")
+    out, ck = _stream_dirs(spark, "tip_sentiment", target_dir)
     lexicon = Sources(spark, source_dir).sentiment_lexicon
     return sj.tip_sentiment(spark, _source_file(source_dir, "tips"), lexicon, out, ck)
 
@@ -465,3 +502,38 @@ def tip_profile_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
 def business_hours_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening days and weekly hours per category label."""
     return rp.business_hours_profile(Sources(spark, source_dir).businesses)
+
+
+# Further profiles ------------------------------------------------------------
+
+def business_activity_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits, reviews and tips side by side per business and quarter."""
+    s = Sources(spark, source_dir)
+    return rp.business_activity_by_quarter(s.checkins, s.reviews, s.tips)
+
+
+def business_peer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business's mean rating beside that of its city's others in the same category."""
+    s = Sources(spark, source_dir)
+    return rp.business_peer_comparison(s.businesses, s.reviews)
+
+
+def word_rating_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and mean rating per word, with its weight in the sentiment word list."""
+    s = Sources(spark, source_dir)
+    return st.word_rating_profile(s.reviews, s.sentiment_lexicon)
+
+
+def review_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ratings that each review carried, from when until when."""
+    return qa.review_rating_history(Sources(spark, source_dir).reviews)
+
+
+def elite_membership_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elite, new, kept and lost members per year."""
+    return rp.elite_membership_by_year(Sources(spark, source_dir).elite_years)
+
+
+def segment_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewers in four segments by how much they write and how they rate."""
+    return rp.segment_members(Sources(spark, source_dir).reviews)

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+#: Write every value in full: nulls kept, and timestamps with all their digits.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _missing(df: DataFrame, name: str) -> Column:
     """Null, or NaN for float and double columns only (a string 'NaN' is a value)."""
@@ -48,7 +51,7 @@ def row_digest(df: DataFrame) -> Column:
     """A 128-bit digest (hex MD5) of a row's values, equal exactly for equal rows.
 
     Values are encoded as one JSON object with nulls kept (so null equals null,
-    and NaN, written as "NaN", equals NaN); doubles get ``+ 0.0`` so -0.0 and 0.0
+    and NaN, written as "NaN", equals NaN) and timestamps to the microsecond; doubles get ``+ 0.0`` so -0.0 and 0.0
     agree, as they do under ``distinct``. Counting distinct digests shuffles 16
     bytes per row instead of the whole row; two different rows share a digest
     with probability about n^2 / 2^129.
@@ -59,7 +62,7 @@ def row_digest(df: DataFrame) -> Column:
         if isinstance(field.dataType, (DoubleType, FloatType)):
             c = c + F.lit(0.0)
         parts.append(c.alias(field.name))
-    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}))
+    return F.md5(F.to_json(F.struct(*parts), JSON_OPTIONS))
 
 
 def validation_counts(df: DataFrame, table_name: str) -> DataFrame:

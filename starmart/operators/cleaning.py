@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALNUM_PATTERN = r"^[A-Za-z0-9]*$"
+ALNUM_PATTERN = r"\A[A-Za-z0-9]*\z"
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.broadcast import bounded_broadcast
 from starmart.storage import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
@@ -22,7 +21,7 @@ def ordered_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "r
     tagged with their partition and position; the tagged rows are checkpointed
     once, so counts and positions come from the same materialised data. Each
     partition's offset is a running sum over the table of partition sizes,
-    which has one row per partition and is broadcast.
+    which has one row per partition.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -47,5 +46,5 @@ def ordered_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "r
             F.lit(0),
         ).alias("_offset"),
     )
-    joined = tagged.join(bounded_broadcast(offsets, max_rows=max(parts, 1) * 4), "_part")
+    joined = tagged.join(offsets, "_part")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name))

@@ -1,12 +1,9 @@
-"""Joins that split hot keys off instead of sending them to one task.
+"""Joins in which no key's rows meet in one task, and finding the keys that would.
 
-A key is hot when it holds more rows than an average shuffle partition, i.e.
-more than total / partitions rows; there can be at most ``partitions`` such
-keys, so their list (and their lookup rows, when the lookup side has one row
-per key) is bounded by the partition count, not by the data. Rows with a hot
-key are joined against a broadcast of just those lookup rows, where they lie,
-without a shuffle; all other rows take an ordinary shuffle join in which no
-key exceeds an average partition.
+A key that holds a large share of the rows makes one task of an ordinary shuffle
+join do that share of the work. ``spread_join`` deals every key's rows over
+sub-keys instead. ``hot_keys`` names the keys that hold more rows than an average
+shuffle partition; there are at most as many as partitions.
 """
 
 from __future__ import annotations
@@ -41,35 +38,12 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
     return [r["_k"] for r in rows if not r["_total"] and r["_n"] > grand / parts]
 
 
-def _is_hot(col: Column, keys: Sequence) -> Column:
-    return F.coalesce(col.isin(list(keys)), F.lit(False))
-
-
-def split_join(big: DataFrame, small: DataFrame, on: str | Column, how: str,
-               big_key: str, small_key: str, keys: Sequence) -> DataFrame:
-    """``big.join(small, on, how)`` with the rows of hot ``keys`` joined by broadcast.
-
-    ``small`` must hold at most a few rows per key (a lookup table); ``how`` is
-    one of inner, left, left_semi or left_anti, so every big row is decided by
-    its own key alone.
-    """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    if not keys:
-        return big.join(small, on, how)
-    big_hot = _is_hot(F.col(big_key), keys)
-    small_hot = _is_hot(F.col(small_key), keys)
-    hot = big.where(big_hot).join(F.broadcast(small.where(small_hot)), on, how)
-    cold = big.where(~big_hot).join(small.where(~small_hot), on, how)
-    return hot.unionByName(cold)
-
-
 #: Sub-keys over which the rows of one key are dealt.
 SPREAD = 64
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", keys_from: DataFrame | None = None) -> DataFrame:
     """``rows.join(lookup, keys, how)`` in which no key's rows meet in one task.
 
     Each row gets a sub-key from a hash of ``spread_by`` (a column that differs
@@ -77,10 +51,12 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     combinations that occur, at most ``SPREAD`` per key. A key holding a third of
     all rows is thus joined by ``SPREAD`` tasks, and keys with a single row cost
     one lookup row each. ``how`` is inner or left; rows with a null key match
-    nothing.
+    nothing. The keys that occur are read from ``keys_from``, a cheaper source of the
+    same keys and ``spread_by`` values, if given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    dealt = rows.withColumn("_sub", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)))
-    present = dealt.select(*keys, "_sub").distinct().join(lookup, list(keys))
+    sub = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).alias("_sub")
+    dealt = rows.select("*", sub)
+    present = (rows if keys_from is None else keys_from).select(*keys, sub).select(*keys, "_sub").distinct().join(lookup, list(keys))
     return dealt.join(present, [*keys, "_sub"], how).drop("_sub")

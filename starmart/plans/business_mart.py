@@ -29,10 +29,9 @@ from starmart.functions.dates import (
     utc_quarter,
     utc_year,
 )
-from starmart.functions.hashing import category_hash, normalized_double, stable_key
-from starmart.operators.broadcast import has_at_most
+from starmart.functions.hashing import category_hash, normalized_double, with_content_key
 from starmart.operators.cleaning import drop_empty, drop_missing
-from starmart.operators.skew import hot_keys, split_join
+from starmart.operators.skew import spread_join
 
 ZONE_COLUMNS = ["city", "postal_code", "latitude", "longitude"]
 RATING_EDGES = (2.0, 3.0, 4.0)
@@ -63,8 +62,8 @@ def zone_tuples(businesses: DataFrame, grain: str = "business") -> DataFrame:
         raise ValueError("grain must be 'business' or 'location'")
     cols = (["business_id"] if grain == "business" else []) + ZONE_COLUMNS
     tuples = businesses.select(*cols).distinct()
-    key_parts = [normalized_double(c) if c in ("latitude", "longitude") else c for c in cols]
-    return tuples.withColumn("zone_id", stable_key(*key_parts))
+    key_parts = [normalized_double(c) if c in ("latitude", "longitude") else F.col(c) for c in cols]
+    return with_content_key(tuples, "zone_id", key_parts)
 
 
 def dim_zone(businesses: DataFrame, grain: str = "business") -> DataFrame:
@@ -93,27 +92,14 @@ def dim_category(businesses: DataFrame) -> DataFrame:
     return label_ids(distinct_labels(businesses))
 
 
-MAX_BROADCAST_LABELS = 1_000_000
-
-
 def bridge_category(businesses: DataFrame) -> DataFrame:
     """Business-to-category bridge, not deduplicated.
 
     Each distinct label is hashed once (in the category dimension) and the
-    occurrences look their id up in that label table. The table is broadcast
-    after a size check, so the occurrences are not shuffled and common labels
-    never become hot join keys; a vocabulary above the bound is joined with its
-    hot labels split off instead.
+    occurrences look their id up there, common labels spread over several tasks.
     """
-    occurrences = category_occurrences(businesses)
-    labels = distinct_labels(businesses)
-    ids = label_ids(labels)
-    if has_at_most(labels, MAX_BROADCAST_LABELS):
-        looked_up = occurrences.join(F.broadcast(ids), "category")
-    else:
-        looked_up = split_join(occurrences, ids, "category", "inner", "category", "category",
-                               hot_keys(occurrences, "category"))
-    return looked_up.select("business_id", "category_id")
+    return spread_join(category_occurrences(businesses), dim_category(businesses), ["category"], "business_id").select(
+        "business_id", "category_id")
 
 
 def category_hash_collisions(businesses: DataFrame) -> DataFrame:

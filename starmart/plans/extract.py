@@ -12,7 +12,7 @@ from starmart.functions.dates import utc_quarter, utc_year
 from starmart.plans.warehouse import table_counts
 from starmart.schemas import SOURCE_TABLES
 from starmart.sources import jdbc
-from starmart.sources.tables import read_source
+from starmart.sources.tables import Sources
 from starmart.sources.tablestore import TableStore, new_run_id
 
 REVIEW_RANGES = 10
@@ -26,11 +26,10 @@ def stage_sources(spark: SparkSession, source_dir: str, target_dir: str,
     Returns (table_name, row_count) as read back from staging.
     """
     run_id = run_id or new_run_id()
-    store = TableStore(spark, f"{target_dir.rstrip('/')}/sources")
-    frames = {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
-    for name, df in frames.items():
-        if not store.has(name, run_id):
-            store.write(name, df, run_id)
+    store = TableStore(spark, target_dir)
+    for name, df in Sources(spark, source_dir).all().items():
+        store.write(name, df, run_id)
+    store.publish(run_id)
     return table_counts(store, SOURCE_TABLES, run_id)
 
 

@@ -8,8 +8,8 @@ hub's neighbours:
   the lower-ranked end (by degree, then id) to the higher. A vertex's out-list
   then has at most sqrt(2m) entries, whatever its degree, and each triangle is
   found exactly once, as the intersection of the out-lists of its lowest edge.
-* Connected components use min-label propagation with pointer jumping; every
-  step is a join plus a partially aggregated ``min``.
+* Connected components shrink the edges to one star per component
+  (``starmart.operators.components``).
 * PageRank iterates the "leaky" system without dangling redistribution, which
   needs no global sum per step; its fixed point is proportional to the true
   ranks, so one normalisation at the end gives the exact answer.
@@ -21,11 +21,14 @@ shared checkpoint folder, so a lost executor recomputes at most a few steps.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys, split_join
-from starmart.storage import ensure_checkpoint_dir
+from starmart.operators.components import component_members
+from starmart.operators.skew import hot_keys, spread_join
+from starmart.storage import ensure_checkpoint_dir, materialize
 
 HLL_LG_K = 12
 
@@ -87,11 +90,9 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
     """
     ends = edges.select(F.col("a").alias("id")).union(edges.select(F.col("b").alias("id")))
     degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
-    hubs = hot_keys(ends, "id")
     da = degree.select(F.col("id").alias("a"), F.col("d").alias("da"))
     db = degree.select(F.col("id").alias("b"), F.col("d").alias("db"))
-    ranked = split_join(split_join(edges, da, "a", "inner", "a", "a", hubs),
-                        db, "b", "inner", "b", "b", hubs)
+    ranked = spread_join(spread_join(edges, da, ["a"], "b"), db, ["b"], "a", keys_from=edges)
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("src"),
@@ -100,23 +101,20 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
 
 
 def triangles(edges: DataFrame) -> DataFrame:
-    """Every triangle once, as (u, v, w)."""
-    oriented = oriented_edges(edges)
+    """Every triangle once, as (u, v, w); ``edges`` should be a written table."""
+    oriented = materialize(oriented_edges(edges), "oriented_edges")
     out = oriented.groupBy("src").agg(F.collect_list("dst").alias("out"))
     out_u = out.select(F.col("src").alias("u"), F.col("out").alias("out_u"))
     out_v = out.select(F.col("src").alias("v"), F.col("out").alias("out_v"))
     e = oriented.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    # Out-lists are short, but many edges may point at one hub: split it off.
-    with_u = e.join(out_u, "u")
-    closing = split_join(with_u, out_v, "v", "inner", "v", "v", hot_keys(e, "v")).select(
-        "u", "v", F.explode(F.array_intersect("out_u", "out_v")).alias("w")
-    )
-    return closing
+    # Out-lists are short, but many edges may point at one hub.
+    return spread_join(e, out_v, ["v"], "u").join(out_u, "u").select(
+        "u", "v", F.explode(F.array_intersect("out_u", "out_v")).alias("w"))
 
 
 def friend_triangle_count(friendships: DataFrame) -> DataFrame:
     """Triangles each vertex takes part in (0 for vertices in none)."""
-    tri = triangles(undirected_edges(friendships))
+    tri = triangles(materialize(undirected_edges(friendships), "edges"))
     per_vertex = tri.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("t")
     )
@@ -127,7 +125,7 @@ def friend_triangle_count(friendships: DataFrame) -> DataFrame:
 
 def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
     """Common neighbours of the two ends of every edge: triangles through that edge."""
-    edges = undirected_edges(friendships)
+    edges = materialize(undirected_edges(friendships), "edges")
     tri = triangles(edges)
     sides = tri.select(F.explode(F.array(
         F.array("u", "v"), F.array("u", "w"), F.array("v", "w")
@@ -142,48 +140,15 @@ def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(friendships: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(friendships: DataFrame) -> DataFrame:
     """Smallest id (byte order) of each vertex's connected component."""
-    spark = friendships.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Partitioned by source once and persisted, so the steps only move labels.
-    edges = both_directions(undirected_edges(friendships))
-    hubs = hot_keys(edges, "src")
-    hot = F.coalesce(F.col("src").isin(hubs), F.lit(False))
-    adj_hot = edges.where(hot).persist()
-    adj = edges.where(~hot).repartition(parts, "src").persist()
-    labels = vertices(friendships).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        by_src = labels.withColumnRenamed("id", "src")
-        reached = adj.join(by_src.where(~hot), "src").unionByName(
-            adj_hot.join(F.broadcast(by_src.where(hot)), "src")
-        )
-        from_neighbours = reached.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl"))
-        hooked = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jumps = hooked.select(F.col("id").alias("label"), F.col("label").alias("ll"))
-        # The previous label rides along, so spotting a change is a scan of the
-        # checkpointed rows, not another join.
-        new = hooked.join(jumps, "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        adj.unpersist()
-        adj_hot.unpersist()
-        raise RuntimeError("connected components did not converge")
-    adj.unpersist()
-    adj_hot.unpersist()
-    return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component_id"))
+    members = component_members(friendships, "user_id", "friend_id")
+    return vertices(friendships).join(members, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component_id"))
 
 
 def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2e-3,
-             max_iterations: int = 200, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank over distinct directed friend edges; dangling mass spreads uniformly.
 
     Iterates x <- (1 - d) / N + d * P^T x, then returns x / sum(x), which equals the
@@ -212,7 +177,7 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2
     # partitioning by source, so the steps never shuffle the edges again; a lost
     # block is rebuilt from the short lineage of this table. Edges of hub
     # sources stay where they are and meet their ranks by broadcast.
-    all_weighted = directed.join(out_deg, "src").select(
+    all_weighted = spread_join(directed, out_deg, ["src"], "dst").select(
         "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")
     )
     hubs = hot_keys(directed, "src")
@@ -241,7 +206,7 @@ def pagerank(friendships: DataFrame, damping: float = 0.85, tolerance: float = 2
 
     ranks = step(None).checkpoint()
     previous = ranks
-    for i in range(2, max_iterations + 1):
+    for i in count(2):
         # With hub sources a step reads the ranks twice, so each step is
         # materialised and the plan stays one step deep; otherwise steps chain
         # and are materialised at each convergence check.
@@ -276,9 +241,7 @@ def two_hop_reach(friendships: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
         F.hll_sketch_agg("dst", lg_k).alias("s")
     )
     by_dst = sketches.withColumnRenamed("u", "dst")
-    unioned = split_join(adj, by_dst, "dst", "inner", "dst", "dst", hot_keys(adj, "dst")).groupBy(
-        "src"
-    ).agg(F.hll_union_agg("s").alias("s"))
+    unioned = spread_join(adj, by_dst, ["dst"], "src").groupBy("src").agg(F.hll_union_agg("s").alias("s"))
     reach = unioned.select(
         F.col("src").alias("id"), (F.hll_sketch_estimate("s") - 1).alias("reach")
     )

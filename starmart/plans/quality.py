@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import missing_profile, union_all, validation_counts
-from starmart.operators.skew import hot_keys, split_join
+from starmart.operators.skew import spread_join
+from starmart.storage import materialize
 
 REVIEW_COLUMNS = [
     "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date",
@@ -70,16 +71,14 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
 def review_failures(reviews: DataFrame, members: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every review row with ``reasons``: the validation rules it fails (empty if clean).
 
-    The lookups are left joins to the distinct member and business ids. Hot
-    authors and businesses (such as the business with a tenth of all reviews)
-    are split off and looked up by broadcast, so no task receives a hot key.
+    The lookups are left joins to the distinct member and business ids, with each
+    author's and business's reviews spread over several tasks (one business has a
+    tenth of them all).
     """
     users = members.select("user_id").distinct().withColumn("_user", F.lit(True))
     firms = businesses.select("business_id").distinct().withColumn("_firm", F.lit(True))
-    with_users = split_join(reviews, users, "user_id", "left", "user_id", "user_id",
-                            hot_keys(reviews, "user_id"))
-    tagged = split_join(with_users, firms, "business_id", "left", "business_id", "business_id",
-                        hot_keys(reviews, "business_id"))
+    with_users = spread_join(reviews, users, ["user_id"], "review_id", "left")
+    tagged = spread_join(with_users, firms, ["business_id"], "review_id", "left", keys_from=reviews)
     stars = F.col("stars")
     checks = [
         (stars.isNull(), "stars_missing"),
@@ -106,11 +105,6 @@ def write_checked_reviews(failures: DataFrame, target_dir: str) -> dict[str, str
     return {"clean": f"{target_dir}/status=clean", "quarantine": f"{target_dir}/status=quarantined"}
 
 
-def clean_reviews(checked: DataFrame) -> DataFrame:
-    """Rows that pass every rule."""
-    return checked.where(F.size("reasons") == 0).select(*REVIEW_COLUMNS)
-
-
 def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
     """One row per failing review row and reason."""
     return quarantined.select("review_id", F.explode("reasons").alias("reason"))
@@ -124,9 +118,63 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The copy of each review_id with the latest non-null date.
 
-    ``max`` over a struct led by the date is an ordinary aggregate, so copies
-    are combined map-side before the shuffle; a null date sorts lowest.
+    ``max`` over a struct led by the date combines copies before the shuffle; a
+    null date sorts lowest.
     """
     others = [c for c in REVIEW_COLUMNS if c not in ("review_id", "date")]
     latest = reviews.groupBy("review_id").agg(F.max(F.struct("date", *others)).alias("_r"))
     return latest.select("review_id", *[F.col(f"_r.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
+
+
+#: (table, column, table with the column as its key) within the warehouse.
+MART_REFERENCES = [
+    ("dim_user", "since_id", "dim_since"),
+    ("fact_user", "since_id", "dim_since"),
+    ("fact_user", "user_id", "dim_user"),
+    ("fact_business", "quarter_id", "dim_quarter"),
+    ("fact_business", "zone_id", "dim_zone"),
+    ("fact_business", "business_id", "dim_business"),
+    ("bridge_category", "business_id", "dim_business"),
+    ("bridge_category", "category_id", "dim_category"),
+]
+#: Keys that the warehouse makes itself: they must be unique and always match.
+OWN_KEYS = ("since_id", "quarter_id", "zone_id")
+
+
+def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per reference between warehouse tables: its rows, those without a match, and repeated target keys.
+
+    Both sides are counted per value before they meet, so frequent values are one row.
+    """
+    def report(table: str, column: str, target: str) -> DataFrame:
+        counts = lambda df, name: df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))
+        both = counts(tables[table], "refs").join(counts(tables[target], "keys"), column, "full")
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+        return both.agg(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"),
+            total("refs").alias("ref_rows"), total(F.when(F.col("keys").isNull(), F.col("refs"))).alias("unmatched_rows"),
+            F.count_if(F.col("keys") > 1).cast("bigint").alias("repeated_keys"))
+
+    return union_all([report(*reference) for reference in MART_REFERENCES])
+
+
+def checked_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The key report; raises ValueError if one of the warehouse's own keys repeats or finds no match."""
+    report = materialize(key_report(tables), "key_report")
+    broken = report.where(F.col("column_name").isin(*OWN_KEYS) & (F.col("unmatched_rows") + F.col("repeated_keys") > 0))
+    if rows := broken.collect():
+        raise ValueError(f"broken warehouse keys: {', '.join(f'{r.table_name}.{r.column_name}' for r in rows)}")
+    return report
+
+
+def review_rating_history(reviews: DataFrame) -> DataFrame:
+    """One row per version of a review: its rating, and the dates from and until which it held.
+
+    Rows that agree in review_id, date and stars are one version; rows without a date
+    are left out.
+    """
+    versions = reviews.where(F.col("date").isNotNull()).select("review_id", "date", "stars").distinct()
+    by_date = Window.partitionBy("review_id").orderBy("date", F.asc_nulls_first("stars"))
+    return versions.select(
+        "review_id", F.row_number().over(by_date).alias("version"), "stars",
+        F.col("date").alias("valid_from"), F.lead("date").over(by_date).alias("valid_to"))

@@ -7,12 +7,18 @@ tenth of the table, in every join that follows.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import city_key
+from starmart.functions.columns import city_key, split_categories, year_label
 from starmart.functions.dates import utc_month_start, utc_quarter, utc_year
-from starmart.plans.business_mart import category_occurrences
+from starmart.operators.audit import union_all
+from starmart.operators.skew import spread_join
+from starmart.plans.business_mart import category_occurrences, checkin_visit_times
+from starmart.storage import materialize
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
@@ -202,3 +208,76 @@ def business_hours_profile(businesses: DataFrame) -> DataFrame:
         F.avg("open_days").cast("double").alias("avg_open_days"),
         (F.avg("minutes") / 60.0).cast("double").alias("avg_weekly_hours"),
     )
+
+
+def business_activity_by_quarter(checkins: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
+    """Visits, reviews and tips per business and UTC quarter with any of them.
+
+    Each source is counted on its own first, so only counts are brought together.
+    """
+    sources = {
+        "visits": checkin_visit_times(checkins).withColumnRenamed("visit_time", "date"),
+        "reviews": reviews.where(F.col("date").isNotNull()),
+        "tips": tips.select("tip_id", "business_id", "date").dropDuplicates(["tip_id"]),
+    }
+    counted = [df.groupBy("business_id", utc_year("date").alias("year"), utc_quarter("date").alias("quarter")).agg(
+        *[F.count(F.lit(1) if name == source else F.lit(None)).alias(name) for name in sources])
+        for source, df in sources.items()]
+    return union_all(counted).groupBy("business_id", "year", "quarter").agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in sources])
+
+
+def business_peer_comparison(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each rated business beside the other ones of its city and category.
+
+    The others' mean comes from the market's total less the business itself, so no
+    pairs of businesses are formed.
+    """
+    rated = business_review_totals(reviews).where(F.col("c") > 0).select(
+        "business_id", ratio("s", "c").alias("avg_stars"))
+    markets = businesses.select("business_id", city_key("city").alias("city_key"),
+                                F.explode(split_categories("categories")).alias("category")
+                                ).where(F.col("city_key").isNotNull()).distinct()
+    members = markets.join(rated, "business_id")
+    totals = members.groupBy("city_key", "category").agg(F.sum("avg_stars").alias("t"), F.count(F.lit(1)).alias("k"))
+    return spread_join(members, totals, ["city_key", "category"], "business_id").select(
+        "business_id", "city_key", "category", "avg_stars", (F.col("k") - 1).cast("bigint").alias("peers"),
+        ratio(F.col("t") - F.col("avg_stars"), F.col("k") - 1).alias("peer_avg_stars"))
+
+
+def elite_membership_by_year(elite_years: DataFrame) -> DataFrame:
+    """Per year: elite members, those new, those kept from the year before, and those lost since."""
+    by_year = Window.partitionBy("user_id").orderBy("year")
+    year = F.col("year")
+    spans = elite_years.select("user_id", "year").distinct().select(
+        "year", F.lag("year").over(by_year).alias("before"), F.lead("year").over(by_year).alias("after"))
+    flag = lambda condition: F.coalesce(condition.cast("int"), F.lit(0))
+    held = spans.select("year", F.lit(1).alias("elite"), flag(F.col("before").isNull()).alias("new"),
+                        flag(F.col("before") == year - 1).alias("kept"), F.lit(0).alias("lost"))
+    lost = spans.where(F.col("after").isNull() | (F.col("after") > year + 1)).select(
+        (year + 1).alias("year"), F.lit(0).alias("elite"), F.lit(0).alias("new"), F.lit(0).alias("kept"), F.lit(1).alias("lost"))
+    return held.union(lost).groupBy("year").agg(*[
+        F.sum(c).cast("bigint").alias(name) for c, name in
+        (("elite", "elite_members"), ("new", "new_members"), ("kept", "kept_members"), ("lost", "lost_members"))
+    ]).where(F.col("elite_members") > 0).select(
+        year_label("year").alias("year_label"), "elite_members", "new_members", "kept_members", "lost_members")
+
+
+def segment_members(reviews: DataFrame, segments: int = 4) -> DataFrame:
+    """Reviewers in groups that are alike in how much they write and how they rate.
+
+    k-means over the logarithm of the number of reviews and the mean rating, both
+    standardised.
+    """
+    users = materialize(reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("stars").cast("double").alias("avg_stars")
+    ).where(F.col("avg_stars").isNotNull()).withColumn("log_reviews", F.log("reviews")), "reviewers")
+    if users.limit(segments).count() < segments:
+        return users.select("user_id", "reviews", "avg_stars", F.lit(1).alias("segment"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=["log_reviews", "avg_stars"], outputCol="point"),
+        StandardScaler(withMean=True, inputCol="point", outputCol="features"),
+        KMeans(k=segments, seed=1, maxIter=100, tol=1e-6, predictionCol="cluster"),
+    ]).fit(users)
+    return model.transform(users).select(
+        "user_id", "reviews", "avg_stars", (F.col("cluster") + 1).cast("int").alias("segment"))

@@ -1,16 +1,14 @@
 """Lexicon sentiment of comments: sum the weights of known words.
 
-Words are maximal runs of Unicode letters, lower-cased. The word list is
-small and does not grow with the data, so it is turned into a map literal
-inside the expression after a size check: each comment is scored where it is,
-with no explode and no shuffle. A list above the bound is scored with an
-explode and a join instead. (One compiled pattern of all terms was measured
-slower than looking up every letter run, so runs are looked up.)
+Words are maximal runs of Unicode letters, lower-cased. The word list is a short
+reference table that does not grow with the data, so it becomes a map literal and
+each comment is scored where it is, with no explode and no shuffle. (One compiled
+pattern of all terms was measured slower than looking up every letter run.)
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +17,6 @@ from starmart.functions.dates import utc_quarter, utc_year
 from starmart.functions.text import letter_runs, letter_words
 from starmart.plans.reports import ratio
 
-MAX_INLINE_TERMS = 50_000
-
 
 def label_of(score: Column) -> Column:
     """'positive', 'negative' or 'neutral' by the sign of the score; null stays null."""
@@ -31,21 +27,6 @@ def label_of(score: Column) -> Column:
     )
 
 
-def inline_lexicon(lexicon: DataFrame, max_terms: int | None = None) -> Column | None:
-    """The word list as a map literal, or None when it has more than ``max_terms``
-    (default ``MAX_INLINE_TERMS``) terms."""
-    terms = _collect_terms(lexicon, max_terms)
-    return None if terms is None else inline_lexicon_from(terms)
-
-
-def _collect_terms(lexicon: DataFrame, max_terms: int | None) -> list[tuple[str, int]] | None:
-    max_terms = MAX_INLINE_TERMS if max_terms is None else max_terms
-    rows = lexicon.select(F.lower("term").alias("term"), "weight").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        return None
-    return [(r["term"], r["weight"]) for r in rows]
-
-
 def score_column(text: Column | str, terms: Column) -> Column:
     """Sum of the weights of the words of ``text``; null for null text, 0 for none.
 
@@ -58,51 +39,24 @@ def score_column(text: Column | str, terms: Column) -> Column:
     )
 
 
-def lexicon_scorer(lexicon: DataFrame, max_terms: int | None = None):
-    """A function from a text column to its score, or None above ``max_terms`` terms."""
-    terms = _collect_terms(lexicon, max_terms)
-    if terms is None:
-        return None
-    weights = inline_lexicon_from(terms)
+def lexicon_scorer(lexicon: DataFrame) -> Callable[[Column | str], Column]:
+    """A function from a text column to its score by the word list (term, weight)."""
+    pairs = [F.lit(x) for r in lexicon.select(F.lower("term"), F.col("weight").cast("int")).collect() for x in r]
+    weights = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
     return lambda text: score_column(text, weights)
 
 
-def inline_lexicon_from(terms: list[tuple[str, int]]) -> Column:
-    """(term, weight) pairs as a map literal."""
-    if not terms:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for term, weight in terms:
-        pairs += [F.lit(term), F.lit(weight).cast("int")]
-    return F.create_map(*pairs)
-
-
-def score_texts(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """``df`` with a ``score`` column; rows must be unique on ``keys`` for the join path."""
-    scorer = lexicon_scorer(lexicon)
-    if scorer is not None:
-        return df.withColumn("score", scorer(text))
-    words = df.select(*keys, F.explode(letter_words(text)).alias("_w"))
-    lex = lexicon.select(F.lower("term").alias("_w"), F.col("weight").alias("_weight"))
-    sums = words.join(lex, "_w").groupBy(*keys).agg(F.sum("_weight").cast("int").alias("_s"))
-    sums = sums.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_s")
-    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(sums[f"_k_{k}"]) for k in keys])
-    return df.join(sums, on, "left").withColumn(
-        "score", F.when(F.col(text).isNotNull(), F.coalesce("_s", F.lit(0)))
-    ).drop("_s", *[f"_k_{k}" for k in keys])
-
-
 def tip_sentiment_scores(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score and label of every distinct tip (rows equal in tip_id are copies)."""
     distinct_tips = tips.dropDuplicates(["tip_id"])
-    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
+    scored = distinct_tips.withColumn("score", lexicon_scorer(lexicon)("text"))
     return scored.select("tip_id", F.col("score").cast("int"), label_of(F.col("score")).alias("label"))
 
 
 def business_sentiment_by_quarter(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tips, mean score and positive share per business and UTC quarter."""
     distinct_tips = tips.dropDuplicates(["tip_id"]).where(F.col("text").isNotNull())
-    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
+    scored = distinct_tips.withColumn("score", lexicon_scorer(lexicon)("text"))
     n = F.count(F.lit(1))
     return scored.groupBy(
         "business_id", utc_year("date").alias("year"), utc_quarter("date").alias("quarter")
@@ -116,18 +70,11 @@ def business_sentiment_by_quarter(tips: DataFrame, lexicon: DataFrame) -> DataFr
 def review_lexicon_sentiment_by_stars(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean lexicon score and positive share of review text per star value."""
     texts = reviews.where(F.col("text").isNotNull()).select("stars", "text")
-    scorer = lexicon_scorer(lexicon)
-    if scorer is None:
-        # Score each distinct (stars, text) once and weight it by its copies.
-        distinct_texts = texts.groupBy("stars", "text").agg(F.count(F.lit(1)).alias("_n"))
-        scored = score_texts(distinct_texts, ["stars", "text"], "text", lexicon)
-    else:
-        scored = texts.withColumn("score", scorer("text")).withColumn("_n", F.lit(1))
-    n = F.sum("_n")
-    return scored.groupBy("stars").agg(
+    n = F.count(F.lit(1))
+    return texts.withColumn("score", lexicon_scorer(lexicon)("text")).groupBy("stars").agg(
         n.cast("bigint").alias("reviews"),
-        (F.sum(F.col("score") * F.col("_n")) / n).cast("double").alias("avg_score"),
-        ratio(F.sum(F.when(F.col("score") > 0, F.col("_n")).otherwise(0)), n).alias("positive_share"),
+        F.avg("score").cast("double").alias("avg_score"),
+        ratio(F.count_if(F.col("score") > 0), n).alias("positive_share"),
     )
 
 
@@ -139,7 +86,7 @@ def tip_profile_by_business(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
     share of them that score positive.
     """
     distinct_tips = tips.dropDuplicates(["tip_id"])
-    scored = score_texts(distinct_tips, ["tip_id"], "text", lexicon)
+    scored = distinct_tips.withColumn("score", lexicon_scorer(lexicon)("text"))
     scored_n = F.count("score")
     return scored.groupBy("business_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("tips"),
@@ -149,3 +96,13 @@ def tip_profile_by_business(tips: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.avg("score").cast("double").alias("avg_score"),
         ratio(F.count_if(F.col("score") > 0), scored_n).alias("positive_share"),
     )
+
+
+def word_rating_profile(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per word of the reviews: reviews that use it, their mean rating, its weight in the word list."""
+    words = reviews.where(F.col("stars").isNotNull()).select(
+        "stars", F.explode(F.array_distinct(letter_words("text"))).alias("word"))
+    profile = words.groupBy("word").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("stars").cast("double").alias("avg_stars"))
+    weights = lexicon.select(F.lower("term").alias("word"), F.col("weight").cast("int").alias("lexicon_weight"))
+    return profile.join(weights, "word", "left")

@@ -15,7 +15,7 @@ from starmart.functions.columns import rating_flags
 from starmart.functions.dates import date_parts, utc_year
 from starmart.operators.cleaning import alnum_filter, drop_missing
 from starmart.operators.numbering import ordered_row_number
-from starmart.operators.skew import hot_keys, split_join
+from starmart.operators.skew import spread_join
 
 FACT_USER_COLUMNS = [
     "user_id", "useful", "fans", "review_count", "pos_rating", "neg_rating", "neut_rating",
@@ -158,8 +158,7 @@ def fact_user_preview(fact: DataFrame, n: int = 20) -> DataFrame:
 def user_friend_edges(friendships: DataFrame, members: DataFrame) -> DataFrame:
     """Friend-list rows of known members, one per (friendship row, member row) pair."""
     copies = members.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    paired = split_join(friendships, copies, "user_id", "inner", "user_id", "user_id",
-                        hot_keys(friendships, "user_id"))
+    paired = spread_join(friendships, copies, ["user_id"], "friend_id")
     return paired.select(
         "user_id", "spark_partition", F.explode(F.array_repeat(F.lit(0), F.col("k"))).alias("_c")
     ).drop("_c")

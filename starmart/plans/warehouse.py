@@ -1,17 +1,15 @@
-"""The whole warehouse job: extract, build both marts, stage, audit, load.
-
-Every table is first written to the staging area; tables that depend on
-others (the quarter dimension and the finished business fact) are built from
-the staged fact, which also cuts the plan's lineage. The missing-value audit
-reads the staged tables, and the load publishes each complete staged version
-into the warehouse by a rename, so no table is copied twice. Versions carry the run id: rerunning a
-stopped run skips what it already committed and redoes the rest, and readers
-never see a half-written table.
+"""The whole warehouse job: extract, build both marts, audit, publish.
+
+A run writes every table into a folder of its own. Tables that depend on others
+(the quarter dimension and the finished business fact) are built from the written
+staged fact, which also cuts the plan's lineage. Then the missing values of all
+tables are counted, and the run's tables replace those of the run before at once.
+A run that was stopped goes on when it is started again with its id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +28,6 @@ BUSINESS_TABLES = (
     "dim_quarter", "fact_business",
 )
 WAREHOUSE_TABLES = USER_TABLES + BUSINESS_TABLES + ("tip_sentiment_scores",)
-FINISHED_FROM_STAGE = ("dim_quarter", "fact_business")
 AUDIT_TABLE = "missing_audit"
 
 
@@ -52,54 +49,30 @@ def build(spark: SparkSession, source_dir: str, target_dir: str,
           tables: Iterable[str] = WAREHOUSE_TABLES, run_id: str | None = None,
           audit: Iterable[str] | None = None, show_preview: Iterable[str] = (),
           on_table: Callable[[str], None] | None = None) -> DataFrame:
-    """Build ``tables`` from the sources in ``source_dir`` into ``target_dir``.
+    """Replace ``tables`` in ``target_dir`` by those built from the sources in ``source_dir``.
 
-    Returns (table_name, row_count) of the loaded tables. ``on_table`` is called
-    after each table is loaded (for progress reporting). Pass the ``run_id`` of a
-    stopped run to resume it.
+    Returns (table_name, row_count). ``on_table`` is called after each table is
+    written. Pass the ``run_id`` of a stopped run to resume it.
     """
-    tables = list(tables)
-    run_id = run_id or new_run_id()
-    src = Sources(spark, source_dir)
-    staging = TableStore(spark, f"{target_dir.rstrip('/')}/staging")
-    warehouse = TableStore(spark, f"{target_dir.rstrip('/')}/warehouse")
+    tables, run_id = list(tables), run_id or new_run_id()
+    src, store = Sources(spark, source_dir), TableStore(spark, target_dir)
+    src.all()
     builders = _builders(src)
-
-    needs_stage = any(t in FINISHED_FROM_STAGE for t in tables)
-    to_stage = [t for t in tables if t not in FINISHED_FROM_STAGE]
-    if needs_stage and "fact_business_stage" not in to_stage:
-        to_stage.append("fact_business_stage")
-    def staged(name: str) -> bool:
-        return staging.has(name, run_id) or warehouse.has(name, run_id)
-
-    def read_staged(name: str) -> DataFrame:
-        store = warehouse if warehouse.has(name, run_id) else staging
-        return store.read(name, run_id)
-
-    for name in to_stage:
-        if not staged(name):
-            staging.write(name, builders[name](), run_id)
-    if needs_stage:
-        stage = read_staged("fact_business_stage")
-        finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
-        for name in FINISHED_FROM_STAGE:
-            if name in tables and not staged(name):
-                staging.write(name, finishers[name](stage), run_id)
-
-    audited = list(audit) if audit is not None else tables
-    if audited and not warehouse.has(AUDIT_TABLE, run_id):
-        report = union_all([missing_profile(read_staged(t), t) for t in audited])
-        warehouse.write(AUDIT_TABLE, report, run_id)
-
-    for name in tables:
-        if not warehouse.has(name, run_id):
-            staging.publish(name, run_id, warehouse)
+    finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
+    for name in sorted({*tables, *(["fact_business_stage"] if finishers.keys() & set(tables) else [])},
+                       key=WAREHOUSE_TABLES.index):
+        if name in finishers:
+            store.write(name, finishers[name](store.read("fact_business_stage", run_id)), run_id)
+        else:
+            store.write(name, builders[name](), run_id)
         if on_table is not None:
             on_table(name)
+    audited = tables if audit is None else list(audit)
+    store.write(AUDIT_TABLE, union_all([missing_profile(store.read(t, run_id), t) for t in audited]), run_id)
+    store.publish(run_id)
     for name in show_preview:
-        preview(warehouse.read(name, run_id), 20).show(20, truncate=False)
-
-    return table_counts(warehouse, tables, run_id)
+        preview(store.read(name, run_id), 20).show(20, truncate=False)
+    return table_counts(store, tables, run_id)
 
 
 def table_counts(store: TableStore, tables: Iterable[str], run_id: str) -> DataFrame:
@@ -125,27 +98,35 @@ def build_business_mart(spark: SparkSession, source_dir: str, target_dir: str,
     return build(spark, source_dir, target_dir, BUSINESS_TABLES, run_id)
 
 
-def audit_report(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The newest missing-value audit of the warehouse."""
-    return TableStore(spark, f"{target_dir.rstrip('/')}/warehouse").read(AUDIT_TABLE)
+def text_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, max_chars, max_bytes) of every string column, in one pass per table."""
+    found = []
+    for table, df in tables.items():
+        texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        if texts:
+            widths = df.agg(*[F.struct(F.max(F.length(c)).alias("max_chars"), F.max(F.octet_length(c)).alias("max_bytes"))
+                              .alias(c) for c in texts])
+            found.append(widths.select(F.inline(F.array(*[F.struct(
+                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), f"{c}.max_chars", f"{c}.max_bytes")
+                for c in texts]))))
+    return union_all(found)
 
 
 def load_to_database(spark: SparkSession, target_dir: str, url: str,
                      properties: dict[str, str] | None = None,
-                     tables: Iterable[str] = WAREHOUSE_TABLES,
-                     text_type: str = "CLOB", float_type: str = "DOUBLE PRECISION") -> DataFrame:
-    """Replace each warehouse table in the database at ``url`` with its newest version.
+                     tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
+    """Replace each warehouse table in the database at ``url`` with its current version.
 
-    Tables are created with column types wide enough for long text and
-    full-precision coordinates (``text_type``, ``float_type``); the result is
+    Text columns are created as wide as their longest value; the result is
     (table_name, row_count) as read back from the database.
     """
-    warehouse = TableStore(spark, f"{target_dir.rstrip('/')}/warehouse")
-    tables = list(tables)
-    for name in tables:
-        df = warehouse.read(name)
-        jdbc.overwrite_table(df, url, name, properties,
-                             jdbc.wide_column_types(df, text_type, float_type))
+    store, tables = TableStore(spark, target_dir), list(tables)
+    frames = {name: store.read(name) for name in tables}
+    widths: dict[str, dict[str, int]] = {}
+    for r in text_widths(frames).collect():
+        widths.setdefault(r["table_name"], {})[r["column_name"]] = r["max_chars"]
+    for name, df in frames.items():
+        jdbc.overwrite_table(df, url, name, properties, jdbc.column_types(df, widths.get(name, {})))
     return union_all([
         jdbc.read_table(spark, url, name, properties).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")

@@ -60,14 +60,17 @@ def overwrite_table(df: DataFrame, url: str, table: str,
     writer.save()
 
 
-def wide_column_types(df: DataFrame, text_type: str = "CLOB",
-                      float_type: str = "DOUBLE PRECISION") -> dict[str, str]:
-    """Column types for a warehouse table: unbounded text and full double precision."""
+def column_types(df: DataFrame, widths: Mapping[str, int]) -> dict[str, str]:
+    """Types for creating a table that holds ``df``, in the grammar that Spark parses.
+
+    ``widths`` has the longest text of each string column, in characters; a column
+    without a value gets a width of 1. Floating-point columns keep full precision.
+    """
     types = {}
     for f in df.schema.fields:
         name = f.dataType.typeName()
         if name == "string":
-            types[f.name] = text_type
+            types[f.name] = f"VARCHAR({max(1, widths.get(f.name) or 1)})"
         elif name in ("double", "float"):
-            types[f.name] = float_type
+            types[f.name] = "DOUBLE"
     return types

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schemas import SOURCE_TABLES, source_schema
@@ -25,8 +32,8 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet`` and verify it against the declared schema.
 
-    The Parquet footer gives the file's own schema without scanning data, so the
-    check is free; the result has the declared column order.
+    Looks at the schema that Spark takes from one of its files, without reading
+    data; the result has the declared column order.
     """
     declared = source_schema(name)
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -34,6 +41,26 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
+def check_every_file(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:
+    """Raise SchemaMismatch if any file of a source deviates from the declared schema.
+
+    Tasks read the files' footers, so thousands of files are checked in parallel.
+    """
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch["file"].to_pylist():
+                system, path = fs.FileSystem.from_uri(file)
+                found.append(from_arrow_schema(pq.read_schema(path, filesystem=system)).json())
+            yield pa.RecordBatch.from_arrays([batch["source"], pa.array(found)], ["source", "schema"])
+
+    files = [(name, file) for name, df in sources.items() for file in df.inputFiles()]
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(files, "source string, file string").repartition(tasks)
+    for r in listed.mapInArrow(schemas, "source string, schema string").distinct().collect():
+        check_schema(StructType.fromJson(json.loads(r["schema"])), source_schema(r["source"]), r["source"])
+
+
 class Sources:
     """Lazy access to every source table of one extraction folder."""
 
@@ -51,3 +78,9 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def all(self) -> dict[str, DataFrame]:
+        """Every source by name, each of its files checked."""
+        sources = {name: self.table(name) for name in SOURCE_TABLES}
+        check_every_file(self.spark, sources)
+        return sources

@@ -1,12 +1,13 @@
-"""Warehouse tables with all-or-nothing replacement.
-
-Each write of a table lands in a new version folder below the table's folder;
-Spark's output committer writes ``_SUCCESS`` only after every task has
-committed. Readers take the newest version that has ``_SUCCESS``, so a job
-stopped half way leaves the previous content visible and nothing half written.
-Versions are named by a run id, so rerunning the same run resumes: tables it
-already committed are kept, the others are written again. A complete version
-can be published into another store by a rename, without copying data.
+"""A set of tables that is replaced as a whole.
+
+Each run writes its tables below a folder named by the run's id. Readers see the
+run that the small file ``CURRENT`` names, which is written last, in one piece. So
+a job stopped half way changes nothing for readers, nobody sees tables of two runs
+side by side, and no folder is renamed, which object stores can't do at once.
+Starting a run again with its id keeps the tables it had finished (Spark marks them
+with ``_SUCCESS``) and writes the others.
+
+Folders of earlier runs stay until they are removed from outside.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+POINTER = "CURRENT"
+
 
 def new_run_id() -> str:
     """A run id that sorts by start time."""
@@ -24,58 +27,44 @@ def new_run_id() -> str:
 
 
 class TableStore:
-    """Versioned Parquet tables below ``root``."""
+    """Parquet tables by run below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _version_path(self, table: str, run_id: str) -> str:
-        return f"{self.root}/{table}/run={run_id}"
-
-    def committed_runs(self, table: str) -> list[str]:
-        """Run ids with a complete version of ``table``, oldest first."""
-        base = self._path(f"{self.root}/{table}")
-        if not self._fs.exists(base):
-            return []
-        runs = []
-        for status in self._fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("run=") and self._fs.exists(
-                self._path(status.getPath(), "_SUCCESS")
-            ):
-                runs.append(name[len("run="):])
-        return sorted(runs)
+    def path(self, table: str, run_id: str) -> str:
+        return f"{self.root}/run={run_id}/{table}"
 
     def has(self, table: str, run_id: str) -> bool:
-        return run_id in self.committed_runs(table)
+        """Whether the run has finished ``table``."""
+        return self._fs.exists(self._path(f"{self.path(table, run_id)}/_SUCCESS"))
 
     def write(self, table: str, df: DataFrame, run_id: str) -> None:
-        """Write ``df`` as the ``run_id`` version of ``table`` (replacing a partial one)."""
-        df.write.mode("overwrite").parquet(self._version_path(table, run_id))
-
-    def publish(self, table: str, run_id: str, target: "TableStore") -> None:
-        """Move the complete ``run_id`` version of ``table`` into ``target``.
-
-        A rename is a metadata operation on HDFS-like stores, so loading a staged
-        table costs no data copy; the version folder keeps its ``_SUCCESS``.
-        """
-        source = self._path(self._version_path(table, run_id))
-        dest = self._path(target._version_path(table, run_id))
-        if target._fs.exists(dest):
-            target._fs.delete(dest, True)
-        target._fs.mkdirs(dest.getParent())
-        if not self._fs.rename(source, dest):
-            raise OSError(f"could not move {source} to {dest}")
+        """Write ``df`` as the run's ``table``, unless the run has finished it before."""
+        if not self.has(table, run_id):
+            df.write.mode("overwrite").parquet(self.path(table, run_id))
+
+    def publish(self, run_id: str) -> None:
+        """Make the run's tables the current ones."""
+        out = self._fs.create(self._path(f"{self.root}/{POINTER}"), True)
+        try:
+            out.write(bytearray(run_id.encode()))
+        finally:
+            out.close()
+
+    def current_run(self) -> str | None:
+        """The id of the published run, if any."""
+        pointer = self._path(f"{self.root}/{POINTER}")
+        if not self._fs.exists(pointer):
+            return None
+        return self.spark.read.text(pointer.toString()).first()[0]
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        """The given version of ``table``, or its newest complete version."""
-        if run_id is None:
-            runs = self.committed_runs(table)
-            if not runs:
-                raise FileNotFoundError(f"no complete version of table {table}")
-            run_id = runs[-1]
-        return self.spark.read.parquet(self._version_path(table, run_id))
+        """``table`` of the given run, or of the current one."""
+        run_id = run_id or self.current_run()
+        if run_id is None or not self.has(table, run_id):
+            raise FileNotFoundError(f"no complete version of table {table} in {self.root}")
+        return self.spark.read.parquet(self.path(table, run_id))

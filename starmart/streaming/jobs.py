@@ -165,8 +165,6 @@ def tip_sentiment(spark: SparkSession, source: str, lexicon: DataFrame, output:
                   checkpoint: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Lexicon scores of tips as they arrive; a repeated tip adds no row."""
     scorer = lexicon_scorer(lexicon)
-    if scorer is None:
-        raise ValueError("the word list is too large to score a stream inline")
     tips = source_stream(spark, "tips", source, files_per_trigger).dropDuplicates(["tip_id"])
     scored = tips.select("tip_id", scorer("text").alias("score"))
     _run_append(scored.select("tip_id", F.col("score").cast("int"), label_of(F.col("score")).alias("label")),

@@ -1,7 +1,9 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions import columns, hashing
 from starmart.functions.columns import (
     city_key,
     discretize,
@@ -19,8 +21,11 @@ from starmart.functions.dates import (
     utc_quarter,
     utc_year,
 )
-from starmart.functions.hashing import category_hash, murmur3_32, stable_key
+from starmart.functions.hashing import category_hash, murmur3_32
 from starmart.functions.text import letter_words
+from starmart.operators.audit import validation_counts
+from starmart.operators.cleaning import alnum_filter
+from starmart.plans import business_mart
 
 
 def mmh3_plain(data: bytes) -> int:
@@ -73,20 +78,59 @@ def test_murmur3_matches_brute_force_on_odd_strings(spark):
             assert r.h == mmh3_plain(r.label.encode("utf-8")), r.label
 
 
-def test_category_hash_keeps_min_int_negative(spark):
+def test_category_hash_keeps_min_int_negative(spark, monkeypatch):
+    monkeypatch.setattr(hashing, "murmur3_32", F.col)
     df = spark.createDataFrame([(-2147483648,), (-5,), (7,)], "h int")
-    h = F.col("h")
-    out = [r[0] for r in df.select(F.when(h == -2147483648, h).otherwise(F.abs(h))).collect()]
-    assert out == [-2147483648, 5, 7]
-
-
-def test_stable_key_separates_nulls_and_positions(spark):
-    df = spark.createDataFrame([("a", None), (None, "a"), ("a", "b"), ("ab", ""), ("a", "b")],
-                               "x string, y string")
-    keys = [r.k for r in df.select(stable_key("x", "y").alias("k")).collect()]
-    assert len(set(keys[:4])) == 4
-    assert keys[2] == keys[4]
-    assert all(0 <= k < 2 ** 60 for k in keys)
+    assert [r[0] for r in df.select(category_hash("h")).collect()] == [-2147483648, 5, 7]
+
+
+def test_category_collisions_are_found(spark):
+    seen, pair = {}, None
+    for i in range(200000):
+        label = f"label {i}"
+        h = abs(mmh3_plain(label.encode()))
+        if h in seen:
+            pair = (seen[h], label, h)
+            break
+        seen[h] = label
+    businesses = spark.createDataFrame([("b", f"{pair[0]}, {pair[1]}, other")], "business_id string, categories string")
+    found = [tuple(r) for r in business_mart.category_hash_collisions(businesses).collect()]
+    assert found == [(*sorted(pair[:2]), pair[2])]
+
+
+def test_content_keys_are_unique_and_stable(spark):
+    rows = [("a", None), (None, "a"), ("a", "b"), ("ab", "")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    cols = [F.col("x"), F.col("y")]
+    for hashed in (None, F.lit(5)):  # also when all tuples share one hash
+        keyed = {(r.x, r.y): r.k for r in hashing.with_content_key(df, "k", cols, hashed).collect()}
+        again = {(r.x, r.y): r.k for r in hashing.with_content_key(df.orderBy("y"), "k", cols, hashed).collect()}
+        assert len(set(keyed.values())) == 4 and keyed == again
+        assert all(0 <= k < 2 ** 63 for k in keyed.values())
+    with pytest.raises(Exception, match="share a content hash"):
+        hashing.with_content_key(spark.range(9), "k", [F.col("id")], F.lit(5)).collect()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_null_checkins_count_no_visit(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("2018-01-01 10:00:00",), (None,)], "date string")
+        got = df.select(columns.true_visit_count("date").alias("n"), columns.visit_count("date").alias("tokens")).collect()
+        assert [tuple(r) for r in got] == [(1, 2), (0, None)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_names_with_a_line_break_are_not_alphanumeric(spark):
+    df = spark.createDataFrame([("Bob",), ("Bob\n",), ("",), ("Zoé",), (None,)], "name string")
+    assert [r.name for r in alnum_filter(df).collect()] == ["Bob", ""]
+
+
+def test_rows_a_microsecond_apart_are_distinct(spark):
+    df = spark.sql("SELECT explode(array(timestamp'2020-01-01 00:00:00.000001', timestamp'2020-01-01 00:00:00.000002')) AS t")
+    assert validation_counts(df.union(df), "t").first().distinct_rows == 2
 
 
 def test_visit_tokens_follow_java_split(spark):

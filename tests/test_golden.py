@@ -94,32 +94,6 @@ def test_zones_and_stage(g):
     assert fact.count() == stage.count()
 
 
-def test_lexicon_join_path_matches_inline_path(spark, sf_dir, monkeypatch):
-    from starmart.plans import sentiment as st
-    from starmart.sources.tables import read_source
-    tips = read_source(spark, sf_dir, "tips")
-    reviews = read_source(spark, sf_dir, "reviews")
-    lexicon = read_source(spark, sf_dir, "sentiment_lexicon")
-    inline_tips = rows(st.tip_sentiment_scores(tips, lexicon))
-    inline_reviews = rows(st.review_lexicon_sentiment_by_stars(reviews, lexicon))
-    monkeypatch.setattr(st, "MAX_INLINE_TERMS", 0)
-    assert rows(st.tip_sentiment_scores(tips, lexicon)) == inline_tips
-    joined = rows(st.review_lexicon_sentiment_by_stars(reviews, lexicon))
-    inline_by_stars = {r[0]: r for r in inline_reviews}
-    assert {r[0] for r in joined} == set(inline_by_stars)
-    for a in joined:
-        b = inline_by_stars[a[0]]
-        assert a[1] == b[1] and abs(a[2] - b[2]) < 1e-9 and abs(a[3] - b[3]) < 1e-9
-
-
-def test_bridge_split_join_path_matches_broadcast_path(spark, sf_dir, monkeypatch):
-    from starmart.sources.tables import read_source
-    businesses = read_source(spark, sf_dir, "businesses")
-    broadcast_rows = rows(bm.bridge_category(businesses))
-    monkeypatch.setattr(bm, "MAX_BROADCAST_LABELS", 0)
-    assert rows(bm.bridge_category(businesses)) == broadcast_rows
-
-
 def test_missing_value_audit_of_user_mart(g):
     from starmart.operators.audit import missing_counts
     dim = missing_counts(um.dim_user(g["members"])).first().asDict()

@@ -4,6 +4,8 @@ and never build a Cartesian product."""
 import pytest
 
 from starmart import jobs
+from starmart.plans.quality import review_failures
+from starmart.sources.tables import Sources
 
 
 def plan_text(df):
@@ -29,3 +31,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date)]" in text
     assert "ReadSchema: struct<user_id:string,stars:int,date:timestamp>" in text
+
+
+def test_quarantine_reads_review_text_once(spark, small_dir):
+    src = Sources(spark, small_dir)
+    plan = plan_text(review_failures(src.reviews, src.members, src.businesses))
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1

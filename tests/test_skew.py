@@ -1,10 +1,10 @@
-"""Hot-key split joins give exactly the rows of the plain join."""
+"""Spread joins give exactly the rows of the plain join; numbering is gapless."""
 
 from collections import Counter
 
 import pytest
 
-from starmart.operators.skew import hot_keys, split_join
+from starmart.operators.skew import hot_keys, spread_join
 
 
 @pytest.fixture(scope="module")
@@ -24,12 +24,13 @@ def test_hot_keys_are_bounded_and_found(frames):
     assert keys == ["hot"]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_plain_join(frames, how):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_equals_plain_join(frames, how):
     big, small = frames
-    plain = Counter(map(tuple, big.join(small, "k", how).collect()))
-    split = Counter(map(tuple, split_join(big, small, "k", how, "k", "k", ["hot"]).collect()))
-    assert split == plain
+    plain = Counter(map(tuple, big.join(small, "k", how).select("k", "v", "label").collect()))
+    for source in (None, big):
+        joined = spread_join(big, small, ["k"], "v", how, keys_from=source).select("k", "v", "label")
+        assert Counter(map(tuple, joined.collect())) == plain
 
 
 def test_global_numbering_with_a_crowded_value(spark):

@@ -34,14 +34,20 @@ def test_build_stop_resume_and_rerun(spark, small_dir, scratch):
     run = new_run_id()
     with pytest.raises(Stop):
         wh.build(spark, small_dir, f"{scratch}/b", run_id=run, on_table=stop)
+    assert TableStore(spark, f"{scratch}/b").current_run() is None
     resumed = counts(wh.build(spark, small_dir, f"{scratch}/b", run_id=run))
     assert resumed == full
 
-    a = TableStore(spark, f"{scratch}/a/warehouse")
-    b = TableStore(spark, f"{scratch}/b/warehouse")
+    a, b = TableStore(spark, f"{scratch}/a"), TableStore(spark, f"{scratch}/b")
     for table in wh.WAREHOUSE_TABLES:
         assert content(a, table, full_run) == content(b, table, run), table
 
+    # a second run into the same folder replaces the tables by equal ones
+    before = {table: content(a, table, None) for table in wh.WAREHOUSE_TABLES}
+    assert counts(wh.build(spark, small_dir, f"{scratch}/a")) == full
+    assert a.current_run() != full_run
+    assert {table: content(a, table, None) for table in wh.WAREHOUSE_TABLES} == before
+
     # keys agree between facts and dimensions
     since = {r.since_id for r in a.read("dim_since").collect()}
     assert {r.since_id for r in a.read("fact_user").collect()} <= since
@@ -63,12 +69,12 @@ def test_half_written_versions_are_ignored_and_redone(spark, small_dir, scratch)
     from starmart.sources.keyedtable import KeyedTable
 
     run = new_run_id()
-    staging = TableStore(spark, f"{scratch}/c/staging")
+    store = TableStore(spark, f"{scratch}/c")
     # A stop during a write leaves files but no completion marker.
     junk = spark.createDataFrame([("x", "y", 1, 2, 3)], "a string, b string, c int, d int, e int")
-    staging.write("dim_user", junk, run)
-    os.remove(f"{scratch}/c/staging/dim_user/run={run}/_SUCCESS")
-    assert not staging.has("dim_user", run)
+    store.write("dim_user", junk, run)
+    os.remove(f"{scratch}/c/run={run}/dim_user/_SUCCESS")
+    assert not store.has("dim_user", run) and store.current_run() is None
     counts_resumed = counts(wh.build(spark, small_dir, f"{scratch}/c", run_id=run))
     full = counts(wh.build(spark, small_dir, f"{scratch}/d"))
     assert counts_resumed == full
