@@ -54,16 +54,16 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
 
 def merge_review_batch(table: KeyedTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge a batch of review rows; returns False when ``batch_id`` was merged before."""
-    if table.contains(batch_id):
-        return False
     delta = quarter_partials(batch)
-    current = table.read()
-    touched = current.join(delta, _null_safe_keys(current, delta, RATING_KEYS), "left_semi")
-    merged = delta.unionByName(touched).groupBy(*RATING_KEYS).agg(
-        F.sum("stars_sum").cast("bigint").alias("stars_sum"),
-        F.sum("stars_n").cast("bigint").alias("stars_n"),
-        F.sum("review_count").cast("bigint").alias("review_count"),
-    )
+
+    def merged(current: DataFrame) -> DataFrame:
+        touched = current.join(delta, _null_safe_keys(current, delta, RATING_KEYS), "left_semi")
+        return delta.unionByName(touched).groupBy(*RATING_KEYS).agg(
+            F.sum("stars_sum").cast("bigint").alias("stars_sum"),
+            F.sum("stars_n").cast("bigint").alias("stars_n"),
+            F.sum("review_count").cast("bigint").alias("review_count"),
+        )
+
     return table.upsert(merged, batch_id)
 
 
@@ -73,8 +73,6 @@ def member_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def merge_member_batch(table: KeyedTable, batch: DataFrame, batch_id: str) -> bool:
     """Upsert members with a name and sign-up date, one row per user_id, by user_id."""
-    if table.contains(batch_id):
-        return False
     rows = batch.where(F.col("name").isNotNull() & F.col("member_since").isNotNull()).dropDuplicates(
         ["user_id"]
     ).select("user_id", "name", "member_since", *date_parts("member_since"))

@@ -19,7 +19,7 @@ aggregation per key (combined map-side).
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,71 +44,68 @@ class KeyedTable:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _entries(self) -> list[tuple[int, str, str, str]]:
-        """(sequence, kind, name, path) of every complete delta or snapshot, in order."""
+    def _listing(self) -> list[tuple[int, str, str, str]]:
+        """(sequence, kind, name, path) of every delta and snapshot, complete or not, in order."""
         base = self._path(self.root)
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for status in self._fs.listStatus(base):
-            m = _ENTRY.match(status.getPath().getName())
-            if m and self._fs.exists(self._path(status.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), m.group(2), m.group(3), status.getPath().toString()))
-        return sorted(out)
-
-    def deltas(self) -> list[tuple[int, str, str]]:
-        """(sequence, batch id, path) of every complete delta, in merge order."""
-        return [(seq, name, path) for seq, kind, name, path in self._entries() if kind == "batch"]
+        found = self._fs.listStatus(base) if self._fs.exists(base) else []
+        names = ((_ENTRY.match(f.getPath().getName()), f.getPath().toString()) for f in found)
+        return sorted((int(m[1]), m[2], m[3], path) for m, path in names if m)
+
+    def _complete(self, path: str) -> bool:
+        return self._fs.exists(self._path(f"{path}/_SUCCESS"))
+
+    def _live(self, listing: list[tuple[int, str, str, str]]) -> list[tuple[int, str, str, str]]:
+        """The newest complete snapshot and the complete deltas after it, newest first.
+
+        Looks no further back, so the work doesn't grow with the table's history.
+        """
+        live = []
+        for entry in sorted(listing, key=lambda e: (e[0], e[1] == "snapshot"), reverse=True):
+            if self._complete(entry[3]):
+                live.append(entry)
+                if entry[1] == "snapshot":
+                    break
+        return live
+
+    def _merged(self, listing: list[tuple[int, str, str, str]], batch_id: str) -> bool:
+        return any(kind == "batch" and name == batch_id and self._complete(path) for _, kind, name, path in listing)
 
     def contains(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b, _ in self.deltas())
+        return self._merged(self._listing(), batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: str) -> bool:
-        """Merge ``rows`` (at most one per key) as batch ``batch_id``; False if already merged."""
-        entries = self._entries()
-        if any(kind == "batch" and name == batch_id for _, kind, name, _ in entries):
+    def upsert(self, rows: DataFrame | Callable[[DataFrame], DataFrame], batch_id: str) -> bool:
+        """Merge ``rows`` (at most one per key) as batch ``batch_id``; False if already merged.
+
+        ``rows`` may be a function that makes them from the table's current content.
+        """
+        listing = self._listing()
+        if self._merged(listing, batch_id):
             return False
-        seq = (entries[-1][0] + 1) if entries else 1
-        path = f"{self.root}/seq={seq:09d}-batch={batch_id}"
-        rows.select(*self.schema.fieldNames(), F.lit(seq).cast("bigint").alias(SEQ)).write.mode(
-            "overwrite"
-        ).parquet(path)
-        since_snapshot = [e for e in self._entries() if e[0] > self._last_snapshot_seq()]
-        if len(since_snapshot) >= self.snapshot_every:
-            self.snapshot()
+        live = self._live(listing)
+        if callable(rows):
+            rows = rows(self._read(live))
+        seq = live[0][0] + 1 if live else 1
+        written = self._write(rows, seq, "batch", batch_id)
+        if sum(kind == "batch" for _, kind, _, _ in live) + 1 >= self.snapshot_every:
+            self._write(self._read([written, *live]), seq, "snapshot", "full")
         return True
 
-    def _last_snapshot_seq(self) -> int:
-        snaps = [seq for seq, kind, _, _ in self._entries() if kind == "snapshot"]
-        return snaps[-1] if snaps else 0
-
-    def snapshot(self) -> None:
-        """Write the current content as a snapshot that later reads start from."""
-        entries = self._entries()
-        if not entries:
-            return
-        seq = entries[-1][0]
-        if any(s == seq and kind == "snapshot" for s, kind, _, _ in entries):
-            return
-        current = self.read()
-        path = f"{self.root}/seq={seq:09d}-snapshot=full"
-        current.select(*self.schema.fieldNames(), F.lit(seq).cast("bigint").alias(SEQ)).write.mode(
-            "overwrite"
-        ).parquet(path)
+    def _write(self, rows: DataFrame, seq: int, kind: str, name: str) -> tuple[int, str, str, str]:
+        path = f"{self.root}/seq={seq:09d}-{kind}={name}"
+        rows.select(*self.schema.fieldNames(), F.lit(seq).cast("bigint").alias(SEQ)).write.mode(
+            "overwrite").parquet(path)
+        return seq, kind, name, path
 
     def read(self) -> DataFrame:
         """Current rows: per key, the row of the latest delta (or snapshot) holding it."""
-        entries = self._entries()
-        start = self._last_snapshot_seq()
-        paths = [
-            path for seq, kind, _, path in entries
-            if (kind == "snapshot" and seq == start) or (kind == "batch" and seq > start)
-        ]
-        if not paths:
+        return self._read(self._live(self._listing()))
+
+    def _read(self, live: list[tuple[int, str, str, str]]) -> DataFrame:
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        allrows = self.spark.read.schema(self._stored).parquet(*paths)
+        rows = self.spark.read.schema(self._stored).parquet(*[path for *_, path in live])
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         if not values:
-            return allrows.select(*self.keys).distinct()
-        latest = allrows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(SEQ)).alias("_v"))
+            return rows.select(*self.keys).distinct()
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(SEQ)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -1,17 +1,22 @@
 """Batch merges and streams end with the same tables as the batch queries,
 survive repeated batches and restarts, and count late rows."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.plans import business_mart as bm
 from starmart.plans import incremental as inc
 from starmart.plans import sentiment as st
+from starmart.plans import expected_sql
+from starmart.schemas import source_schema
+from starmart.sources.keyedtable import KeyedTable
 from starmart.sources.tables import read_source
 from starmart.streaming import jobs as sj
-from tests.compare import _norm
+from tests.compare import _norm, diff
 
 
 def same(a, b):
@@ -90,18 +95,64 @@ def test_streaming_dedup_and_tips(spark, sf_dir, reviews, scratch):
     same(st.tip_sentiment_scores(tips, lexicon), streamed)
 
 
-def test_watermarked_counts_never_exceed_full_counts(spark, sf_dir, scratch):
-    limited = sj.daily_review_counts_watermarked(spark, f"{sf_dir}/reviews.parquet", f"{scratch}/w",
-                                                 f"{scratch}/wck")
-    full = {r.day: r.reviews for r in sj.daily_review_counts(
-        spark, f"{sf_dir}/reviews.parquet", f"{scratch}/f", f"{scratch}/fck").collect()}
-    for r in limited.collect():
-        assert 0 < r.reviews <= full[r.day]
+STREAMS = {
+    "daily_review_counts": ("reviews", "streaming_daily_review_counts"),
+    "checkin_visit_counts": ("checkins", "streaming_checkin_visit_counts"),
+    "user_review_counts": ("reviews", "streaming_user_review_counts"),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_go_on_after_a_restart(spark, small_dir, scratch, name):
+    source, sql = STREAMS[name]
+    rows = read_source(spark, small_dir, source)
+    half = F.crc32(F.col("business_id").cast("binary")) % 2 == 0
+    run = lambda: getattr(sj, name)(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    for part in (half, ~half):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        result = run()
+    assert diff(result, small_dir, expected_sql(sql)) == ""
+    assert diff(run(), small_dir, expected_sql(sql)) == ""
+
+
+def test_dedup_and_tip_streams_go_on_after_a_restart(spark, small_dir, scratch):
+    lexicon = read_source(spark, small_dir, "sentiment_lexicon")
+    for k in range(2):  # the same rows are delivered twice
+        for name in ("reviews", "tips"):
+            read_source(spark, small_dir, name).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        reviews = sj.review_dedup(spark, f"{scratch}/reviews", f"{scratch}/r", f"{scratch}/rck")
+        tips = sj.tip_sentiment(spark, f"{scratch}/tips", lexicon, f"{scratch}/t", f"{scratch}/tck")
+        assert reviews.count() == read_source(spark, small_dir, "reviews").select("review_id").distinct().count()
+        assert tips.count() == read_source(spark, small_dir, "tips").select("tip_id").distinct().count()
+
+
+def test_rows_behind_the_lateness_limit_are_dropped(spark, scratch):
+    # Made-up deliveries: the last holds a row two days late and one a month late.
+    template = {"review_id": "r", "user_id": "u", "business_id": "b", "stars": 4, "useful": 0, "funny": 0, "cool": 0,
+                "text": "", "spark_partition": 0}
+    for days in (["2020-01-01", "2020-02-01"], ["2020-02-10"], ["2020-02-08", "2020-01-01"], ["2020-03-01"], ["2020-03-02"]):
+        rows = [{**template, "date": dt.datetime.fromisoformat(f"{d}T12:00:00+00:00")} for d in days]
+        spark.createDataFrame(rows, source_schema("reviews")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    result = sj.daily_review_counts_watermarked(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1)
+    got = {r.day.isoformat(): r.reviews for r in result.collect()}
+    assert got == {"2020-01-01": 1, "2020-02-01": 1, "2020-02-08": 1, "2020-02-10": 1}
+
+
+def test_upserts_list_the_table_once_however_old_it_is(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, f"{scratch}/kt", ["k"], StructType.fromDDL("k string, v int"), snapshot_every=4)
+    calls = []
+    for name in ("_listing", "_complete"):
+        real = getattr(KeyedTable, name)
+        monkeypatch.setattr(KeyedTable, name, lambda self, *a, real=real, name=name: calls.append(name) or real(self, *a))
+    seen = {}
+    for i in range(1, 22):
+        calls.clear()
+        table.upsert(spark.createDataFrame([("a", i)], "k string, v int"), f"batch-{i}")
+        seen[i] = (calls.count("_listing"), calls.count("_complete"))
+    assert seen[5] == seen[13] == seen[21] and seen[5][0] == 1
 
 
 def test_keyed_table_snapshots_keep_latest_values(spark, scratch):
-    from pyspark.sql.types import StructType
-    from starmart.sources.keyedtable import KeyedTable
     table = KeyedTable(spark, f"{scratch}/kt", ["k"], StructType.fromDDL("k string, v int"), snapshot_every=3)
     for i in range(8):
         rows = spark.createDataFrame([("a", i), (f"b{i % 3}", i)], "k string, v int")
