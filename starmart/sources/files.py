@@ -3,13 +3,15 @@
 Readers always take a schema, so no job pays for inference (a full extra pass
 over JSON) and a changed export fails loudly (FAILFAST) instead of turning
 into nulls. CSV options keep text exact: quotes, commas, line breaks and outer
-spaces survive, empty strings stay empty and nulls stay null (written as \\N),
-and timestamps keep their microseconds.
+spaces survive, empty strings stay empty and nulls stay null (written as \\N, while
+a text that starts with a backslash gets another one), and timestamps keep their
+microseconds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,23 +60,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     ``multi_line`` allows quoted line breaks inside values; it stops Spark from
     splitting one file across tasks, so large exports should come as many files.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**csv_options(multi_line))
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    rows = spark.read.schema(schema).options(**csv_options(multi_line)).option("mode", "FAILFAST").csv(path)
+    return _replace_in_texts(rows, r"^\\\\", r"\\")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**csv_options()).csv(path)
+    """CSV that ``read_csv`` gives back exactly."""
+    _replace_in_texts(df, r"^\\", r"\\\\").write.mode("overwrite").options(**csv_options()).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -3,10 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import StructType
 
-from starmart.schemas import source_schema
+from starmart.plans import business_mart as bm
+from starmart.plans.warehouse import text_widths
+from starmart.schemas import SOURCE_TABLES, source_schema
 from starmart.sources import files
-from starmart.sources.tables import SchemaMismatch, check_schema, read_source
+from starmart.sources.jdbc import column_types
+from starmart.sources.tables import SchemaMismatch, Sources, check_schema, read_source
 from tests.compare import _norm
 
 
@@ -22,7 +26,8 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
             (3, "u", "b", ts, "", 2),
             (4, "u", "b", ts, None, None),
             (4, "u", "b", ts, None, None),
-            (5, "u", "b", ts, "emoji 😀 and café", 3)]
+            (5, "u", "b", ts, "emoji 😀 and café", 3),
+            (6, "u", "b", ts, "\\N", 3), (7, "u", "b", ts, "\\\\N", 3), (8, "\\", "b", ts, "a\\b", 3)]
     df = spark.createDataFrame(rows, source_schema("tips"))
     files.write_csv(df, f"{scratch}/tips.csv")
     back = files.read_csv(spark, f"{scratch}/tips.csv", source_schema("tips"))
@@ -54,14 +59,22 @@ def test_reading_a_changed_source_fails(spark, small_dir, scratch):
         read_source(spark, scratch, "tips")
 
 
-def test_wide_column_types_cover_text_and_coordinates(spark, small_dir):
-    from starmart.plans import business_mart as bm
-    from starmart.sources.jdbc import wide_column_types
-    stage = bm.fact_business_stage(read_source(spark, small_dir, "reviews"),
-                                   read_source(spark, small_dir, "businesses"))
-    types = wide_column_types(stage)
-    assert types == {"business_id": "CLOB", "stars": "DOUBLE PRECISION",
-                     "latitude": "DOUBLE PRECISION", "longitude": "DOUBLE PRECISION"}
-    dim = bm.dim_business(read_source(spark, small_dir, "businesses"), read_source(spark, small_dir, "checkins"))
-    assert wide_column_types(dim, text_type="VARCHAR(32672)") == {
-        "business_id": "VARCHAR(32672)", "name": "VARCHAR(32672)", "address": "VARCHAR(32672)"}
+def test_one_deviating_file_fails_the_source(spark, small_dir, scratch):
+    for name in SOURCE_TABLES:
+        read_source(spark, small_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    assert set(Sources(spark, scratch).all()) == set(SOURCE_TABLES)
+    read_source(spark, small_dir, "tips").drop("compliment_count").write.mode("append").parquet(f"{scratch}/tips.parquet")
+    with pytest.raises(SchemaMismatch, match="tips"):
+        Sources(spark, scratch).all()
+
+
+def test_load_types_hold_the_longest_texts_and_parse(spark, small_dir):
+    stage = bm.fact_business_stage(read_source(spark, small_dir, "reviews"), read_source(spark, small_dir, "businesses"))
+    frames = {"stage": stage, "empty": stage.limit(0)}
+    widths = {r.table_name: {r.column_name: r.max_chars} for r in text_widths(frames).collect()}
+    assert widths == {"stage": {"business_id": 22}, "empty": {"business_id": None}}
+    types = column_types(stage, widths["stage"])
+    assert types == {"business_id": "VARCHAR(22)", "stars": "DOUBLE", "latitude": "DOUBLE", "longitude": "DOUBLE"}
+    assert column_types(stage, widths["empty"])["business_id"] == "VARCHAR(1)"
+    # Spark parses the types that a table is created with by its own grammar.
+    assert len(StructType.fromDDL(", ".join(f"{c} {t}" for c, t in types.items()))) == 4
