@@ -200,12 +200,12 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     marked = materialize(personal_data(docs).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).dropDuplicates(["_id"]), "redactions")
     joined = docs.join(marked, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans")))
-    changed = {"text": text}
+    clean = joined.withColumn("text", F.when(
+        F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans"))))
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
-            F.length(text)).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(changed).select(*docs.columns)
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
+            F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 def document_personal_data(spark, source_dir: str) -> DataFrame:
