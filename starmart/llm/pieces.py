@@ -14,8 +14,8 @@ associative; the products of all chunks before and after a split leave one state
 there. Knowing its two states, each chunk then traces its own pieces independently.
 
 No piece spans the start of a word, so inside a chunk only the words at its ends are
-searched for paths; the others are encoded once each by the library and remembered.
-The result is what the library gives for the whole text.
+searched for paths; the library encodes what lies between. The result is what the
+library gives for the whole text.
 
 Defined results for odd input: null texts have null pieces, empty texts none; equal
 giant texts are encoded once; an empty table gives an empty result. Decoding gives
@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
 
@@ -40,10 +42,9 @@ from starmart.storage import materialize
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 15
-#: Words whose pieces a task remembers.
-REMEMBERED = 1 << 18
+#: Pairs of pieces that a worker remembers as fitting together or not.
+REMEMBERED = 1 << 17
 _BLANK = "▁"
-_WORDS = re.compile(" +[^ ]*")
 _WORD_START = re.compile("(?<=[^ ]) ")
 _NO_PATH = -np.inf
 
@@ -62,27 +63,24 @@ class Encoder:
         # Some pieces are steps to longer ones only: their own text is encoded otherwise.
         self.pieces = {p for p in plain if len(self.stretch(p)) == 1}
         self.longest = max(map(len, self.pieces))
-        self._words: dict[str, list[int]] = {}
+        self._bytes = [self._plain(i) for i in range(self.library.get_piece_size())]
         self._fits: dict[tuple[str, str], bool] = {}
 
     def stretch(self, text: str) -> list[int]:
         """Pieces of ``text`` without the blank that the library puts before a text."""
         return self.library.encode("\n" + text)[self._lead:]
 
-    def words(self, text: str) -> list[int]:
-        """Pieces of a stretch that starts and ends with whole words."""
-        ids: list[int] = []
-        for word in _WORDS.findall(text):
-            found = self._words.get(word)
-            if found is None:
-                if len(self._words) >= REMEMBERED:
-                    self._words.clear()
-                found = self._words[word] = self.stretch(word)
-            ids += found
-        return ids
+    def _plain(self, piece: int) -> bytes:
+        if self.library.is_byte(piece):
+            return bytes([int(self.library.id_to_piece(piece)[3:-1], 16)])
+        return b"" if self.library.is_control(piece) else self.library.id_to_piece(piece).replace(_BLANK, " ").encode()
 
     def encode(self, text: str) -> list[int]:
-        return self.words(" " + text.replace(_BLANK, " ")) if text else []
+        return self.library.encode(text)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of the pieces, without the blank that stands before every encoded text."""
+        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
     def _fit(self, before: str, after: str) -> bool:
         """Whether the two pieces stay as they are next to each other."""
@@ -150,7 +148,7 @@ class Encoder:
         if inner is None:
             return self._walk(text, begin, before, stop)
         first, last = inner
-        return self._walk(text, begin, before, first) + self.words(text[first:last]) + self._walk(text, last, None, stop)
+        return self._walk(text, begin, before, first) + self.stretch(text[first:last]) + self._walk(text, last, None, stop)
 
     def _walk(self, text: str, start: int, before: str | None, stop: int) -> list[int]:
         ways, pieces, at = self._paths(text, start, before, stop), [], stop
@@ -184,12 +182,21 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _id_lists(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+    """The ids of each text, gathered as plain 32-bit numbers: batches hold millions of them."""
+    ids, ends = array("i"), [0]
+    for text in texts:
+        ids.extend(encode(text.as_py()) if text.is_valid else ())
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)),
+                                    mask=texts.is_null() if texts.null_count else None)
+
+
 def pieces_column(text: Column, model: bytes) -> Column:
     """Piece ids of a text column."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = encoder(model).encode
-        return pa.array([None if t is None else ids(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return _id_lists(encoder(model).encode, texts)
 
     # Otherwise the planner would encode again for every use of the column.
     return encode.asNondeterministic()(text)
@@ -199,8 +206,10 @@ def text_column(pieces: Column, model: bytes) -> Column:
     """The text of a column of piece ids."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        text = encoder(model).library.decode
-        return pa.array([None if i is None else text(i) for i in ids.to_pylist()], pa.string())
+        text, flat, ends = encoder(model).decode, ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0))
+        starts = [0, *ends[:-1]]
+        return pa.array((text(flat[a:b].tolist()) if known else None
+                         for a, b, known in zip(starts, ends, ids.is_valid().to_pylist(), strict=True)), pa.string())
 
     return decode(pieces)
 
