@@ -249,19 +249,46 @@ def _giant_pieces(texts: DataFrame, model: bytes, chunk: int) -> DataFrame:
     return traced.groupBy("_key").agg(F.flatten(in_order("ids")).alias("pieces"))
 
 
-def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """``docs`` with ``pieces``, the piece ids of ``text``."""
+def _checked_pieces(text: Column, model: bytes) -> Column:
+    """Struct of the piece ids of a text column and whether they give the text back."""
+    @F.arrow_udf("pieces array<int>, round_trip boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        both, same = encoder(model), []
+
+        def encode(t: str) -> list[int]:
+            ids = both.encode(t)
+            same.append(both.decode(ids) == t.replace(_BLANK, " "))
+            return ids
+
+        ids = _id_lists(encode, texts)
+        known = iter(same)
+        return pa.StructArray.from_arrays(
+            [ids, pa.array([next(known) if v else True for v in texts.is_valid().to_pylist()])], ["pieces", "round_trip"])
+
+    return check.asNondeterministic()(text)
+
+
+def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK, check: bool = False) -> DataFrame:
+    """``docs`` with ``pieces``, the piece ids of ``text``.
+
+    With ``check`` also ``round_trip``: whether the pieces decode to the text.
+    """
     giant = F.coalesce(F.length("text") >= chunk, F.lit(False))
-    small = docs.where(~giant).withColumn("pieces", pieces_column(F.col("text"), model))
+    small, text = docs.where(~giant), F.col("text")
     large = docs.where(giant).withColumn("_key", F.sha2("text", 256))
     encoded = materialize(_giant_pieces(
         large.select("_key", "text").dropDuplicates(["_key"]), model, chunk), "giant_pieces")
-    return small.unionByName(spread_join(large, encoded, ["_key"], "doc_id").drop("_key"))
+    large = spread_join(large, encoded, ["_key"], "doc_id").drop("_key")
+    if check:
+        small = small.withColumn("_both", _checked_pieces(text, model)).select(*docs.columns, "_both.*")
+        large = large.withColumn("round_trip", text_column(F.col("pieces"), model) == F.replace(text, F.lit(_BLANK), F.lit(" ")))
+    else:
+        small = small.withColumn("pieces", pieces_column(text, model))
+    return small.unionByName(large)
 
 
 def document_pieces(spark, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Pieces of every document, and whether they decode to its text."""
-    model = read_model(model_path)
-    encoded = encode_documents(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"), model)
-    same = text_column(F.col("pieces"), model).eqNullSafe(F.translate("text", _BLANK, " "))
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    return encode_documents(docs, read_model(model_path), check=True).select(
+        "doc_id", "pieces", F.array_size("pieces").alias("n_pieces"), "round_trip")

@@ -42,6 +42,12 @@ PATTERNS = {
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: Usual notations of numbers. Where two numbers stand side by side, the patterns above
+#: take them for one that is too long; these then tell them apart.
+NOTATIONS = {
+    "card": r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
+}
 #: Characters on either side of an identifier whose words are its context.
 CONTEXT = 60
 SUPPORT = 3
@@ -103,23 +109,39 @@ def _of_kind(found: Column, kind: str) -> Column:
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``found``: the identifiers of each text, by start, then kind."""
-    text = F.coalesce("text", F.lit(""))
+    """``docs`` with the identifiers of each text, by start, then kind.
+
+    ``found`` has those that the patterns find, ``beside`` the ones that they miss
+    because several numbers stand side by side.
+    """
+    text, none = F.coalesce("text", F.lit("")), F.array().cast("array<string>")
     matched = docs.withColumns({f"_{kind}": F.when(
         F.contains(text, F.lit("@")) if kind == "email" else F.lit(True),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
-        for kind, pattern in PATTERNS.items()})
-    each = [_passing(spans(text, F.lit(pattern), F.col(f"_{kind}"), kind, rank), kind)
-            for rank, (kind, pattern) in enumerate(PATTERNS.items())]
-    return matched.withColumn("found", F.array_sort(F.concat(*each))).drop(*[f"_{kind}" for kind in PATTERNS])
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none) for kind, pattern in PATTERNS.items()})
+    ranks = {kind: rank for rank, kind in enumerate(PATTERNS)}
+    each = [_passing(spans(text, F.lit(pattern), F.col(f"_{kind}"), kind, ranks[kind]), kind)
+            for kind, pattern in PATTERNS.items()]
+    kept = matched.withColumn("found", F.array_sort(F.concat(*each)))
+    dropped = F.size("found") < sum((F.size(f"_{kind}") for kind in PATTERNS), F.lit(0))
+    again = kept.withColumns({f"_{kind}": F.when(
+        dropped, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none) for kind, pattern in NOTATIONS.items()})
+    more = [_passing(spans(text, F.lit(pattern), F.col(f"_{kind}"), kind, ranks[kind]), kind)
+            for kind, pattern in NOTATIONS.items()]
+    return again.withColumn("beside", _apart(F.array_sort(F.concat(*more)), F.col("found"))).drop(
+        *[f"_{kind}" for kind in PATTERNS])
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    return F.filter(spans, lambda a: ~F.exists(others, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
 
 
 def _contexts(docs: DataFrame) -> DataFrame:
-    """(doc_id, found, contexts): per identifier the text around it, identifiers cut out."""
+    """(doc_id, found, beside, contexts): per identifier the text around it, identifiers cut out."""
     around = lambda s: F.concat_ws(
         " ", F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))),
         F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT)))
-    return identifiers(docs.select("doc_id", "text")).select("doc_id", "found", F.transform("found", lambda s: F.struct(
+    return identifiers(docs.select("doc_id", "text")).select("doc_id", "found", "beside", F.transform("found", lambda s: F.struct(
         F.lower(s["value"]).alias("identifier"), F.regexp_replace(F.lower(around(s)), r"\S*[@0-9]\S*", " ").alias("context")
     )).alias("contexts"))
 
@@ -165,15 +187,16 @@ def _term_spans(docs: DataFrame, scanned: DataFrame, terms: DataFrame) -> DataFr
 def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, found, spans) per row of ``docs`` (doc_id, text).
 
-    ``found`` holds the identifiers; ``spans`` these and the revealing terms that
-    don't overlap one, of kinds ``general`` and ``removed``.
+    ``found`` holds what the identifiers' patterns find; ``spans`` these, identifiers
+    that stand side by side, and the revealing terms that don't overlap one, of kinds
+    ``general`` and ``removed``.
     """
     scanned = materialize(_contexts(docs), "identifiers")
     revealed = _term_spans(docs, scanned, revealing_terms(docs, scanned))
-    apart = F.filter(F.coalesce("revealed", F.array().cast(_NO_SPANS)), lambda t: ~F.exists(
-        F.col("found"), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    terms = F.coalesce("revealed", F.array().cast(_NO_SPANS))
+    every = F.concat("found", "beside")
     return scanned.join(revealed, "doc_id", "left").select(
-        "doc_id", "found", F.array_sort(F.concat("found", apart)).alias("spans"))
+        "doc_id", "found", F.array_sort(F.concat(every, _apart(terms, every))).alias("spans"))
 
 
 def written(found: Column) -> Column:

@@ -206,6 +206,14 @@ def test_terms_that_reveal_an_identifier(spark):
     assert all(len(r.text) == r.n_chars for r in clean.values())
 
 
+def test_numbers_side_by_side_are_redacted(spark):
+    # Made-up card and phone numbers.
+    rows = [(0, "pay 4111111111111111 5500005555555559 now"), (1, "call +1 (555) 123-4567 4111111111111111 today"),
+            (2, "codes 1111111111111111 2222222222222222"), (3, "one 4111 1111 1111 1111 only")]
+    got = {r.doc_id: r.text for r in privacy.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: "pay [card] [card] now", 1: "call [phone] [card] today", 2: rows[2][1], 3: "one [card] only"}
+
+
 def test_redaction_of_odd_documents(odd_docs, no_docs):
     redacted = privacy.redact_documents(odd_docs)
     assert redacted.columns == odd_docs.columns
@@ -254,6 +262,9 @@ def test_pieces_equal_the_library(odd_docs, no_docs, model, chunk):
         assert r.pieces == (None if r.text is None else library.encode(r.text))
         assert r.back == (r.text and r.text.replace("▁", " "))
     assert pieces.encode_documents(no_docs, model, chunk).count() == 0
+    checked = pieces.encode_documents(odd_docs, model, chunk, check=True)
+    assert sorted(map(str, checked.drop("round_trip").collect())) == sorted(map(str, encoded.collect()))
+    assert {r.round_trip for r in checked.collect()} == {True}
 
 
 def test_transfer_matrices_combine_associatively(model):
