@@ -11,9 +11,8 @@ partitions and sorted by another hash, which is a random order of the whole resu
 Built-in functions only.
 
 Defined results for odd input: documents without a source are a source of their
-own; repeated rows are drawn alike; sources without a given weight share their
-natural weight's power (see ``tempered_weights``); an empty table gives an empty
-result.
+own; repeated rows are drawn alike; given sources that don't occur leave their share
+to the others; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from starmart.operators.skew import SPREAD
 from starmart.storage import materialize
 
 SEED = 42
-#: Exponent for natural weights: 1 keeps the sources' sizes, 0 makes them equal.
+#: Exponent by which sources without a given share divide the rest: 1 keeps their
+#: relative sizes, 0 makes them equal.
 TEMPER = 0.5
 
 
@@ -48,14 +48,19 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
-def tempered_weights(sizes: DataFrame, weights: dict[str, float], temper: float) -> DataFrame:
-    """(source, n, weight): given weights, or else the source's size to the power ``temper``."""
-    given = F.create_map(*[F.lit(x) for k, w in weights.items() for x in (k, float(w))]
-                         ) if weights else F.lit(None).cast("map<string,double>")
-    return sizes.withColumn("weight", F.coalesce(given[F.col("source")], F.pow("n", F.lit(temper))))
+def weighted_sizes(sizes: DataFrame, shares: dict[str, float], temper: float) -> DataFrame:
+    """(source, n, weight) of (source, n): the given share, or a part of what these leave."""
+    left = 1 - sum(shares.values())
+    if left < -1e-9 or min(shares.values(), default=0) < 0:
+        raise ValueError("shares must be positive and sum to 1 at most")
+    given = F.create_map(*[F.lit(x) for k, w in shares.items() for x in (k, float(w))]
+                         )[F.col("source")] if shares else F.lit(None).cast("double")
+    size = F.pow("n", F.lit(float(temper)))
+    others = sizes.where(given.isNull()).agg(F.sum(size)).first()[0] or 1.0
+    return sizes.withColumn("weight", F.coalesce(given, size * max(left, 0.0) / others))
 
 
-def repetition_rates(docs: DataFrame, weights: dict[str, float], temper: float, total: int | None) -> DataFrame:
+def repetition_rates(docs: DataFrame, shares: dict[str, float], temper: float, total: int | None) -> DataFrame:
     """(_source, _sub, _thresholds) for every sub-key of a source that occurs.
 
     Documents are dealt over ``SPREAD`` sub-keys of their source, so that the join
@@ -63,7 +68,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float], temper: float,
     """
     dealt = docs.groupBy("source", _sub_key().alias("_sub")).agg(F.count(F.lit(1)).alias("n"))
     dealt = materialize(dealt, "source_sizes")
-    sizes = tempered_weights(dealt.groupBy("source").agg(F.sum("n").alias("n")), weights, temper)
+    sizes = weighted_sizes(dealt.groupBy("source").agg(F.sum("n").alias("n")), shares, temper)
     whole = sizes.agg(F.sum("weight").alias("weight"), F.sum("n").alias("n")).first()
     mean = F.col("weight") * (whole["n"] if total is None else total) / (F.lit(whole["weight"]) * F.col("n"))
     rates = sizes.select(F.col("source").alias("_source"), poisson_thresholds(mean).alias("_thresholds"))
@@ -75,14 +80,15 @@ def _sub_key() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper: float = TEMPER,
+def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, temper: float = TEMPER,
                 total: int | None = None, seed: int = SEED) -> DataFrame:
-    """``docs`` (doc_id, source, ...) repeated and shuffled so that sources meet their weights.
+    """``docs`` (doc_id, source, ...) repeated and shuffled so that sources meet their target weights.
 
-    ``weights`` maps sources to relative weights; others weigh their size to the
-    power ``temper``. About ``total`` rows come out, by default as many as go in.
+    ``shares`` maps sources to their parts of the result; the others divide the rest
+    by their sizes to the power ``temper``. About ``total`` rows come out, by default
+    as many as go in.
     """
-    rates = repetition_rates(docs, weights or {}, temper, total)
+    rates = repetition_rates(docs, shares or {}, temper, total)
     # The planner knows the written table's size: it broadcasts few rates and
     # shuffles by (source, sub-key) for many.
     drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"]) & (_sub_key() == F.col("_sub")))

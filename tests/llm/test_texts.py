@@ -64,7 +64,8 @@ def test_languages_without_labels(spark, odd_docs, no_docs):
     assert langid.drop_undetermined(no_docs).count() == 0
     kept = langid.drop_undetermined(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.text for r in odd_docs.collect()} - {r.text for r in kept.collect()} == {None, "", "   \n\t ", "1234 5678 !!! ???", "| - | - |\n| - | - |\n"}
+    dropped = {r.text for r in odd_docs.collect()} - {r.text for r in kept.collect()}
+    assert dropped == {None, "", "   \n\t ", "1234 5678 !!! ???", "| - | - |\n| - | - |\n"}
 
 
 # --- counts and rules ----------------------------------------------------------
@@ -227,13 +228,14 @@ def test_redaction_of_odd_documents(odd_docs, no_docs):
 def test_sources_meet_their_weights(spark):
     docs = spark.range(40000).selectExpr("id AS doc_id", "CASE WHEN id % 10 < 7 THEN 'a' WHEN id % 10 < 9 THEN 'b' END AS source",
                                          "1 AS sub", "2 AS weight")
-    mixed = mixing.mix_sources(docs, {"a": 1, "b": 2}, total=20000)
+    mixed = mixing.mix_sources(docs, {"a": .3, "b": .6}, total=20000)
     assert mixed.columns == docs.columns
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
-    rest = 4000 ** .5 / (3 + 4000 ** .5) * 20000
-    for source, wanted in (("a", (20000 - rest) / 3), ("b", (20000 - rest) / 1.5), (None, rest)):
+    for source, wanted in (("a", 6000), ("b", 12000), (None, 2000)):
         assert abs(counts[source] - wanted) < 5 * wanted ** .5
-    assert mixed.collect() == mixing.mix_sources(docs, {"a": 1, "b": 2}, total=20000).collect()
+    assert mixed.collect() == mixing.mix_sources(docs, {"a": .3, "b": .6}, total=20000).collect()
+    with pytest.raises(ValueError, match="sum to 1"):
+        mixing.mix_sources(docs, {"a": .7, "b": .6})
 
 
 def test_poisson_counts(spark):
