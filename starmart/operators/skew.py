@@ -58,5 +58,6 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
         raise ValueError(f"unsupported join type {how}")
     sub = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).alias("_sub")
     dealt = rows.select("*", sub)
-    present = (rows if keys_from is None else keys_from).select(*keys, sub).select(*keys, "_sub").distinct().join(lookup, list(keys))
+    occurring = (rows if keys_from is None else keys_from).select(*keys, sub).distinct()
+    present = occurring.join(lookup, list(keys))
     return dealt.join(present, [*keys, "_sub"], how).drop("_sub")

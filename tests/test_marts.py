@@ -12,8 +12,8 @@ def test_key_report_accepts_the_warehouse_and_rejects_a_broken_key(spark, small_
     report = {(r.table_name, r.column_name): r for r in jobs.warehouse_key_report(spark, small_dir).collect()}
     assert set(report) == {(t, c) for t, c, _ in quality.MART_REFERENCES}
     assert all(r.unmatched_rows == r.repeated_keys == 0 for (_, c), r in report.items() if c in quality.OWN_KEYS)
-    facts = spark.createDataFrame([(1, "u", 1, 1, "b", 1)],
-                                  "since_id long, user_id string, quarter_id long, zone_id long, business_id string, category_id int")
+    facts = spark.createDataFrame([(1, "u", 1, 1, "b", 1)], (
+        "since_id long, user_id string, quarter_id long, zone_id long, business_id string, category_id int"))
     tables = dict.fromkeys({t for pair in quality.MART_REFERENCES for t in (pair[0], pair[2])}, facts)
     assert {r.ref_rows for r in quality.checked_key_report(tables).collect()} == {1}
     with pytest.raises(ValueError, match="zone_id"):
