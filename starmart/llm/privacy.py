@@ -11,9 +11,9 @@ identifier only. Terms that disclose enough are generalised, those that disclose
 nearly all are removed, in the documents that hold the identifier; all other
 documents stay as they are.
 
-Terms are candidates only if they stand near the identifier in ``SUPPORT``
-different contexts: what stands beside it once is coincidence, and copies of one
-document are one context.
+All terms of the documents that hold an identifier are candidates, wherever they
+stand, if they occur with it in ``SUPPORT`` different texts: what occurs with it
+once is coincidence, and texts of the same terms in the same order are copies of one.
 
 Built-in functions only.
 
@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import spread_join
 from starmart.storage import materialize
 
 #: Patterns of the identifiers. They match what the plain patterns in the comments match, but a
@@ -48,8 +49,7 @@ NOTATIONS = {
     "card": r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
 }
-#: Characters on either side of an identifier whose words are its context.
-CONTEXT = 60
+#: Different texts in which a term and an identifier must occur together.
 SUPPORT = 3
 #: Disclosed part of an identifier's information from which a term is generalised or removed.
 GENERALISE, REMOVE = 0.8, 0.95
@@ -136,40 +136,46 @@ def _apart(spans: Column, others: Column) -> Column:
     return F.filter(spans, lambda a: ~F.exists(others, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
 
 
-def _contexts(docs: DataFrame) -> DataFrame:
-    """(doc_id, found, beside, contexts): per identifier the text around it, identifiers cut out."""
-    around = lambda s: F.concat_ws(
-        " ", F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))),
-        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT)))
-    return identifiers(docs.select("doc_id", "text")).select("doc_id", "found", "beside", F.transform("found", lambda s: F.struct(
-        F.lower(s["value"]).alias("identifier"), F.regexp_replace(F.lower(around(s)), r"\S*[@0-9]\S*", " ").alias("context")
-    )).alias("contexts"))
+def _terms(text: Column) -> Column:
+    """Distinct lower-cased terms of ``text``, in the order in which they first occur."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _scanned(docs: DataFrame) -> DataFrame:
+    """(doc_id, found, beside, held, terms): ``held`` has the distinct identifiers, ``terms`` those of texts with any."""
+    return identifiers(docs.select("doc_id", "text")).select(
+        "doc_id", "found", "beside", F.array_distinct(F.transform("found", lambda s: F.lower(s["value"]))).alias("held"),
+        F.when(F.size("found") > 0, _terms(F.col("text"))).alias("terms"))
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """(identifier, term, disclosure) of terms that disclose at least ``GENERALISE``."""
-    held = scanned.select("doc_id", F.explode("contexts").alias("c")).select("doc_id", "c.*")
-    near = held.select("doc_id", "identifier", "context", F.explode(F.array_distinct(
-        F.regexp_extract_all("context", F.lit(_TERM), F.lit(0)))).alias("term"))
+    held = scanned.select("doc_id", F.explode("held").alias("identifier"), "terms")
+    holders = held.groupBy("identifier").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= SUPPORT)
+    texts = spread_join(held, holders, ["identifier"], "doc_id").groupBy("identifier", "holders", "terms").agg(
+        F.count(F.lit(1)).alias("copies"))
     # Written, so that the planner knows how few they are.
-    pairs = materialize(near.groupBy("identifier", "term").agg(
-        F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts")
-    ).where(F.col("contexts") >= SUPPORT), "identifier_terms")
-    holders = held.groupBy("identifier").agg(F.count_distinct("doc_id").alias("holders"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    pairs = materialize(texts.select("identifier", "holders", "copies", F.explode("terms").alias("term")).groupBy(
+        "identifier", "holders", "term").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts")
+    ).where(F.col("texts") >= SUPPORT), "identifier_terms")
+    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     # Counted before they are joined: some candidates are words that most documents use.
     users = words.groupBy("term").agg(F.count(F.lit(1)).alias("users"))
     information = F.log(F.lit(float(max(scanned.count(), 1))) / F.col("holders"))
-    disclosure = 1 + F.log(F.least(F.col("together") / F.col("users"), F.lit(1.0))) / F.nullif(information, F.lit(0.0))
-    return pairs.join(users, "term").join(holders, "identifier").select(
+    disclosure = 1 + F.log(F.col("together") / F.col("users")) / F.nullif(information, F.lit(0.0))
+    return spread_join(pairs, users, ["term"], "identifier").select(
         "identifier", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
 def _term_spans(docs: DataFrame, scanned: DataFrame, terms: DataFrame) -> DataFrame:
     """(doc_id, revealed): where revealing terms stand in documents that hold their identifier."""
-    held = scanned.select("doc_id", F.explode("contexts.identifier").alias("identifier")).distinct()
-    strongest = held.join(terms, "identifier").groupBy("doc_id", "term").agg(F.max("disclosure").alias("d"))
+    terms = materialize(terms, "disclosures")
+    held = scanned.select("doc_id", F.explode("held").alias("identifier"), "terms")
+    # Only terms that the document has: an identifier may have many, and many holders.
+    used = spread_join(held, terms.select("identifier").distinct(), ["identifier"], "doc_id").select(
+        "doc_id", "identifier", F.explode("terms").alias("term"))
+    strongest = spread_join(used, terms, ["identifier", "term"], "doc_id").groupBy("doc_id", "term").agg(
+        F.max("disclosure").alias("d"))
     anything = lambda kind, chosen: F.coalesce(F.concat(
         F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_list(F.when(chosen, F.col("term"))), "|"), F.lit(r")(?!\p{L})")
     ), F.lit("")).alias(kind)
@@ -191,7 +197,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     that stand side by side, and the revealing terms that don't overlap one, of kinds
     ``general`` and ``removed``.
     """
-    scanned = materialize(_contexts(docs), "identifiers")
+    scanned = materialize(_scanned(docs), "identifiers")
     revealed = _term_spans(docs, scanned, revealing_terms(docs, scanned))
     terms = F.coalesce("revealed", F.array().cast(_NO_SPANS))
     every = F.concat("found", "beside")

@@ -207,6 +207,19 @@ def test_terms_that_reveal_an_identifier(spark):
     assert all(len(r.text) == r.n_chars for r in clean.values())
 
 
+def test_terms_far_from_the_identifier_reveal_it(spark):
+    # Made-up letters: the name is in the greeting, the address in the signature.
+    rng = random.Random(14)
+    filler = lambda: made_up_text(rng, "en", 60)
+    rows = [f"Dear Quimby, {filler()} jq@site.example" for _ in range(4)] + [f"jq@site.example Quimby {filler()}"]
+    rows += [f"Dear Zebedee, {filler()} zz@site.example"] * 5 + [filler() for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.redact_documents(docs).collect()}
+    assert all("Quimby" not in clean[i] and "[email]" in clean[i] for i in range(5))
+    assert all(clean[i] == rows[i].replace("zz@site.example", "[email]") for i in range(5, 10))  # copies of one text
+    assert all(clean[i] == rows[i] for i in range(10, 210))
+
+
 def test_numbers_side_by_side_are_redacted(spark):
     # Made-up card and phone numbers.
     rows = [(0, "pay 4111111111111111 5500005555555559 now"), (1, "call +1 (555) 123-4567 4111111111111111 today"),
