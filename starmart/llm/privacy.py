@@ -18,8 +18,9 @@ once is coincidence, and texts of the same terms in the same order are copies of
 Built-in functions only.
 
 Defined results for odd input: null and empty texts hold nothing; repeated rows
-each get their row; an identifier held by every document has no information to
-disclose, and no term is removed for it; an empty table gives an empty result.
+each get their row, with or without doc_id; an identifier held by every document has
+no information to disclose, and no term is removed for it; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import row_key
 from starmart.operators.skew import spread_join
 from starmart.storage import materialize
 
@@ -142,17 +144,18 @@ def _terms(text: Column) -> Column:
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """(doc_id, found, beside, held, terms): ``held`` has the distinct identifiers, ``terms`` those of texts with any."""
+    """(row, doc_id, found, beside, held, terms): ``held`` has the distinct identifiers, ``terms`` those of texts with any."""
     return identifiers(docs.select("doc_id", "text")).select(
-        "doc_id", "found", "beside", F.array_distinct(F.transform("found", lambda s: F.lower(s["value"]))).alias("held"),
+        row_key().alias("row"), "doc_id", "found", "beside",
+        F.array_distinct(F.transform("found", lambda s: F.lower(s["value"]))).alias("held"),
         F.when(F.size("found") > 0, _terms(F.col("text"))).alias("terms"))
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """(identifier, term, disclosure) of terms that disclose at least ``GENERALISE``."""
-    held = scanned.select("doc_id", F.explode("held").alias("identifier"), "terms")
+    held = scanned.select("row", F.explode("held").alias("identifier"), "terms")
     holders = held.groupBy("identifier").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= SUPPORT)
-    texts = spread_join(held, holders, ["identifier"], "doc_id").groupBy("identifier", "holders", "terms").agg(
+    texts = spread_join(held, holders, ["identifier"], "row").groupBy("identifier", "holders", "terms").agg(
         F.count(F.lit(1)).alias("copies"))
     # Written, so that the planner knows how few they are.
     pairs = materialize(texts.select("identifier", "holders", "copies", F.explode("terms").alias("term")).groupBy(
@@ -168,41 +171,41 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _term_spans(docs: DataFrame, scanned: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, revealed): where revealing terms stand in documents that hold their identifier."""
+    """(row, revealed): where revealing terms stand in documents that hold their identifier."""
     terms = materialize(terms, "disclosures")
-    held = scanned.select("doc_id", F.explode("held").alias("identifier"), "terms")
+    held = scanned.select("row", F.explode("held").alias("identifier"), "terms")
     # Only terms that the document has: an identifier may have many, and many holders.
-    used = spread_join(held, terms.select("identifier").distinct(), ["identifier"], "doc_id").select(
-        "doc_id", "identifier", F.explode("terms").alias("term"))
-    strongest = spread_join(used, terms, ["identifier", "term"], "doc_id").groupBy("doc_id", "term").agg(
+    used = spread_join(held, terms.select("identifier").distinct(), ["identifier"], "row").select(
+        "row", "identifier", F.explode("terms").alias("term"))
+    strongest = spread_join(used, terms, ["identifier", "term"], "row").groupBy("row", "term").agg(
         F.max("disclosure").alias("d"))
     anything = lambda kind, chosen: F.coalesce(F.concat(
         F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_list(F.when(chosen, F.col("term"))), "|"), F.lit(r")(?!\p{L})")
     ), F.lit("")).alias(kind)
-    wanted = materialize(strongest.groupBy("doc_id").agg(
+    wanted = materialize(strongest.groupBy("row").agg(
         anything("general", F.col("d") < REMOVE), anything("removed", F.col("d") >= REMOVE)), "revealing_terms")
     both, text = (("general", 4), ("removed", 5)), F.coalesce("text", F.lit(""))
     empty = r"(?iu)(?<!\p{L})(?:)(?!\p{L})"
-    met = docs.select("doc_id", "text").join(wanted, "doc_id").withColumns({f"_{kind}": F.when(
+    met = docs.select(row_key().alias("row"), "text").join(wanted, "row").withColumns({f"_{kind}": F.when(
         F.col(kind) != empty, F.regexp_extract_all(text, F.col(kind), F.lit(0))).otherwise(
         F.array().cast("array<string>")) for kind, _ in both})
-    return met.select("doc_id", F.concat(*[spans(text, F.col(kind), F.col(f"_{kind}"), kind, rank)
-                                           for kind, rank in both]).alias("revealed")).dropDuplicates(["doc_id"])
+    return met.select("row", F.concat(*[spans(text, F.col(kind), F.col(f"_{kind}"), kind, rank)
+                                        for kind, rank in both]).alias("revealed")).dropDuplicates(["row"])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, found, spans) per row of ``docs`` (doc_id, text).
+    """(row, doc_id, found, spans) per row of ``docs`` (doc_id, text).
 
-    ``found`` holds what the identifiers' patterns find; ``spans`` these, identifiers
-    that stand side by side, and the revealing terms that don't overlap one, of kinds
-    ``general`` and ``removed``.
+    ``row`` is its ``row_key``. ``found`` holds what the identifiers' patterns find;
+    ``spans`` these, identifiers that stand side by side, and the revealing terms that
+    don't overlap one, of kinds ``general`` and ``removed``.
     """
     scanned = materialize(_scanned(docs), "identifiers")
     revealed = _term_spans(docs, scanned, revealing_terms(docs, scanned))
     terms = F.coalesce("revealed", F.array().cast(_NO_SPANS))
     every = F.concat("found", "beside")
-    return scanned.join(revealed, "doc_id", "left").select(
-        "doc_id", "found", F.array_sort(F.concat(every, _apart(terms, every))).alias("spans"))
+    return scanned.join(revealed, "row", "left").select(
+        "row", "doc_id", "found", F.array_sort(F.concat(every, _apart(terms, every))).alias("spans"))
 
 
 def written(found: Column) -> Column:
@@ -227,8 +230,8 @@ def redacted(text: Column, found: Column) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data of ``text`` blotted out; ``n_chars`` is set to the new length."""
     marked = materialize(personal_data(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).dropDuplicates(["_id"]), "redactions")
-    joined = docs.join(marked, F.col("doc_id") == F.col("_id"), "left")
+        F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]), "redactions")
+    joined = docs.join(marked, row_key() == F.col("_row"), "left")
     clean = joined.withColumn("text", F.when(
         F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans"))))
     if "n_chars" in docs.columns:

@@ -30,7 +30,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from starmart.llm.rows import row_key
 from starmart.llm.tiles import pair_tiles
 from starmart.llm.unions import merge_links
 from starmart.operators.components import component_members
@@ -65,15 +67,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fp) per row of ``docs``; ``fp`` holds the 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int, key: str = "doc_id") -> DataFrame:
+    """(``key``, fp) per row of ``docs``; ``fp`` holds the 64 bits as a signed long."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch[key], pa.array(fps.view(np.int64))], [key, "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
-                       ).mapInArrow(compute, "doc_id long, fp long")
+    keyed = docs.select(key, F.col("text").cast("binary").alias("text"))
+    return keyed.mapInArrow(compute, StructType([keyed.schema[key], StructField("fp", LongType())]))
 
 
 def _band_masks(max_bits: int) -> list[int]:
@@ -179,7 +181,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     ``component_id`` is the smallest doc_id reachable over links of at most
     ``max_bits`` differing bits, the document itself included.
     """
-    marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    marked = materialize(fingerprints(numbered, shingle_words), "fingerprints")
     distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct_fingerprints")
     members = component_members(link_fingerprints(distinct, max_bits), "node", "other")
     groups = distinct.join(members, distinct["rep"] == members["node"], "left").select(
@@ -190,12 +193,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each group: that of the smallest doc_id.
 
-    Of repeated rows of that doc_id one stays. Rows with a null doc_id are kept.
+    A row without doc_id stays only if its whole group has none. Rows that repeat a
+    doc_id are compared by their texts like any others.
     """
-    groups = simhash_groups(docs.where(F.col("doc_id").isNotNull()), shingle_words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.where(F.col("doc_id").isNull()))
+    marked = fingerprints(docs.select(row_key().alias("row"), "text"), shingle_words, "row")
+    distinct = materialize(marked.groupBy("fp").agg(F.min("row").alias("row")), "distinct_fingerprints")
+    links = link_fingerprints(distinct.select("fp", F.col("fp").alias("rep")), max_bits)
+    members = component_members(links, "node", "other")
+    first = distinct.join(members, distinct["fp"] == members["node"], "left").groupBy(
+        F.coalesce("component", "fp").alias("group")).agg(F.min("row").alias("_row"))
+    return docs.withColumn("_row", row_key()).join(first.select("_row"), "_row", "left_semi").dropDuplicates(
+        ["_row"]).select(*docs.columns)
 
 
 def simhash_near_duplicates(spark, source_dir: str) -> DataFrame:

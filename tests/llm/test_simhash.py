@@ -63,6 +63,13 @@ def test_drop_near_duplicates_keeps_one_row_of_each_group(spark, odd_docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_rows_without_id_are_compared(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (7, b), (8, c), (8, d), (9, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (7, b), (8, c), (8, d)]))
+
+
 def test_no_documents(spark, no_docs):
     assert simhash.simhash_groups(no_docs).count() == 0
     assert simhash.drop_near_duplicates(no_docs).count() == 0

@@ -228,6 +228,14 @@ def test_numbers_side_by_side_are_redacted(spark):
     assert got == {0: "pay [card] [card] now", 1: "call [phone] [card] today", 2: rows[2][1], 3: "one [card] only"}
 
 
+def test_rows_without_id_are_redacted(spark):
+    # Made-up addresses and numbers.
+    rows = [(None, "write to jq@site.example"), (None, "pay 4111111111111111 now"), (None, None), (None, "nothing"),
+            (1, "call +1 (555) 123-4567"), (1, "mail zz@site.example")]
+    got = [r.text for r in privacy.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(map(str, got)) == ["None", "call [phone]", "mail [email]", "nothing", "pay [card] now", "write to [email]"]
+
+
 def test_redaction_of_odd_documents(odd_docs, no_docs):
     redacted = privacy.redact_documents(odd_docs)
     assert redacted.columns == odd_docs.columns
