@@ -50,6 +50,7 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "all rights reserved": "all-rights-reserved",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 CONTAINMENT = 0.8

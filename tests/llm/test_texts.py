@@ -158,6 +158,15 @@ def test_license_lines_equal_plain_containment(spark):
         assert got[i].labels == ",".join(sorted(labels))
 
 
+def labels_of(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r.labels, r.score) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_reserved_rights(spark):
+    assert labels_of(spark, "Some text\nAll rights reserved.", "all rights") == [("all-rights-reserved", 1), ("", 0)]
+
+
 def test_licenses_of_odd_documents(odd_docs, no_docs):
     assert {r.labels for r in licenses.scan_licenses(odd_docs).collect()} == {""}
     assert licenses.scan_licenses(no_docs).count() == 0
