@@ -3,16 +3,17 @@
 Two things are found in every text, with built-in functions only:
 
 * *Phrases* such as "mit license", wherever their words stand consecutively.
-* *Notices*: lines that hold at least ``CONTAINMENT`` of the distinct words of a
-  known license notice, in any order and with any additions.
+* *Notices*: blocks that hold at least ``CONTAINMENT`` of the distinct words of a
+  known license notice, in any order and with any additions. Every line is a block,
+  and so is every line with the words after it that a wrapped notice can reach.
 
-The second is a set-similarity join that misses no qualifying line yet compares
+The second is a set-similarity join that misses no qualifying block yet compares
 few. Words are ordered by how often they occur in the whole corpus, rarest first.
-A line that holds enough of a notice must hold one of the notice's few rarest
+A block that holds enough of a notice must hold one of the notice's few rarest
 words (prefix filter), must have enough words in common with the notices at all
 (length filter), and from the first common word on both sides must have enough
 words left (positional filter). Only the remaining pairs have their words
-intersected. Of several notices in a line the best contained, longest one counts.
+intersected. Of several notices in a block the best contained, longest one counts.
 
 The notices are a parameter and few; their words alone are broadcast.
 
@@ -72,7 +73,7 @@ def places(words: Column, phrase: str) -> Column:
 
 
 def _needed(notice: str, containment: float) -> int:
-    """Distinct words of ``notice`` that a line must hold."""
+    """Distinct words of ``notice`` that a block must hold."""
     return math.ceil(containment * len(set(notice.split())) - 1e-9)
 
 
@@ -80,7 +81,7 @@ def _scan(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], con
     """The one pass over all texts.
 
     Per document the places of each phrase (p0, p1, ...), its words that occur in
-    notices, and its text if those are enough for some notice: a line can't hold
+    notices, and its text if those are enough for some notice: a block can't hold
     more than its document.
     """
     vocabulary = F.lit(sorted({w for n in notices for w in n.split()}))
@@ -113,13 +114,20 @@ def _prefix_index(scanned: DataFrame, notices: dict[str, str], containment: floa
     return ordered, scanned.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
+def _blocks(text: Column, reach: int) -> Column:
+    """The lines of ``text``, and each line together with up to ``reach`` words after it."""
+    word, other = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]"
+    wrapped = rf"(?md)^(?=([^\n]*+(?:{other}++{word}++){{1,{reach}}}))"
+    return F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(wrapped), F.lit(1)))
+
+
 def _notice_matches(scanned: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
-    """(doc_id, label, score): every line's best notice, if at least ``containment`` of it is there."""
+    """(doc_id, label, score): every block's best notice, if at least ``containment`` of it is there."""
     ordered, index = _prefix_index(scanned, notices, containment)
-    lines = scanned.where(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    blocks = scanned.where(F.col("text").isNotNull()).select("doc_id", F.posexplode(
+        _blocks(F.col("text"), max(len(n.split()) for n in notices))).alias("block", "text"))
     held = F.array_intersect(F.lit(ordered), words(F.col("text")))
-    known = lines.select("doc_id", "line", F.transform(
+    known = blocks.select("doc_id", "block", F.transform(
         held, lambda w: F.array_position(F.lit(ordered), w).cast("int") - 1).alias("held"))
     # At least place and at words precede the common one; no more can be shared than either side has.
     possible = F.least(F.size("held") - F.col("place"), F.size("notice") - F.col("at")) + F.least("place", "at")
@@ -127,7 +135,7 @@ def _notice_matches(scanned: DataFrame, notices: dict[str, str], containment: fl
         (F.size("held") >= F.col("needed")) & (possible >= F.col("needed")))
     common = F.size(F.array_intersect("held", "notice"))
     best = F.max(F.struct((common / F.size("notice")).alias("score"), F.size("notice").alias("size"), "label"))
-    return met.where(common >= F.col("needed")).groupBy("doc_id", "line").agg(best.alias("best")).select(
+    return met.where(common >= F.col("needed")).groupBy("doc_id", "block").agg(best.alias("best")).select(
         "doc_id", "best.label", "best.score")
 
 

@@ -147,8 +147,9 @@ def test_license_lines_equal_plain_containment(spark):
         places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
         labels = {label for _, label in places}
-        for line in (text or "").split("\n"):
-            held = set(re.findall(r"[0-9a-z]+", line.lower()))
+        lines = [re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()) for line in (text or "").split("\n")]
+        reach = max(len(n.split()) for n in licenses.NOTICES)
+        for held in map(set, lines + [line + sum(lines[k + 1:], [])[:reach] for k, line in enumerate(lines)]):
             found = [(len(held & s) / len(s), len(s), label) for n, label in licenses.NOTICES.items()
                      if len(held & (s := set(n.split()))) >= licenses.CONTAINMENT * len(s) - 1e-9]
             labels |= {max(found)[2]} if found else set()
@@ -167,6 +168,12 @@ def test_reserved_rights(spark):
     assert labels_of(spark, "Some text\nAll rights reserved.", "all rights") == [("all-rights-reserved", 1), ("", 0)]
 
 
+def test_notices_wrapped_over_lines(spark):
+    wrapped = ("Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:")
+    assert labels_of(spark, f"Copyright\n\n{wrapped}", "# " + wrapped.replace(" ", "\n# ")) == [("bsd", 1)] * 2
+
+
 def test_licenses_of_odd_documents(odd_docs, no_docs):
     assert {r.labels for r in licenses.scan_licenses(odd_docs).collect()} == {""}
     assert licenses.scan_licenses(no_docs).count() == 0
