@@ -13,7 +13,8 @@ A block that holds enough of a notice must hold one of the notice's few rarest
 words (prefix filter), must have enough words in common with the notices at all
 (length filter), and from the first common word on both sides must have enough
 words left (positional filter). Only the remaining pairs have their words
-intersected. Of several notices in a block the best contained, longest one counts.
+intersected. Of several notices in a block all count whose words there don't
+all belong to a better contained or longer one too.
 
 The notices are a parameter and few; their words alone are broadcast.
 
@@ -122,7 +123,10 @@ def _blocks(text: Column, reach: int) -> Column:
 
 
 def _notice_matches(scanned: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
-    """(doc_id, label, score): every block's best notice, if at least ``containment`` of it is there."""
+    """(doc_id, label, score): notices of which a block holds at least ``containment``.
+
+    A notice is left out where a better one in the same block has all of its words.
+    """
     ordered, index = _prefix_index(scanned, notices, containment)
     blocks = scanned.where(F.col("text").isNotNull()).select("doc_id", F.posexplode(
         _blocks(F.col("text"), max(len(n.split()) for n in notices))).alias("block", "text"))
@@ -133,10 +137,15 @@ def _notice_matches(scanned: DataFrame, notices: dict[str, str], containment: fl
     possible = F.least(F.size("held") - F.col("place"), F.size("notice") - F.col("at")) + F.least("place", "at")
     met = known.select("*", F.posexplode("held").alias("place", "rank")).join(F.broadcast(index), "rank").where(
         (F.size("held") >= F.col("needed")) & (possible >= F.col("needed")))
-    common = F.size(F.array_intersect("held", "notice"))
-    best = F.max(F.struct((common / F.size("notice")).alias("score"), F.size("notice").alias("size"), "label"))
-    return met.where(common >= F.col("needed")).groupBy("doc_id", "block").agg(best.alias("best")).select(
-        "doc_id", "best.label", "best.score")
+    common = F.array_intersect("held", "notice")
+    match = F.struct((F.size(common) / F.size("notice")).alias("score"), F.size("notice").alias("size"), "label",
+                     common.alias("common"))
+    # At most one match per notice.
+    matches = met.where(F.size(common) >= F.col("needed")).groupBy("doc_id", "block").agg(
+        F.collect_set(match).alias("matches"))
+    covered = lambda a: F.exists("matches", lambda b: (b > a) & (F.size(F.array_except(a["common"], b["common"])) == 0))
+    return matches.select("doc_id", F.explode(F.filter("matches", lambda a: ~covered(a))).alias("match")).select(
+        "doc_id", "match.label", "match.score")
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,

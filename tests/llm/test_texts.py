@@ -150,9 +150,9 @@ def test_license_lines_equal_plain_containment(spark):
         lines = [re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()) for line in (text or "").split("\n")]
         reach = max(len(n.split()) for n in licenses.NOTICES)
         for held in map(set, lines + [line + sum(lines[k + 1:], [])[:reach] for k, line in enumerate(lines)]):
-            found = [(len(held & s) / len(s), len(s), label) for n, label in licenses.NOTICES.items()
+            found = [(len(held & s) / len(s), len(s), label, held & s) for n, label in licenses.NOTICES.items()
                      if len(held & (s := set(n.split()))) >= licenses.CONTAINMENT * len(s) - 1e-9]
-            labels |= {max(found)[2]} if found else set()
+            labels |= {a[2] for a in found if not any(b[:3] > a[:3] and a[3] <= b[3] for b in found)}
         at = [k for k, _ in places]
         assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (
             len(words), len(at), min(at, default=None), max(at, default=None))
@@ -174,6 +174,12 @@ def test_notices_wrapped_over_lines(spark):
     assert labels_of(spark, f"Copyright\n\n{wrapped}", "# " + wrapped.replace(" ", "\n# ")) == [("bsd", 1)] * 2
 
 
+def test_several_notices_in_a_line(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted."
+    assert labels_of(spark, f"Licensed under CC BY 4.0. {bsd}", "Licensed under CC BY-NC 4.0.") == [
+        ("bsd,cc-by", 1), ("cc-by-nc", 1)]
+
+
 def test_licenses_of_odd_documents(odd_docs, no_docs):
     assert {r.labels for r in licenses.scan_licenses(odd_docs).collect()} == {""}
     assert licenses.scan_licenses(no_docs).count() == 0
