@@ -202,6 +202,14 @@ def document_languages(spark, source_dir: str) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language can't be determined."""
+    """``docs`` without the texts that have no letter; a null ``lang`` is set to the identified language.
+
+    If nothing labelled exists to learn from, it stays null.
+    """
+    told = docs.where(F.col("text").rlike(r"\p{L}"))
     model = LanguageModel.train(labelled_samples(docs))
-    return docs.where(language_column(docs.sparkSession, model)["lang"] != UNDETERMINED)
+    if not model.languages:
+        return told
+    unlabelled = told.withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
+    identified = language_column(docs.sparkSession, model, "_unlabelled")["lang"]
+    return unlabelled.withColumn("lang", F.coalesce("lang", identified)).select(*docs.columns)

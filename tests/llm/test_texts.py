@@ -68,6 +68,16 @@ def test_languages_without_labels(spark, odd_docs, no_docs):
     assert dropped == {None, "", "   \n\t ", "1234 5678 !!! ???", "| - | - |\n| - | - |\n"}
 
 
+def test_undetermined_texts_are_dropped_and_others_labelled(spark):
+    rng = random.Random(15)
+    rows = [(i, made_up_text(rng, lang), lang if i < 80 else None) for i, lang in enumerate(["en", "de"] * 50)]
+    docs = spark.createDataFrame(rows + [(900, "12 !", None), (901, None, "en")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in langid.drop_undetermined(docs).collect()}
+    assert got == {i: ["en", "de"][i % 2] for i in range(100)}
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.doc_id, r.lang) for r in langid.drop_undetermined(bare).collect()} == {(i, None) for i in range(100)}
+
+
 # --- counts and rules ----------------------------------------------------------
 
 def plain_counts(text):
