@@ -21,9 +21,18 @@ def _missing(df: DataFrame, name: str) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
+#: Missing values per column, as rows.
+PROFILE_DDL = "table_name string, column_name string, missing bigint"
+
+
+def missing_columns(df: DataFrame) -> list[Column]:
+    """The number of missing values of every column, as aggregates under the column's name."""
+    return [_missing(df, n).alias(n) for n in df.columns]
+
+
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row with the number of missing values of every column, in one pass."""
-    return df.agg(*[_missing(df, n).alias(n) for n in df.columns])
+    return df.agg(*missing_columns(df))
 
 
 def missing_profile(df: DataFrame, table_name: str) -> DataFrame:

@@ -136,9 +136,13 @@ def dim_business(businesses: DataFrame, checkins: DataFrame, how: str = "inner")
     return out.select("business_id", "name", "address", "review_count", "visit_count")
 
 
-def fact_business_stage(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Quarterly ratings of known businesses with coordinates and zone key."""
-    ratings = business_quarter_ratings(reviews)
+def fact_business_stage(reviews: DataFrame | None, businesses: DataFrame,
+                        ratings: DataFrame | None = None) -> DataFrame:
+    """Quarterly ratings of known businesses with coordinates and zone key.
+
+    ``ratings``, as ``business_quarter_ratings`` gives them, stand in for the reviews.
+    """
+    ratings = ratings if ratings is not None else business_quarter_ratings(reviews)
     zones = zone_tuples(businesses, "business")
     return ratings.join(zones, "business_id").select(
         "business_id", "year", "quarter", "stars", "review_count",

@@ -103,7 +103,8 @@ def user_rating_counts(members: DataFrame, reviews: DataFrame,
     )
 
 
-def user_review_totals(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
+def user_review_totals(reviews: DataFrame | None, elite_years: DataFrame,
+                       per_year: DataFrame | None = None) -> DataFrame:
     """Per author: reviews, polarity counts and elite measures, from one pass.
 
     The per-(author, year) pre-aggregate meets the elite rows of the same user
@@ -111,7 +112,7 @@ def user_review_totals(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     both the rating totals and the elite measures, so the reviews are scanned
     and shuffled once for the whole user fact.
     """
-    per_year = user_year_reviews(reviews)
+    per_year = per_year if per_year is not None else user_year_reviews(reviews)
     elite = elite_years.groupBy("user_id", "year").agg(F.count(F.lit(1)).alias("m"))
     tagged = per_year.join(elite, ["user_id", "year"], "left")
     return tagged.groupBy("user_id").agg(
@@ -122,18 +123,19 @@ def user_review_totals(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     )
 
 
-def fact_user(members: DataFrame, reviews: DataFrame, elite_years: DataFrame,
-              how: str = "inner") -> DataFrame:
+def fact_user(members: DataFrame, reviews: DataFrame | None, elite_years: DataFrame,
+              how: str = "inner", per_year: DataFrame | None = None) -> DataFrame:
     """Rating counts, sign-up key and elite measures of cleaned users.
 
     Every member row group (user_id, useful, fans) pairs with every review of
     its user, and every dim_user row of the user repeats the fact row.
     ``how="inner"`` keeps only users with reviews in an elite year;
-    ``how="left"`` keeps every reviewer, with zero elite measures.
+    ``how="left"`` keeps every reviewer, with zero elite measures. ``per_year``, as
+    ``user_year_reviews`` gives it, stands in for the reviews.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    totals = user_review_totals(reviews, elite_years)
+    totals = user_review_totals(reviews, elite_years, per_year)
     if how == "inner":
         totals = totals.where(F.col("elite_years") > 0)
     groups = members.groupBy("user_id", "useful", "fans").agg(F.count(F.lit(1)).alias("k"))

@@ -2,19 +2,20 @@
 
 A run writes every table into a folder of its own. Tables that depend on others
 (the quarter dimension and the finished business fact) are built from the written
-staged fact, which also cuts the plan's lineage. Then the missing values of all
-tables are counted, and the run's tables replace those of the run before at once.
+staged fact, which also cuts the plan's lineage. Missing values are counted on the way,
+and the run's tables replace those of the run before at once.
 A run that was stopped goes on when it is started again with its id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.audit import missing_profile, preview, union_all
+from starmart.operators.audit import PROFILE_DDL, missing_columns, missing_profile, preview, union_all
 from starmart.plans import business_mart as bm
 from starmart.plans import sentiment as st
 from starmart.plans import user_mart as um
@@ -31,7 +32,29 @@ WAREHOUSE_TABLES = USER_TABLES + BUSINESS_TABLES + ("tip_sentiment_scores",)
 AUDIT_TABLE = "missing_audit"
 
 
-def _builders(src: Sources) -> dict[str, Callable[[], DataFrame]]:
+#: The sources whose rows decide each table.
+INPUTS: dict[str, tuple[str, ...]] = {
+    "dim_since": ("members",),
+    "dim_user": ("members",),
+    "fact_user": ("members", "reviews", "elite_years"),
+    "dim_zone": ("businesses",),
+    "dim_category": ("businesses",),
+    "bridge_category": ("businesses",),
+    "dim_business": ("businesses", "checkins"),
+    "fact_business_stage": ("reviews", "businesses"),
+    "dim_quarter": ("reviews", "businesses"),
+    "fact_business": ("reviews", "businesses"),
+    "tip_sentiment_scores": ("tips", "sentiment_lexicon"),
+}
+
+
+def tables_from(sources: Iterable[str]) -> list[str]:
+    """The warehouse tables that change when rows of ``sources`` do."""
+    return [table for table in WAREHOUSE_TABLES if set(INPUTS[table]) & set(sources)]
+
+
+def table_builders(src: Sources | SimpleNamespace) -> dict[str, Callable[[], DataFrame]]:
+    """How each table that needs no other one is built from the sources."""
     return {
         "dim_since": lambda: um.dim_since(src.members),
         "dim_user": lambda: um.dim_user(src.members),
@@ -57,26 +80,53 @@ def build(spark: SparkSession, source_dir: str, target_dir: str,
     tables, run_id = list(tables), run_id or new_run_id()
     src, store = Sources(spark, source_dir), TableStore(spark, target_dir)
     src.all()
-    builders = _builders(src)
-    finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
-    for name in sorted({*tables, *(["fact_business_stage"] if finishers.keys() & set(tables) else [])},
-                       key=WAREHOUSE_TABLES.index):
-        if name in finishers:
-            store.write(name, finishers[name](store.read("fact_business_stage", run_id)), run_id)
-        else:
-            store.write(name, builders[name](), run_id)
-        if on_table is not None:
-            on_table(name)
-    audited = tables if audit is None else list(audit)
-    store.write(AUDIT_TABLE, union_all([missing_profile(store.read(t, run_id), t) for t in audited]), run_id)
+    write_tables(store, table_builders(src), tables, run_id, audit, on_table)
     store.publish(run_id)
     for name in show_preview:
         preview(store.read(name, run_id), 20).show(20, truncate=False)
     return table_counts(store, tables, run_id)
 
 
-def table_counts(store: TableStore, tables: Iterable[str], run_id: str) -> DataFrame:
-    """(table_name, row_count) of the ``run_id`` versions, as one lazy aggregation job."""
+def write_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFrame]], tables: Iterable[str], run_id: str,
+                 audit: Iterable[str] | None = None, on_table: Callable[[str], None] | None = None,
+                 profiles: Sequence[DataFrame] = ()) -> None:
+    """Write ``tables`` and their missing-value audit as parts of a run, without publishing it.
+
+    ``profiles`` of other tables join the audit.
+
+    Missing values are counted while a table is written; only tables that an
+    earlier attempt has finished are read for it.
+    """
+    tables, profiles = set(tables), list(profiles)
+    audited = tables if audit is None else set(audit)
+    finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
+    for name in sorted(tables | ({"fact_business_stage"} if finishers.keys() & tables else set()),
+                       key=WAREHOUSE_TABLES.index):
+        done = store.has(name, run_id)
+        if not done:
+            df = finishers[name](store.read("fact_business_stage", run_id)) if name in finishers else builders[name]()
+            counts = Observation()
+            store.write(name, df.observe(counts, *missing_columns(df)), run_id)
+        if name in audited:
+            profiles.append(missing_profile(store.read(name, run_id), name) if done else
+                            store.spark.createDataFrame([(name, c, n) for c, n in counts.get.items()], PROFILE_DDL))
+        if on_table is not None:
+            on_table(name)
+    store.write(AUDIT_TABLE, union_all(profiles).coalesce(1), run_id)
+
+
+def replace_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFrame]], tables: Iterable[str],
+                   run_id: str) -> None:
+    """Publish new versions of ``tables``, with all other warehouse tables as they are."""
+    tables = list(tables)
+    kept = store.run_of(*(table for table in WAREHOUSE_TABLES if table not in tables))
+    known = [store.read(AUDIT_TABLE).where(F.col("table_name").isin(list(kept)))] if kept else []
+    write_tables(store, builders, tables, run_id, profiles=known)
+    store.publish(run_id, kept)
+
+
+def table_counts(store: TableStore, tables: Iterable[str], run_id: str | None = None) -> DataFrame:
+    """(table_name, row_count) of the ``run_id`` or current versions, as one lazy aggregation job."""
     return union_all([
         store.read(name, run_id).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")

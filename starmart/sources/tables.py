@@ -7,12 +7,12 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schemas import SOURCE_TABLES, source_schema
+from starmart.sources.filesystems import arrow_reads, open_file_system
 
 
 class SchemaMismatch(ValueError):
@@ -44,17 +44,27 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def check_every_file(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:
     """Raise SchemaMismatch if any file of a source deviates from the declared schema.
 
-    Tasks read the files' footers, so thousands of files are checked in parallel.
+    Tasks read the files' footers, so thousands of files are checked in parallel. On
+    storage that only Spark can read, it merges the schemas of all files instead, which
+    shows wrong types and unknown columns, but not a column that only some files lack.
     """
     def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for file in batch["file"].to_pylist():
-                system, path = fs.FileSystem.from_uri(file)
+                system, path = open_file_system(file)
                 found.append(from_arrow_schema(pq.read_schema(path, filesystem=system)).json())
             yield pa.RecordBatch.from_arrays([batch["source"], pa.array(found)], ["source", "schema"])
 
-    files = [(name, file) for name, df in sources.items() for file in df.inputFiles()]
+    files = []
+    for name, df in sources.items():
+        paths = df.inputFiles()
+        if paths and arrow_reads(paths[0]):
+            files += [(name, path) for path in paths]
+        elif paths:
+            check_schema(spark.read.option("mergeSchema", "true").parquet(*paths).schema, source_schema(name), name)
+    if not files:
+        return
     tasks = min(len(files), spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame(files, "source string, file string").repartition(tasks)
     for r in listed.mapInArrow(schemas, "source string, schema string").distinct().collect():
