@@ -10,6 +10,7 @@ A run that was stopped goes on when it is started again with its id.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,8 @@ WAREHOUSE_TABLES = USER_TABLES + BUSINESS_TABLES + ("tip_sentiment_scores",)
 AUDIT_TABLE = "missing_audit"
 
 
+#: Tables written at the same time.
+TOGETHER = 4
 #: The sources whose rows decide each table.
 INPUTS: dict[str, tuple[str, ...]] = {
     "dim_since": ("members",),
@@ -94,25 +97,36 @@ def write_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFram
 
     ``profiles`` of other tables join the audit.
 
-    Missing values are counted while a table is written; only tables that an
-    earlier attempt has finished are read for it.
+    Tables that need no other one are written side by side, ``TOGETHER`` at a time, since
+    few of them keep a cluster busy. Missing values are counted while a table is written;
+    only tables that an earlier attempt has finished are read for it.
     """
-    tables, profiles = set(tables), list(profiles)
+    tables, profiles, counted = set(tables), list(profiles), []
     audited = tables if audit is None else set(audit)
     finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
-    for name in sorted(tables | ({"fact_business_stage"} if finishers.keys() & tables else set()),
-                       key=WAREHOUSE_TABLES.index):
-        done = store.has(name, run_id)
-        if not done:
-            df = finishers[name](store.read("fact_business_stage", run_id)) if name in finishers else builders[name]()
-            counts = Observation()
-            store.write(name, df.observe(counts, *missing_columns(df)), run_id)
+    needed = sorted(tables | ({"fact_business_stage"} if finishers.keys() & tables else set()), key=WAREHOUSE_TABLES.index)
+
+    def write(name: str) -> None:
+        if store.has(name, run_id):
+            if name in audited:
+                profiles.append(missing_profile(store.read(name, run_id), name))
+            return
+        df = finishers[name](store.read("fact_business_stage", run_id)) if name in finishers else builders[name]()
+        counts = Observation()
+        store.write(name, df.observe(counts, *missing_columns(df)), run_id)
         if name in audited:
-            profiles.append(missing_profile(store.read(name, run_id), name) if done else
-                            store.spark.createDataFrame([(name, c, n) for c, n in counts.get.items()], PROFILE_DDL))
-        if on_table is not None:
-            on_table(name)
-    store.write(AUDIT_TABLE, union_all(profiles).coalesce(1), run_id)
+            counted.extend((name, column, missing) for column, missing in counts.get.items())
+
+    for ready in ([n for n in needed if n not in finishers], [n for n in needed if n in finishers]):
+        pool = ThreadPoolExecutor(TOGETHER)
+        try:
+            for name, job in [(name, pool.submit(write, name)) for name in ready]:
+                job.result()
+                if on_table is not None:
+                    on_table(name)
+        finally:
+            pool.shutdown(cancel_futures=True)
+    store.write(AUDIT_TABLE, union_all([store.spark.createDataFrame(counted, PROFILE_DDL), *profiles]).coalesce(1), run_id)
 
 
 def replace_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFrame]], tables: Iterable[str],
