@@ -25,6 +25,7 @@ empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ NOTATIONS = {
 SUPPORT = 3
 #: Disclosed part of an identifier's information from which a term is generalised or removed.
 GENERALISE, REMOVE = 0.8, 0.95
+#: Matches, and characters, of a text that are handled together.
+BLOCK, PIECE = 256, 512
 _TERM = r"\p{L}{3,}"
 _NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -82,24 +85,42 @@ CHECKS = {
 }
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where ``use`` names it in a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` what ``combine`` makes of zero and all values before it.
+
+    ``combine`` is associative. An array can only grow by being copied, so the values are
+    taken in blocks: the work stays nearly linear in their number.
+    """
+    def before(some: Column, start: Column, summed: Callable[[Column], Column]) -> Column:
+        return F.aggregate(some, F.struct(start.alias("now"), F.array().cast("array<int>").alias("all")), lambda acc, x: F.struct(
+            combine(acc["now"], summed(x)).alias("now"), F.concat(acc["all"], F.array(acc["now"])).alias("all")),
+            lambda acc: acc["all"])
+
+    total = lambda block: F.aggregate(block, F.lit(0), combine)
+    blocks = _with(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, F.lit(BLOCK))))
+    return _with(blocks, lambda all_blocks: F.flatten(F.zip_with(
+        all_blocks, before(all_blocks, F.lit(0), total), lambda block, start: before(block, start, lambda x: x))))
+
+
 def spans(text: Column, pattern: Column, matches: Column, kind: str, rank: int) -> Column:
     """Where the ``matches`` of ``pattern`` stand: code points from 0, end exclusive.
 
     The texts between the matches come from splitting at the pattern, so each
     match starts where all texts and matches before it end.
     """
-    step = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value")))
-    walked = F.aggregate(
-        step, F.struct(F.lit(0).alias("at"), F.array().cast(_NO_SPANS).alias("found")),
-        lambda acc, x: F.when(x["value"].isNull(), acc).otherwise(F.struct(
-            (acc["at"] + x["gap"] + F.length(x["value"])).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + x["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                (acc["at"] + x["gap"] + F.length(x["value"])).alias("end"),
-                F.lit(kind).alias("kind"), x["value"].alias("value")))).alias("found"))),
-        lambda acc: acc["found"])
-    return F.when(F.size(matches) > 0, walked).otherwise(F.array().cast(_NO_SPANS))
+    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda gap: F.length(gap))
+    steps = F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    found = _with(steps, lambda all_steps: F.zip_with(
+        all_steps, running(F.transform(all_steps, lambda x: x["gap"] + F.length(x["value"])), lambda a, b: a + b),
+        lambda x, at: F.struct((at + x["gap"]).alias("start"), F.lit(rank).alias("rank"),
+                               (at + x["gap"] + F.length(x["value"])).alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))))
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_NO_SPANS))
 
 
 def _passing(found: Column, kind: str) -> Column:
@@ -134,8 +155,23 @@ def identifiers(docs: DataFrame) -> DataFrame:
 
 
 def _apart(spans: Column, others: Column) -> Column:
-    """Those of ``spans`` that overlap none of ``others``."""
-    return F.filter(spans, lambda a: ~F.exists(others, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
+    """Those of ``spans`` that overlap none of ``others``, by start.
+
+    An overlapping one starts before the span and ends after its start, or starts after it
+    and before its end, so the furthest end before and the nearest start after it decide.
+    """
+    marked = lambda some, other: F.transform(some, lambda s: F.struct(s["start"].alias("start"), F.lit(other).alias("other"), s.alias("span")))
+    furthest = lambda a, b: F.greatest(a, b)
+    # Counted down from a number beyond any text, as ``running`` begins at zero.
+    beyond = 2 ** 31 - 1
+    ends = lambda all_spans: running(F.transform(all_spans, lambda s: F.when(s["other"], s["span"]["end"]).otherwise(0)), furthest)
+    starts = lambda all_spans: F.reverse(running(F.reverse(F.transform(
+        all_spans, lambda s: F.when(s["other"], beyond - s["start"]).otherwise(0))), furthest))
+    free = _with(F.array_sort(F.concat(marked(spans, False), marked(others, True))), lambda all_spans: F.zip_with(
+        F.zip_with(all_spans, ends(all_spans), lambda s, end: F.when(~s["other"] & (end <= s["start"]), s["span"])),
+        starts(all_spans), lambda span, start: F.when(beyond - start >= span["end"], span)))
+    return F.when(F.size(spans) == 0, spans).when(F.size(others) == 0, F.array_sort(spans)).otherwise(
+        F.filter(free, lambda span: span.isNotNull()))
 
 
 def _terms(text: Column) -> Column:
@@ -214,17 +250,27 @@ def written(found: Column) -> Column:
 
 
 def redacted(text: Column, found: Column) -> Column:
-    """``text`` with a bracketed kind in place of every span, and nothing where a term is removed."""
+    """``text`` with a bracketed kind in place of every span, and nothing where a term is removed.
+
+    ``found`` is sorted by start; of spans that overlap, the first is marked.
+    """
     def mark(s: Column) -> Column:
         return F.when(s["kind"] == "removed", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
 
-    return F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(
-                F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), mark(s))).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        # Counting characters from the start of a long text for every piece would take too long.
+        first = F.floor(start / PIECE).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+        return F.substring(near, start % PIECE + 1, end - start)
+
+    def rewritten(blocks: Column) -> Column:
+        done = running(F.transform(found, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        pieces = F.zip_with(found, done, lambda s, at: F.when(s["start"] < at, "").otherwise(
+            F.concat(piece(blocks, at, s["start"]), mark(s))))
+        return F.concat(F.array_join(pieces, ""), piece(blocks, F.array_max(F.transform(found, lambda s: s["end"])), F.length(text)))
+
+    return F.when(F.size(found) == 0, text).otherwise(_with(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), rewritten))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:

@@ -225,6 +225,17 @@ def test_identifiers_equal_plain_search(spark):
     assert len(got) == len(texts) and all(r.s == plain_identifiers(r.text) for r in got)
 
 
+def test_texts_full_of_numbers(spark):
+    # Made-up numbers and addresses; work that grows with the square of their number would take hours.
+    texts = ["\n".join(str(n) for n in range(200_000)), "é😀 " + " x ".join(f"+1 555 {n:07d} u{n}@site.example" for n in range(40_000)),
+             "4111111111111111 5500005555555559, " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in privacy.identifiers(docs).select("doc_id", privacy.written(F.col("found")).alias("s")).collect()}
+    assert all(got[i] == plain_identifiers(text) for i, text in enumerate(texts))
+    clean = {r.doc_id: r.text for r in privacy.redact_documents(docs).collect()}
+    assert clean == {0: texts[0], 1: "é😀 " + " x ".join(["[phone] [email]"] * 40_000), 2: "[card] [card], " * 5000}
+
+
 def test_terms_that_reveal_an_identifier(spark):
     # Made-up people: Quimby is always near one address, the other words are everywhere.
     rng = random.Random(13)
