@@ -14,8 +14,11 @@ from starmart.operators.audit import missing_profile
 from starmart.plans import approx as ap
 from starmart.plans import extract as ex
 from starmart.plans import business_mart as bm
+from starmart.plans import category_rules as cr
 from starmart.plans import graph as gr
+from starmart.plans import places as pl
 from starmart.plans import quality as qa
+from starmart.plans import rating_periods as pe
 from starmart.plans import reports as rp
 from starmart.plans import sentiment as st
 from starmart.plans import sentiment_model as sm
@@ -537,3 +540,31 @@ def elite_membership_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviewers in four segments by how much they write and how they rate."""
     return rp.segment_members(Sources(spark, source_dir).reviews)
+
+
+# Knowledge extraction ----------------------------------------------------------
+
+def learn_sentiment_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bins of the comment score that best tell negative, neutral and positive ratings apart."""
+    s = Sources(spark, source_dir)
+    return st.learn_sentiment_bins(s.reviews, s.sentiment_lexicon)
+
+
+def nearby_rivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Businesses within a kilometre of each, and those of the same kind among them."""
+    return pl.nearby_rivals(Sources(spark, source_dir).businesses)
+
+
+def category_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category labels that go together on businesses, with support, confidence and lift."""
+    return cr.category_rules(Sources(spark, source_dir).businesses)
+
+
+def friend_core_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How dense the densest circle of friends is that each member belongs to."""
+    return gr.friend_core_numbers(Sources(spark, source_dir).friendships)
+
+
+def business_rating_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods between the turning points of each business's rating."""
+    return pe.business_rating_periods(Sources(spark, source_dir).reviews)

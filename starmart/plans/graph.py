@@ -13,6 +13,10 @@ hub's neighbours:
 * PageRank iterates the "leaky" system without dangling redistribution, which
   needs no global sum per step; its fixed point is proportional to the true
   ranks, so one normalisation at the end gives the exact answer.
+* Core numbers start at the degrees. Each step replaces a vertex's estimate by the
+  largest h for which h neighbours are estimated at h or more, which needs only how
+  many neighbours have each estimate. The estimates fall to the core numbers
+  (Lü et al., "The H-index of a network node and its relation to degree and coreness", 2016).
 * Two-hop reach unions mergeable HyperLogLog sketches of neighbourhoods.
 
 Iterative jobs cut their lineage with reliable checkpoints in the cluster's
@@ -23,7 +27,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.components import component_members
@@ -248,3 +252,19 @@ def two_hop_reach(friendships: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return vertices(friendships).join(reach, "id", "left").select(
         F.col("id").alias("user_id"), F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach_estimate")
     )
+
+
+def friend_core_numbers(friendships: DataFrame) -> DataFrame:
+    """The largest k for which a vertex belongs to a group in which everyone has k friends."""
+    both = materialize(both_directions(undirected_edges(friendships)), "directed_edges")
+    now = materialize(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("k")), "core_estimates")
+    at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("k")))
+    total, state = None, now.agg(F.sum("k")).first()[0]
+    while state != total:
+        told = spread_join(both, now.select(F.col("id").alias("dst"), "k"), ["dst"], "src").groupBy("src", "k").agg(
+            F.count(F.lit(1)).alias("n"))
+        now = materialize(told.select("src", F.least("k", at_least).alias("h")).groupBy(F.col("src").alias("id")).agg(
+            F.max("h").cast("int").alias("k")), "core_estimates")
+        total, state = state, now.agg(F.sum("k")).first()[0]
+    return vertices(friendships).join(now, "id", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("k", F.lit(0)).alias("core_number"))

@@ -13,8 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import rating_flags
 from starmart.functions.dates import utc_quarter, utc_year
 from starmart.functions.text import letter_runs, letter_words
+from starmart.operators.binning import learnt_bins
 from starmart.plans.reports import ratio
 
 
@@ -106,3 +108,12 @@ def word_rating_profile(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("stars").cast("double").alias("avg_stars"))
     weights = lexicon.select(F.lower("term").alias("word"), F.col("weight").cast("int").alias("lexicon_weight"))
     return profile.join(weights, "word", "left")
+
+
+def learn_sentiment_bins(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The bins of the comment score that best tell negative, neutral and positive ratings apart."""
+    scored = reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull()).select(
+        lexicon_scorer(lexicon)("text").alias("score"), *rating_flags("stars"))
+    bins = learnt_bins(scored, "score", ["pos", "neg", "neut"], ["negative", "neutral", "positive"])
+    return bins.select("label", "lower", "upper", F.col("n").alias("reviews"), F.col("pos").alias("pos_rating"),
+                       F.col("neg").alias("neg_rating"), F.col("neut").alias("neut_rating"))

@@ -126,3 +126,25 @@ def test_two_hop_reach(graph):
             assert abs(got[v] - exact) <= 1
         else:
             assert abs(got[v] - exact) <= 0.3 * exact
+
+
+def cores(verts, adj):
+    """Core numbers by taking away the vertex with the fewest neighbours left."""
+    left, core, k = {v: set(adj.get(v, ())) for v in verts}, {}, 0
+    while left:
+        v = min(left, key=lambda x: len(left[x]))
+        k = max(k, len(left[v]))
+        core[v] = k
+        for u in left.pop(v):
+            left[u].discard(v)
+    return core
+
+
+def test_core_numbers_equal_peeling(spark, sf_dir):
+    from starmart.sources.tables import Sources
+
+    circle = [(f"m{i}", f"m{j}") for i in range(6) for j in range(i)] + [("h", f"m{i}") for i in range(3)] + [("h", f"leaf{i}") for i in range(40)]
+    table = Sources(spark, sf_dir).friendships
+    for df, edges in ((friendships(spark, EDGES + circle), EDGES + circle), (table, [(r[0], r[1]) for r in table.collect()])):
+        verts, adj, _ = brute(edges)
+        assert {r.user_id: r.core_number for r in gr.friend_core_numbers(df).collect()} == cores(verts, adj)
