@@ -4,8 +4,9 @@ Two things are found in every text, with built-in functions only:
 
 * *Phrases* such as "mit license", wherever their words stand consecutively.
 * *Notices*: blocks that hold at least ``CONTAINMENT`` of the distinct words of a
-  known license notice, in any order and with any additions. Every line is a block,
-  and so is every line with the words after it that a wrapped notice can reach.
+  known license notice, in any order and with any additions, and among them the words
+  that tell it from other licenses, side by side. Every line is a block, and so is
+  every line with the words after it that a wrapped notice can reach.
 
 The second is a set-similarity join that misses no qualifying block yet compares
 few. Words are ordered by how often they occur in the whole corpus, rarest first.
@@ -19,8 +20,8 @@ all belong to a better contained or longer one too.
 The notices are a parameter and few; their words alone are broadcast.
 
 Defined results for odd input: null and empty texts have no words, places or
-labels and score 0; repeated rows each get their row; an empty table gives an
-empty result.
+labels and score 0; repeated rows each get their row, and rows without doc_id or with
+a repeated one get what their own text holds; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import row_key
 from starmart.storage import materialize
 
 #: Phrases that name a license, and the label of each.
@@ -40,20 +42,21 @@ PHRASES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-#: Usual wordings of license notices, lower case and without punctuation, and their labels.
+#: Usual wordings of license notices, lower case and without punctuation: the label of each, and
+#: the words that must stand together in a block, because other notices differ in them only.
 NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "this work is licensed under the gnu general public license version 3": "gpl",
-    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "all rights reserved": "all-rights-reserved",
-    "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
+    "released under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit", "free of charge"),
+    "licensed under the apache license version 2 0": ("apache", "apache"),
+    "this work is licensed under the gnu general public license version 3": ("gpl", "general public"),
+    "you can redistribute it and or modify it under the terms of the gnu general public license": ("gpl", "gnu general public"),
+    "licensed under cc by 4 0": ("cc-by", "cc by 4"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "cc by sa"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "cc by nc 4"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd", "source and binary"),
+    "this source code form is subject to the terms of the mozilla public license": ("mpl", "mozilla public"),
+    "all rights reserved": ("all-rights-reserved", "all rights reserved"),
+    "all rights reserved no part of this publication may be reproduced": ("all-rights-reserved", "rights reserved"),
 }
 CONTAINMENT = 0.8
 
@@ -78,7 +81,7 @@ def _needed(notice: str, containment: float) -> int:
     return math.ceil(containment * len(set(notice.split())) - 1e-9)
 
 
-def _scan(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], containment: float) -> DataFrame:
+def _scan(docs: DataFrame, phrases: dict[str, str], notices: dict[str, tuple[str, str]], containment: float) -> DataFrame:
     """The one pass over all texts.
 
     Per document the places of each phrase (p0, p1, ...), its words that occur in
@@ -86,18 +89,18 @@ def _scan(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], con
     more than its document.
     """
     vocabulary = F.lit(sorted({w for n in notices for w in n.split()}))
-    held = docs.select("doc_id", "text", words(F.col("text")).alias("w")).select(
+    held = docs.select(row_key().alias("row"), "doc_id", "text", words(F.col("text")).alias("w")).select(
         "*", F.array_intersect(vocabulary, "w").alias("held"))
     enough = reduce(or_, [F.size(F.array_intersect("held", F.lit(n.split()))) >= _needed(n, containment)
                           for n in notices])
     least = min(_needed(n, containment) for n in notices)
     return held.select(
-        "doc_id", F.size("w").cast("long").alias("n_words"), "held",
+        "row", "doc_id", F.size("w").cast("long").alias("n_words"), "held",
         *[places(F.col("w"), p).alias(f"p{k}") for k, p in enumerate(phrases)],
         F.when((F.size("held") >= least) & enough, F.col("text")).alias("text"))
 
 
-def _prefix_index(scanned: DataFrame, notices: dict[str, str], containment: float) -> tuple[list[str], DataFrame]:
+def _prefix_index(scanned: DataFrame, notices: dict[str, tuple[str, str]], containment: float) -> tuple[list[str], DataFrame]:
     """All words of the notices, rarest in the corpus first, and the notices by their rarest words.
 
     Of a notice with n words of which k must be there, any k include one of the
@@ -107,10 +110,10 @@ def _prefix_index(scanned: DataFrame, notices: dict[str, str], containment: floa
         F.count(F.lit(1)).alias("n")).collect()}
     ordered = sorted({w for n in notices for w in n.split()}, key=lambda w: (times.get(w, 0), w))
     entries = []
-    for notice, label in notices.items():
+    for notice, (label, telling) in notices.items():
         ranks, needed = sorted(ordered.index(w) for w in set(notice.split())), _needed(notice, containment)
         entries += [F.struct(F.lit(rank).alias("rank"), F.lit(at).alias("at"), F.lit(needed).alias("needed"),
-                             F.lit(label).alias("label"), F.lit(ranks).alias("notice"))
+                             F.lit(label).alias("label"), F.lit(f" {telling} ").alias("telling"), F.lit(ranks).alias("notice"))
                     for at, rank in enumerate(ranks[:len(ranks) - needed + 1])]
     return ordered, scanned.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
@@ -122,33 +125,33 @@ def _blocks(text: Column, reach: int) -> Column:
     return F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(wrapped), F.lit(1)))
 
 
-def _notice_matches(scanned: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
-    """(doc_id, label, score): notices of which a block holds at least ``containment``.
+def _notice_matches(scanned: DataFrame, notices: dict[str, tuple[str, str]], containment: float) -> DataFrame:
+    """(row, label, score): notices of which a block holds at least ``containment``.
 
     A notice is left out where a better one in the same block has all of its words.
     """
     ordered, index = _prefix_index(scanned, notices, containment)
-    blocks = scanned.where(F.col("text").isNotNull()).select("doc_id", F.posexplode(
+    blocks = scanned.where(F.col("text").isNotNull()).select("row", F.posexplode(
         _blocks(F.col("text"), max(len(n.split()) for n in notices))).alias("block", "text"))
-    held = F.array_intersect(F.lit(ordered), words(F.col("text")))
-    known = blocks.select("doc_id", "block", F.transform(
-        held, lambda w: F.array_position(F.lit(ordered), w).cast("int") - 1).alias("held"))
+    spoken = blocks.select("row", "block", words(F.col("text")).alias("w"))
+    known = spoken.select("row", "block", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")).alias("said"), F.transform(
+        F.array_intersect(F.lit(ordered), "w"), lambda w: F.array_position(F.lit(ordered), w).cast("int") - 1).alias("held"))
     # At least place and at words precede the common one; no more can be shared than either side has.
     possible = F.least(F.size("held") - F.col("place"), F.size("notice") - F.col("at")) + F.least("place", "at")
     met = known.select("*", F.posexplode("held").alias("place", "rank")).join(F.broadcast(index), "rank").where(
-        (F.size("held") >= F.col("needed")) & (possible >= F.col("needed")))
+        (F.size("held") >= F.col("needed")) & (possible >= F.col("needed")) & F.contains("said", "telling"))
     common = F.array_intersect("held", "notice")
     match = F.struct((F.size(common) / F.size("notice")).alias("score"), F.size("notice").alias("size"), "label",
                      common.alias("common"))
     # At most one match per notice.
-    matches = met.where(F.size(common) >= F.col("needed")).groupBy("doc_id", "block").agg(
+    matches = met.where(F.size(common) >= F.col("needed")).groupBy("row", "block").agg(
         F.collect_set(match).alias("matches"))
     covered = lambda a: F.exists("matches", lambda b: (b > a) & (F.size(F.array_except(a["common"], b["common"])) == 0))
-    return matches.select("doc_id", F.explode(F.filter("matches", lambda a: ~covered(a))).alias("match")).select(
-        "doc_id", "match.label", "match.score")
+    return matches.select("row", F.explode(F.filter("matches", lambda a: ~covered(a))).alias("match")).select(
+        "row", "match.label", "match.score")
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, str]] = NOTICES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """Phrase places and license labels per row of ``docs`` (doc_id, text).
 
@@ -156,14 +159,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     of a notice, and 1 where a phrase stands.
     """
     scanned = materialize(_scan(docs, phrases, notices, containment), "license_scan")
-    noticed = _notice_matches(scanned, notices, containment).groupBy("doc_id").agg(
+    noticed = _notice_matches(scanned, notices, containment).groupBy("row").agg(
         F.collect_set("label").alias("noticed"), F.max("score").alias("best"))
     found = [F.col(f"p{k}") for k in range(len(phrases))]
     every, none = F.concat(*found), F.array().cast("array<string>")
     named = F.array_distinct(F.array_compact(F.array(*[
         F.when(F.size(c) > 0, label) for c, label in zip(found, phrases.values(), strict=True)])))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
-    return scanned.join(noticed, "doc_id", "left").select(
+    return scanned.join(noticed, "row", "left").select(
         "doc_id", "n_words", F.size(every).cast("long").alias("n_base"),
         F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
         joined(named).alias("base_labels"), joined(F.array_union(named, F.coalesce("noticed", none))).alias("labels"),

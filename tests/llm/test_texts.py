@@ -159,9 +159,11 @@ def test_license_lines_equal_plain_containment(spark):
         labels = {label for _, label in places}
         lines = [re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()) for line in (text or "").split("\n")]
         reach = max(len(n.split()) for n in licenses.NOTICES)
-        for held in map(set, lines + [line + sum(lines[k + 1:], [])[:reach] for k, line in enumerate(lines)]):
-            found = [(len(held & s) / len(s), len(s), label, held & s) for n, label in licenses.NOTICES.items()
-                     if len(held & (s := set(n.split()))) >= licenses.CONTAINMENT * len(s) - 1e-9]
+        for block in lines + [line + sum(lines[k + 1:], [])[:reach] for k, line in enumerate(lines)]:
+            held = set(block)
+            found = [(len(held & s) / len(s), len(s), label, held & s) for n, (label, telling) in licenses.NOTICES.items()
+                     if len(held & (s := set(n.split()))) >= licenses.CONTAINMENT * len(s) - 1e-9
+                     and f" {telling} " in f" {' '.join(block)} "]
             labels |= {a[2] for a in found if not any(b[:3] > a[:3] and a[3] <= b[3] for b in found)}
         at = [k for k, _ in places]
         assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (
@@ -190,6 +192,21 @@ def test_several_notices_in_a_line(spark):
         ("bsd,cc-by", 1), ("cc-by-nc", 1)]
 
 
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    texts = {"Released under the Apache License.": "apache", "Released under the GPL license.": "",
+             "Licensed under CC BY-ND 4.0": "", "Licensed under CC BY-NC-SA 4.0": "", "Licensed under CC BY-SA 4.0": "cc-by-sa",
+             "Seats are reserved for all members with voting rights.": "", "Released under the MIT licence, see below.": "mit"}
+    assert [labels for labels, _ in labels_of(spark, *texts)] == list(texts.values())
+
+
+def test_licenses_of_rows_without_an_id_of_their_own(spark):
+    rows = [(None, "Licensed under CC BY 4.0"), (None, "nothing"), (None, None), (1, "Licensed under CC BY-SA 4.0"), (1, "nothing"),
+            (2, "All rights reserved"), (2, "All rights reserved")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in got) == [
+        (0, ""), (0, ""), (0, "cc-by"), (1, ""), (1, "cc-by-sa"), *[(2, "all-rights-reserved")] * 2]
+
+
 def test_licenses_of_odd_documents(odd_docs, no_docs):
     assert {r.labels for r in licenses.scan_licenses(odd_docs).collect()} == {""}
     assert licenses.scan_licenses(no_docs).count() == 0
