@@ -44,7 +44,7 @@ def visit_tokens(date: Column | str = "date", sep: str = " ") -> Column:
     """
     d = _col(date)
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(d, f"({quoted})+$", "")
+    trimmed = F.regexp_replace(d, rf"({quoted})+\z", "")
     return (
         F.when(d.isNull(), F.lit(None).cast("array<string>"))
         .when(d == "", F.array(F.lit("")))

@@ -397,8 +397,10 @@ def warehouse_missing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_text_widths(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Longest text of every string column of both marts, for the types of a database load."""
-    return wh.text_widths(_mart_tables(spark, source_dir))
+    """Longest text of every string column of both marts; prints the column types that a database load declares."""
+    widths = materialize(wh.text_widths(_mart_tables(spark, source_dir)), "text_widths")
+    wh.load_types(widths).show(1000, truncate=False)
+    return widths
 
 
 def warehouse_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

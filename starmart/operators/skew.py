@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,25 +38,34 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
     return [r["_k"] for r in rows if not r["_total"] and r["_n"] > grand / parts]
 
 
-#: Sub-keys over which the rows of one key are dealt.
+#: Least number of sub-keys over which the rows of one key are dealt.
 SPREAD = 64
 
 
+def sub_keys(spark: SparkSession) -> int:
+    """Sub-keys for joins of this session: more on clusters whose shuffles are set up for more data.
+
+    A quarter of the shuffle partitions lets a key that holds most rows use a large part
+    of the cluster, and still copies lookup rows to few of them.
+    """
+    return max(SPREAD, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column,
                 how: str = "inner", keys_from: DataFrame | None = None) -> DataFrame:
     """``rows.join(lookup, keys, how)`` in which no key's rows meet in one task.
 
     Each row gets a sub-key from a hash of ``spread_by`` (a column that differs
     within a key), and the lookup rows are copied only to the (key, sub-key)
-    combinations that occur, at most ``SPREAD`` per key. A key holding a third of
-    all rows is thus joined by ``SPREAD`` tasks, and keys with a single row cost
+    combinations that occur, at most ``sub_keys`` per key. A key holding a third of
+    all rows is thus joined by that many tasks, and keys with a single row cost
     one lookup row each. ``how`` is inner or left; rows with a null key match
     nothing. The keys that occur are read from ``keys_from``, a cheaper source of the
     same keys and ``spread_by`` values, if given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    sub = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).alias("_sub")
+    sub = F.pmod(F.xxhash64(spread_by), F.lit(sub_keys(rows.sparkSession))).alias("_sub")
     dealt = rows.select("*", sub)
     occurring = (rows if keys_from is None else keys_from).select(*keys, sub).distinct()
     present = occurring.join(lookup, list(keys))

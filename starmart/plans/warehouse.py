@@ -176,6 +176,15 @@ def text_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(found)
 
 
+def load_types(widths: DataFrame) -> DataFrame:
+    """(table_name, column_name, load_type): a type that holds the longest value of each string column.
+
+    It is as wide as the longest value has bytes, which also suits databases that count characters.
+    """
+    return widths.select("table_name", "column_name", F.concat(
+        F.lit("VARCHAR("), F.greatest(F.coalesce("max_bytes", F.lit(1)), F.lit(1)), F.lit(")")).alias("load_type"))
+
+
 def load_to_database(spark: SparkSession, target_dir: str, url: str,
                      properties: dict[str, str] | None = None,
                      tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
@@ -186,11 +195,11 @@ def load_to_database(spark: SparkSession, target_dir: str, url: str,
     """
     store, tables = TableStore(spark, target_dir), list(tables)
     frames = {name: store.read(name) for name in tables}
-    widths: dict[str, dict[str, int]] = {}
-    for r in text_widths(frames).collect():
-        widths.setdefault(r["table_name"], {})[r["column_name"]] = r["max_chars"]
+    types: dict[str, dict[str, str]] = {}
+    for r in load_types(text_widths(frames)).collect():
+        types.setdefault(r["table_name"], {})[r["column_name"]] = r["load_type"]
     for name, df in frames.items():
-        jdbc.overwrite_table(df, url, name, properties, jdbc.column_types(df, widths.get(name, {})))
+        jdbc.overwrite_table(df, url, name, properties, jdbc.column_types(df, types.get(name, {})))
     return union_all([
         jdbc.read_table(spark, url, name, properties).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")

@@ -60,17 +60,10 @@ def overwrite_table(df: DataFrame, url: str, table: str,
     writer.save()
 
 
-def column_types(df: DataFrame, widths: Mapping[str, int]) -> dict[str, str]:
+def column_types(df: DataFrame, text_types: Mapping[str, str]) -> dict[str, str]:
     """Types for creating a table that holds ``df``, in the grammar that Spark parses.
 
-    ``widths`` has the longest text of each string column, in characters; a column
-    without a value gets a width of 1. Floating-point columns keep full precision.
+    ``text_types`` has those of the string columns. Floating-point columns keep full precision.
     """
-    types = {}
-    for f in df.schema.fields:
-        name = f.dataType.typeName()
-        if name == "string":
-            types[f.name] = f"VARCHAR({max(1, widths.get(f.name) or 1)})"
-        elif name in ("double", "float"):
-            types[f.name] = "DOUBLE"
-    return types
+    numbers = {f.name: "DOUBLE" for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return {c: known for c in df.columns if (known := text_types.get(c) or numbers.get(c))}

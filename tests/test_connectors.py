@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starmart.plans import business_mart as bm
-from starmart.plans.warehouse import text_widths
+from starmart.plans.warehouse import load_types, text_widths
 from starmart.schemas import SOURCE_TABLES, source_schema
 from starmart.sources import files
 from starmart.sources.jdbc import column_types
@@ -71,10 +71,13 @@ def test_one_deviating_file_fails_the_source(spark, small_dir, scratch):
 def test_load_types_hold_the_longest_texts_and_parse(spark, small_dir):
     stage = bm.fact_business_stage(read_source(spark, small_dir, "reviews"), read_source(spark, small_dir, "businesses"))
     frames = {"stage": stage, "empty": stage.limit(0)}
-    widths = {r.table_name: {r.column_name: r.max_chars} for r in text_widths(frames).collect()}
-    assert widths == {"stage": {"business_id": 22}, "empty": {"business_id": None}}
-    types = column_types(stage, widths["stage"])
+    widths = text_widths(frames)
+    assert {r.table_name: (r.max_chars, r.max_bytes) for r in widths.collect()} == {"stage": (22, 22), "empty": (None, None)}
+    texts = {r.table_name: {r.column_name: r.load_type} for r in load_types(widths).collect()}
+    types = column_types(stage, texts["stage"])
     assert types == {"business_id": "VARCHAR(22)", "stars": "DOUBLE", "latitude": "DOUBLE", "longitude": "DOUBLE"}
-    assert column_types(stage, widths["empty"])["business_id"] == "VARCHAR(1)"
+    assert column_types(stage, texts["empty"])["business_id"] == "VARCHAR(1)"
+    accents = spark.createDataFrame([("é😀",), ("abc",)], "name string")
+    assert load_types(text_widths({"accents": accents})).first().load_type == "VARCHAR(6)"
     # Spark parses the types that a table is created with by its own grammar.
     assert len(StructType.fromDDL(", ".join(f"{c} {t}" for c, t in types.items()))) == 4

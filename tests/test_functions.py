@@ -151,6 +151,11 @@ def test_visit_tokens_follow_java_split(spark):
             assert r.n == len(cases[r.date])
 
 
+def test_visit_tokens_before_a_line_break(spark):
+    df = spark.createDataFrame([("a \n",), ("a \n ",), (" \n",)], "date string")
+    assert [r[0] for r in df.select(visit_tokens("date")).collect()] == [["a", "\n"], ["a", "\n"], ["", "\n"]]
+
+
 def test_visit_tokens_with_comma_separator(spark):
     df = spark.createDataFrame([("2018-01-01 10:00:00, 2018-04-02 11:30:00",), ("a, , b, ",), (", ",)],
                                "date string")
