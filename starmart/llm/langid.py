@@ -7,10 +7,13 @@ phrase starts. Text resembles the language whose sample covers it with the fewes
 phrases; as each phrase costs a pointer into the sample, phrases are weighted by
 the logarithm of the sample's length, so samples of unequal length compare fairly.
 
-The automata are dense transition tables, and all texts of a batch are stepped
-through them together, one character column at a time. Texts are cut into windows
-of ``WINDOW`` bytes for this; a phrase ends with its window, in every language
-alike, and every window of every text counts.
+All texts of a batch are stepped through the automata together, one character column
+at a time. Texts are cut into windows of ``WINDOW`` bytes for this. A window goes on in
+the state in which the one before it ended; as that is known late, windows are
+parsed again until none starts in another state than assumed, which takes few rounds.
+
+Only existing transitions are stored, those of all states interleaved in one array
+(Aho, Sethi and Ullman's row displacement), so a language takes under 1 MB.
 
 Defined results for odd input: a text that is null, empty or has no letter is
 ``und`` with score 0; so is every text if nothing labelled exists. Ties go to the
@@ -68,65 +71,93 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return step
 
 
-@dataclass
-class LanguageModel:
-    """Per language a flat transition table and the price of a phrase.
+class Automaton:
+    """The automaton of a sample with its transitions interleaved in one array.
 
-    ``tables[k][state + symbol]`` is the next state, or its complement where the
-    phrase ends before the symbol; states are multiples of the alphabet's size.
+    The transition of a state for a symbol stands at ``base[state] + symbol`` if ``owner``
+    says so there. Any other symbol ends the phrase, and ``fresh`` has the state after
+    the symbol as the start of a new one.
     """
 
+    def __init__(self, sample: list[int], size: int):
+        steps = suffix_automaton(sample)
+        self.fresh_state = len(steps)  # after a symbol that the sample lacks: whatever comes next is a new phrase
+        self.fresh = np.full(size, self.fresh_state, np.int32)
+        self.fresh[list(steps[0])] = list(steps[0].values())
+        steps[0] = dict(enumerate(self.fresh.tolist()))  # a text's first phrase ends none before it
+        room = 2 * sum(map(len, steps)) + 2 * size + WINDOW
+        free = np.ones(room, bool)
+        self.base, self.owner = np.zeros(len(steps) + 1, np.int32), np.full(room, -1, np.int32)
+        self.target = np.zeros(room, np.int32)
+        at, shifts = 0, np.arange(WINDOW)[:, None]
+        for state in sorted(range(len(steps)), key=lambda state: -len(steps[state])):
+            if len(steps[state]) < 2:
+                break
+            symbols = np.fromiter(steps[state], np.int32)
+            start = at
+            while not (fits := free[start + shifts + symbols].all(axis=1)).any():
+                start += WINDOW
+            self._place(state, start + int(fits.argmax()), symbols, steps[state], free)
+            at += int(free[at:].argmax())
+        # States with one transition fit into any gap.
+        single = [(state, *next(iter(step.items()))) for state, step in enumerate(steps) if len(step) == 1]
+        gaps = size + np.flatnonzero(free[size:])[:len(single)]
+        if single:
+            states, symbols, targets = np.array(single, np.int32).T
+            self.base[states], self.owner[gaps], self.target[gaps] = gaps - symbols, states, targets
+        end = int(np.flatnonzero(self.owner >= 0).max()) + size + 1
+        self.owner, self.target = self.owner[:end].copy(), self.target[:end].copy()
+
+    def _place(self, state: int, base: int, symbols: np.ndarray, step: dict[int, int], free: np.ndarray) -> None:
+        self.base[state] = base
+        free[base + symbols] = False
+        self.owner[base + symbols] = state
+        self.target[base + symbols] = list(step.values())
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """States after the symbols, and where a phrase ended before them."""
+        at = self.base.take(states) + symbols
+        ended = self.owner.take(at) != states
+        return np.where(ended, self.fresh.take(symbols), self.target.take(at)), ended
+
+
+@dataclass
+class LanguageModel:
+    """Per language an automaton and the price of a phrase."""
+
     languages: list[str]
     symbols: np.ndarray
-    tables: list[np.ndarray]
+    automata: list[Automaton]
     prices: list[float]
 
     @classmethod
     def train(cls, samples: dict[str, bytes]) -> LanguageModel:
         folded = {k: _FOLD[np.frombuffer(v, np.uint8)] for k, v in sorted(samples.items()) if v}
         used = np.unique(np.concatenate([*folded.values(), np.array([32], np.uint8)]))
-        size = len(used) + 1  # the last symbol stands for bytes of no sample
-        symbols = np.full(256, size - 1, np.int32)
+        symbols = np.full(256, len(used), np.int32)  # the last symbol stands for bytes of no sample
         symbols[used] = np.arange(len(used))
-        tables = []
-        for sample in folded.values():
-            steps = suffix_automaton(symbols[sample].tolist())
-            # The last state follows a symbol that the sample lacks: whatever comes next is a new phrase.
-            lacking = len(steps) * size
-            fresh = np.full(size, ~lacking, np.int32)
-            fresh[list(steps[0])] = [~(to * size) for to in steps[0].values()]
-            table = np.tile(fresh, (len(steps) + 1, 1))
-            table[0] = lacking  # a text's first phrase needs no end before it
-            for state, to in enumerate(steps):
-                table[state, list(to)] = np.fromiter(to.values(), np.int32, len(to)) * size
-            tables.append(table.ravel())
-        return cls(list(folded), symbols[_FOLD], tables, [math.log2(len(s) + 1) for s in folded.values()])
+        return cls(list(folded), symbols[_FOLD], [Automaton(symbols[s].tolist(), len(used) + 1) for s in folded.values()],
+                   [math.log2(len(s) + 1) for s in folded.values()])
 
     def phrases(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """(languages, texts): phrases of each of the texts that lie one after another in ``text``."""
         starts = np.concatenate([[0], ends[:-1]])
         windows = -(-(ends - starts) // WINDOW)
         owner = np.repeat(np.arange(len(ends)), windows)
-        begin = starts[owner] + WINDOW * (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows))
-        length = np.minimum(ends[owner] - begin, WINDOW)
-        order = np.argsort(-length, kind="stable")
-        begin, length, owner = begin[order], length[order], owner[order]
-        open_at = np.searchsorted(-length, -np.arange(WINDOW), side="left")  # windows longer than i
-        codes = self.symbols[text]
-        out = np.zeros((len(self.tables), len(ends)))
-        states = np.zeros((len(self.tables), len(begin)), np.int32)
-        counts = np.ones((len(self.tables), len(begin)), np.int32)
-        for i, n in enumerate(open_at):
-            if not n:
-                break
-            column = codes[begin[:n] + i]
-            for table, state, count in zip(self.tables, states, counts, strict=True):
-                to = table.take(state[:n] + column)
-                ended = to >> 31
-                count[:n] -= ended
-                np.bitwise_xor(to, ended, out=state[:n])
-        for k, count in enumerate(counts):
-            out[k] = np.bincount(owner, count, len(ends))
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        begin = starts[owner] + WINDOW * place
+        length, codes = np.minimum(ends[owner] - begin, WINDOW), self.symbols[text]
+        out = np.zeros((len(self.automata), len(ends)))
+        for found, automaton in zip(out, self.automata, strict=True):
+            first = np.where(place == 0, 0, automaton.fresh_state).astype(np.int32)
+            last, count = np.zeros(len(begin), np.int32), np.zeros(len(begin), np.int64)
+            todo = np.arange(len(begin))
+            while len(todo):
+                last[todo], count[todo] = _parse(automaton, codes, begin[todo], length[todo], first[todo])
+                after = todo[(todo + 1 < len(place))] + 1
+                after = after[(place[after] > 0) & (first[after] != last[after - 1])]
+                first[after], todo = last[after - 1], after
+            found[:] = np.bincount(owner, count + (place == 0), len(ends))
         return out
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
@@ -138,7 +169,7 @@ class LanguageModel:
         values = [t.as_py() or b"" for t in texts]
         lengths = np.array([len(v) for v in values], np.int64)
         slab = np.cumsum(lengths) // SLAB
-        for s in np.unique(slab) if self.tables else ():
+        for s in np.unique(slab) if self.automata else ():
             rows = np.flatnonzero((slab == s) & (lengths > 0))
             if not len(rows):
                 continue
@@ -151,11 +182,26 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
 
+def _parse(automaton: Automaton, codes: np.ndarray, begin: np.ndarray, length: np.ndarray,
+           states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state at the end of each window, and how many phrases ended in it."""
+    order = np.argsort(-length, kind="stable")
+    begin, length, states = begin[order], length[order], states[order]
+    counts = np.zeros(len(begin), np.int64)
+    for i, n in enumerate(np.searchsorted(-length, -np.arange(WINDOW), side="left")):  # windows longer than i
+        if not n:
+            break
+        states[:n], ended = automaton.step(states[:n], codes[begin[:n] + i])
+        counts[:n] += ended
+    back = np.argsort(order)
+    return states[back], counts[back]
+
+
 def labelled_samples(labelled: DataFrame) -> dict[str, bytes]:
     """At most about ``SAMPLE_BYTES`` of text per language from (doc_id, text, lang).
 
-    The start of up to a few hundred documents per language, drawn by a hash of
-    doc_id. The bound holds per language, so the driver receives an amount that
+    An excerpt from anywhere in up to a few hundred documents per language, drawn by
+    a hash of doc_id. The bound holds per language, so the driver receives an amount that
     grows with the number of languages only.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
@@ -166,8 +212,9 @@ def labelled_samples(labelled: DataFrame) -> dict[str, bytes]:
     wanted = 4 * SAMPLE_BYTES // EXCERPT
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, wanted / n))])[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
     rows = usable.where(draw < share).select(
-        "lang", F.lower(F.substring("text", 1, EXCERPT)).cast("binary").alias("text"), draw.alias("draw")).collect()
+        "lang", F.lower(F.substring(F.col("text"), start, F.lit(EXCERPT))).cast("binary").alias("text"), draw.alias("draw")).collect()
     samples: dict[str, bytes] = {}
     for r in sorted(rows, key=lambda r: (r["draw"], r["text"])):
         samples[r["lang"]] = (samples.get(r["lang"], b"") + b" " + bytes(r["text"]))[:SAMPLE_BYTES]
@@ -202,14 +249,14 @@ def document_languages(spark, source_dir: str) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no letter; a null ``lang`` is set to the identified language.
+    """``docs`` without the texts that have no letter, with the identified language of each as ``lang``.
 
-    If nothing labelled exists to learn from, it stays null.
+    A bounded sample of the labels that ``docs`` has is learnt from. Wrong labels of other
+    texts are put right; a text of the sample resembles its own label most. If there are
+    no labels, ``lang`` stays null.
     """
     told = docs.where(F.col("text").rlike(r"\p{L}"))
-    model = LanguageModel.train(labelled_samples(docs))
-    if not model.languages:
+    model = LanguageModel.train(labelled_samples(docs)) if docs.where(F.col("lang").isNotNull()).head(1) else None
+    if model is None or not model.languages:
         return told
-    unlabelled = told.withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
-    identified = language_column(docs.sparkSession, model, "_unlabelled")["lang"]
-    return unlabelled.withColumn("lang", F.coalesce("lang", identified)).select(*docs.columns)
+    return told.withColumn("lang", language_column(docs.sparkSession, model)["lang"]).select(*docs.columns)

@@ -1,5 +1,6 @@
 """Language, rules, classifier, licenses, personal data, mixing and pieces on small texts."""
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -38,15 +39,29 @@ def test_phrases_equal_plain_search(monkeypatch):
     samples = {lang: made_up_text(rng, lang, 300).encode() for lang in WORDS}
     model = langid.LanguageModel.train(samples)
     texts = [made_up_text(rng, rng.choice(["en", "de"]), rng.randrange(1, 90)) + rng.choice(["", " qqq", " ça"])
-             for _ in range(40)]
+             for _ in range(40)] + ["Alle " * 2000]
     folded = lambda b: bytes(langid._FOLD[np.frombuffer(b, np.uint8)])
     joined = np.frombuffer("".join(texts).encode(), np.uint8)
     got = model.phrases(joined, np.cumsum([len(t.encode()) for t in texts]))
     for k, lang in enumerate(model.languages):
         for i, text in enumerate(texts):
-            data = folded(text.encode())
-            windows = [data[a:a + langid.WINDOW] for a in range(0, len(data), langid.WINDOW)]
-            assert got[k, i] == sum(longest_pieces(folded(samples[lang]), w) for w in windows)
+            assert got[k, i] == longest_pieces(folded(samples[lang]), folded(text.encode()))
+
+
+def test_size_of_a_language():
+    rng = random.Random(5)
+    sample = made_up_text(rng, "de", 9000).encode()[:langid.SAMPLE_BYTES]
+    assert len(sample) == langid.SAMPLE_BYTES and len(pickle.dumps(langid.LanguageModel.train({"de": sample}))) < 1 << 20
+
+
+def test_samples_come_from_whole_texts(spark):
+    # Made-up texts that begin with a notice in another language than theirs.
+    rng = random.Random(16)
+    rows = [(i, made_up_text(rng, "en" if lang == "de" else "de", 200) + made_up_text(rng, lang, 4000), lang)
+            for i, lang in enumerate(["en", "de"] * 40)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(i, made_up_text(rng, lang), lang) for i, lang in enumerate(["en", "de"] * 20)], known.schema)
+    assert all(r.lang_pred == ["en", "de"][r.doc_id % 2] for r in langid.identify_languages(asked, known).collect())
 
 
 def test_language_of_unseen_texts(spark):
@@ -78,6 +93,15 @@ def test_undetermined_texts_are_dropped_and_others_labelled(spark):
     assert {(r.doc_id, r.lang) for r in langid.drop_undetermined(bare).collect()} == {(i, None) for i in range(100)}
 
 
+def test_wrong_labels_are_put_right(spark, monkeypatch):
+    monkeypatch.setattr(langid, "SAMPLE_BYTES", 4096)  # so that most texts aren't learnt from
+    rng = random.Random(17)
+    rows = [(i, made_up_text(rng, lang), "en" if i % 25 == 1 else lang) for i, lang in enumerate(["en", "de"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    right = sum(r.lang == ["en", "de"][r.doc_id % 2] for r in langid.drop_undetermined(docs).collect())
+    assert right > 395 > sum(lang == ["en", "de"][i % 2] for i, _, lang in rows)
+
+
 # --- counts and rules ----------------------------------------------------------
 
 def plain_counts(text):
