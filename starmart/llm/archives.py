@@ -17,8 +17,9 @@ the table of packages has those of the tasks that succeeded, so a task that is l
 and run again leaves at most an unlisted file.
 
 Defined results for odd input: a null payload is an empty one; a null address is
-written as ``about:blank``; repeated page ids give a record each; an empty table
-gives no packages and an empty result.
+written as ``about:blank``; repeated page ids give a record each; a page without
+page_id is named by its payload's digest, comes back without one, and no other page
+refers to it; an empty table gives no packages and an empty result.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import SPREAD
+from starmart.sources.filesystems import open_file_system
 from starmart.storage import materialize, run_dir
 
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
@@ -49,6 +50,8 @@ RANGE_BYTES = 8 << 20
 #: Payloads of at least this size are stored once.
 MIN_REVISIT_BYTES = 0
 _PAGE, _DATE = "urn:page:", "2000-01-01T00:00:00Z"
+#: Begins the name of a page without page_id; its payload's digest follows.
+_UNNUMBERED = "sha1:"
 _END, _END64, _LOCATOR64, _ENTRY, _LOCAL = (b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2", b"PK\3\4")
 _MAX16, _MAX32 = 0xFFFF, 0xFFFFFFFF
 
@@ -60,13 +63,13 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One gzip member with a response, or with a revisit record that leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{_PAGE}{page_id}>", f"WARC-Date: {_DATE}",
+        f"WARC-Record-ID: <{_PAGE}{_UNNUMBERED + digest(payload) if page_id is None else page_id}>", f"WARC-Date: {_DATE}",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha1:{digest(payload)}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -90,7 +93,8 @@ def read_record(member: bytes) -> dict:
     revisit = warc["warc-type"] == "revisit"
     if not revisit and digest(payload) != label:
         raise ValueError(f"payload of {warc['warc-record-id']} doesn't match its digest")
-    number = lambda name: int(warc[name].strip("<>").removeprefix(_PAGE)) if name in warc else None
+    name_of = lambda header: warc.get(header, _UNNUMBERED).strip("<>").removeprefix(_PAGE)
+    number = lambda header: None if name_of(header).startswith(_UNNUMBERED) else int(name_of(header))
     return {"page_id": number("warc-record-id"), "url": warc["warc-target-uri"], "record_type": warc["warc-type"],
             "payload_bytes": int(_headers(http)["content-length"]), "payload_digest": label,
             "refers_to": number("warc-refers-to"), "payload": None if revisit else payload}
@@ -190,7 +194,7 @@ def stored_members(file, size: int) -> dict[str, tuple[int, int]]:
 
 
 def _open(path: str):
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = open_file_system(path)
     return system.open_input_file(inner)
 
 
@@ -209,13 +213,13 @@ def mark_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     latest = rows.where(F.octet_length("payload") >= min_bytes).groupBy("hash", "sub").agg(
         F.max("page_id").alias("last")).withColumn("last", F.max("last").over(Window.partitionBy("hash")))
     return rows.join(latest, ["hash", "sub"], "left").select(
-        "page_id", "url", "payload", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("refers_to"))
+        "page_id", "url", "payload", F.when(~F.col("last").eqNullSafe(F.col("page_id")), F.col("last")).alias("refers_to"))
 
 
 def write_packages(records: DataFrame, folder: str) -> DataFrame:
     """Write (page_id, url, payload, refers_to) as packages; the table (path, size) of them."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = fs.FileSystem.from_uri(folder)
+        system, inner = open_file_system(folder)
         system.create_dir(inner)
         writer, name = None, ""
         listed = lambda: pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "size": [writer.size]})

@@ -9,14 +9,15 @@ remaining norms, so nearly all pairs are given up after the first axes. Pairs th
 stay are decided by the cosine of the original vectors in double precision.
 
 The axes only order the work, any rotation gives the same links. They are fitted to
-at most ``AXES_SAMPLE`` vectors.
+at most ``AXES_SAMPLE`` vectors of the most frequent length; vectors of other lengths
+keep their own axes.
 
 Equal vectors of a label are compared once, whatever their number. A tile reports
 per vector how many links it saw and one member of its group, not the pairs.
 
 Defined results for odd input: vectors that are null, empty, zero, hold null or
-non-finite components, have no label or another length than most link with
-nothing; rows that repeat a vec_id count as further vectors; an empty table gives
+non-finite components or have no label link with nothing; vectors of different
+lengths don't link; rows that repeat a vec_id count as further vectors; an empty table gives
 an empty result.
 """
 
@@ -85,12 +86,13 @@ def linked_pairs(vectors: np.ndarray, axes: np.ndarray, rows: np.ndarray, column
 def _link_tile(axes: np.ndarray, threshold: float):
     def run(tile: pa.Table) -> pa.Table:
         vectors = np.stack(tile["embedding"].to_numpy()).astype(np.float64)
+        turn = axes if len(axes) == vectors.shape[1] else np.eye(vectors.shape[1])
         rep, copies, side = (tile[c].to_numpy() for c in ("rep", "copies", "side"))
         rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         if not len(columns):  # one block with itself
             columns = rows
         root, links = np.arange(len(rep)), np.zeros(len(rep), np.int64)
-        for i, j in linked_pairs(vectors, axes, rows, columns, threshold):
+        for i, j in linked_pairs(vectors, turn, rows, columns, threshold):
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             root = merge_links(root, i, j)
@@ -112,14 +114,14 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFr
         F.desc("n"), "width").first()
     if width is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.where(F.size("embedding") == width["width"])
-    sample = usable.where(F.rand(0) < AXES_SAMPLE / width["n"]).select("embedding").limit(AXES_SAMPLE).toArrow()
+    sample = usable.where(F.size("embedding") == width["width"]).where(F.rand(0) < AXES_SAMPLE / width["n"]).select("embedding").limit(AXES_SAMPLE).toArrow()
     axes = principal_axes(np.array(sample["embedding"].to_pylist() or np.eye(width["width"]), np.float64))
 
-    distinct = materialize(usable.groupBy("label", "embedding").agg(
+    length = F.size("embedding").alias("length")
+    distinct = materialize(usable.groupBy("label", length, "embedding").agg(
         F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "distinct_vectors")
-    tiles = pair_tiles(distinct, ["label"], "rep", BLOCK)
-    links = materialize(tiles.groupBy("label", "tile").applyInArrow(
+    tiles = pair_tiles(distinct, ["label", "length"], "rep", BLOCK)
+    links = materialize(tiles.groupBy("label", "length", "tile").applyInArrow(
         _link_tile(axes, threshold), "rep long, links long, other long"), "vector_links")
     members = component_members(links, "rep", "other")
     groups = distinct.join(links.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left").join(

@@ -11,7 +11,8 @@ partitions and sorted by another hash, which is a random order of the whole resu
 Built-in functions only.
 
 Defined results for odd input: documents without a source are a source of their
-own; repeated rows are drawn alike; given sources that don't occur leave their share
+own; documents without a doc_id, or with the same one, are drawn by all their columns,
+so only rows that are equal in everything are drawn alike; given sources that don't occur leave their share
 to the others; an empty table gives an empty result.
 """
 
@@ -91,12 +92,13 @@ def mix_sources(docs: DataFrame, shares: dict[str, float] | None = None, temper:
     rates = repetition_rates(docs, shares or {}, temper, total)
     # The planner knows the written table's size: it broadcasts few rates and
     # shuffles by (source, sub-key) for many.
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"]) & (_sub_key() == F.col("_sub")))
-    draw = uniform("doc_id", seed=seed)
+    row = F.xxhash64(*docs.columns).alias("_row")
+    drawn = docs.select("*", row).join(rates, docs["source"].eqNullSafe(rates["_source"]) & (_sub_key() == F.col("_sub")))
+    draw = uniform("_row", seed=seed)
     # As many copies as cumulative probabilities are passed by the draw.
     times = F.size(F.filter("_thresholds", lambda p: p <= draw))
     copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(0), times))).where(F.col("_copy") > 0)
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy")
+    place = F.xxhash64(F.lit(seed + 1), "_row", "_copy")
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
 
 

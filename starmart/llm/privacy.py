@@ -58,7 +58,7 @@ SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.95
 #: Matches, and characters, of a text that are handled together.
 BLOCK, PIECE = 256, 512
-_TERM = r"\p{L}{3,}"
+_TERM = r"\p{L}+"
 _NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 

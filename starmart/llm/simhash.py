@@ -179,14 +179,19 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     """(doc_id, fp, component_id) per row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links of at most
-    ``max_bits`` differing bits, the document itself included.
+    ``max_bits`` differing bits, the document itself included; null if no document
+    of the group has an id.
     """
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marked = materialize(fingerprints(numbered, shingle_words), "fingerprints")
-    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct_fingerprints")
-    members = component_members(link_fingerprints(distinct, max_bits), "node", "other")
-    groups = distinct.join(members, distinct["rep"] == members["node"], "left").select(
-        "fp", F.coalesce("component", "rep").alias("component_id"))
+    distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
+    # Linked by fingerprint, which also documents without an id have.
+    links = link_fingerprints(distinct.select("fp", F.col("fp").alias("rep")), max_bits)
+    members = component_members(links, "node", "other")
+    grouped = materialize(distinct.join(members, distinct["fp"] == members["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("group")), "fingerprint_groups")
+    least = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    groups = spread_join(grouped, least, ["group"], "fp").select("fp", "component_id")
     return spread_join(marked, groups, ["fp"], "doc_id").select("doc_id", "fp", "component_id")
 
 

@@ -47,10 +47,11 @@ def votes() -> dict[str, Column]:
     length = _share("word_chars", "n_words")
     symbols, capitals = _share("n_symbols", "n_words"), _share("n_capitals", "n_letters")
     lines, repeats = _share("n_dup_lines", "n_lines"), _share("n_repeat_words", "n_words")
-    ends, variety = _share("n_sentence_ends", "n_words"), _share("n_distinct_words", "n_words")
-    letters, n = _share("n_letters", "word_chars"), F.col("n_words")
+    ends = _share("n_sentence_ends", "n_words")
+    # Longer texts repeat more words; the ratio of the logarithms hardly depends on length.
+    variety = F.log(F.greatest("n_distinct_words", F.lit(1))) / F.log(F.greatest("n_words", F.lit(2)))
+    letters = _share("n_letters", "word_chars")
     return {
-        "long_enough": _vote(n, n >= 80, n < 20),
         "word_length": _vote(length, length.between(3, 10), (length < 2) | (length > 15)),
         "few_symbols": _vote(symbols, symbols < 0.02, symbols > 0.1),
         "letters": _vote(letters, letters > 0.9, letters < 0.8),
@@ -58,7 +59,7 @@ def votes() -> dict[str, Column]:
         "own_lines": _vote(lines, lines < 0.05, lines > 0.3),
         "own_phrases": _vote(repeats, repeats < 0.15, repeats > 0.4),
         "sentences": _vote(ends, ends.between(0.02, 0.3), ends > 0.6),
-        "variety": _vote(variety, (variety > 0.3) & (n >= 20), (variety < 0.1) & (n < 2000)),
+        "variety": _vote(variety, variety > 0.7, variety < 0.5),
     }
 
 

@@ -40,6 +40,13 @@ def test_no_pages(spark, scratch):
     assert round_trip(spark.createDataFrame([], SCHEMA), scratch)[1] == {}
 
 
+def test_pages_without_id(spark, scratch):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "v", "a"), (3, "w", "a"), (None, None, None)], SCHEMA)
+    got = archives.read_packages(archives.write_packages(archives.mark_revisits(pages), scratch)).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.payload_bytes) for r in got) == [
+        (0, "response", 0), (0, "revisit", 1), (0, "revisit", 1), (3, "response", 1)]
+
+
 def test_small_ranges_and_packages(spark, scratch, monkeypatch):
     monkeypatch.setattr(archives, "PACKAGE_BYTES", 3000)
     monkeypatch.setattr(archives, "RANGE_BYTES", 700)

@@ -11,11 +11,11 @@ SCHEMA = "vec_id long, embedding array<float>, label int"
 
 def plain(rows, threshold):
     usable = {i: (np.array(v, float), label) for i, v, label in rows
-              if label is not None and v and None not in v and len(v) == 8 and np.isfinite(v).all() and any(v)}
+              if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     links = {i: set() for i, *_ in rows}
     for i, (a, x) in usable.items():
         for j, (b, y) in usable.items():
-            if i != j and x == y and a @ b / math.sqrt((a @ a) * (b @ b)) >= threshold:
+            if i != j and x == y and len(a) == len(b) and a @ b / math.sqrt((a @ a) * (b @ b)) >= threshold:
                 links[i].add(j)
     out = {}
     for i in links:
@@ -37,7 +37,8 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
         rows.append((i, [float(x) for x in np.float32(vector)], int(i % 12 > 7)))
     nan, inf = float("nan"), float("inf")
     rows += [(900, None, 1), (901, [], 1), (902, [0.0] * 8, 1), (903, [nan] * 8, 1), (904, [inf] + [1.0] * 7, 1),
-             (905, [None] + [1.0] * 7, 1), (906, rows[0][1], None), (907, [1.0] * 3, 1)]
+             (905, [None] + [1.0] * 7, 1), (906, rows[0][1], None), (907, [1.0] * 3, 1),
+             (908, [1.1, 1.0, 1.0], 1), (909, [1.0] * 3, 1), (910, [1.0] * 2, 1)]
     got = {r.vec_id: (r.n_links, r.component_id)
            for r in embeddings.embedding_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == plain(rows, embeddings.THRESHOLD)

@@ -70,6 +70,13 @@ def test_rows_without_id_are_compared(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (7, b), (8, c), (8, d)]))
 
 
+def test_groups_of_documents_without_id(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(None, a), (None, a), (None, b), (7, b), (9, b)]
+    groups = simhash.simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 0), (0, 7), (7, 7), (9, 7)]
+
+
 def test_no_documents(spark, no_docs):
     assert simhash.simhash_groups(no_docs).count() == 0
     assert simhash.drop_near_duplicates(no_docs).count() == 0

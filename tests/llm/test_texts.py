@@ -134,6 +134,12 @@ def test_rules_find_the_bad_texts_without_labels(spark):
     assert weak_rules.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_low_variety_counts_at_any_length(spark):
+    counts = spark.createDataFrame([(n, n * 6, 0, 0, 0, d, n * 6, 0, n // 10, 9) for n, d in (
+        (100, 8), (100, 70), (5000, 40), (5000, 1500), (50000, 60), (50000, 5000))], ", ".join(f"{f} long" for f in textstats.FIELDS))
+    assert [r[0] for r in counts.select(weak_rules.votes()["variety"]).collect()] == [-1, 1] * 3
+
+
 def test_accuracies_are_recovered_from_votes():
     rng = np.random.default_rng(3)
     truth = rng.random(20000) < .7
@@ -343,6 +349,12 @@ def test_sources_meet_their_weights(spark):
         mixing.mix_sources(docs, {"a": .7, "b": .6})
 
 
+def test_documents_without_id_are_drawn_apart(spark):
+    docs = spark.range(4000).selectExpr("CAST(NULL AS long) AS doc_id", "string(id) AS text", "IF(id % 4 = 0, 'a', 'b') AS source")
+    counts = {r.source: r["count"] for r in mixing.mix_sources(docs, {"a": .5, "b": .5}).groupBy("source").count().collect()}
+    assert all(abs(counts[s] - 2000) < 250 for s in "ab")
+
+
 def test_poisson_counts(spark):
     draws = spark.range(20000).select(F.size(F.filter(
         mixing.poisson_thresholds(F.lit(1.7)), lambda p: p <= mixing.uniform("id", seed=1))).alias("k"))
