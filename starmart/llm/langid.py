@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 SAMPLE_BYTES = 1 << 15
 EXCERPT = 1024
 WINDOW = 256
+#: Places tried at once for a state's transitions.
+SHIFTS = 32
 #: Bytes of text parsed together.
 SLAB = 1 << 22
 #: Byte values by symbol: letters and non-ASCII bytes stand for themselves, all else for a blank.
@@ -85,20 +87,19 @@ class Automaton:
         self.fresh = np.full(size, self.fresh_state, np.int32)
         self.fresh[list(steps[0])] = list(steps[0].values())
         steps[0] = dict(enumerate(self.fresh.tolist()))  # a text's first phrase ends none before it
-        room = 2 * sum(map(len, steps)) + 2 * size + WINDOW
+        room = 4 * sum(map(len, steps)) + 2 * size + 2 * WINDOW
         free = np.ones(room, bool)
         self.base, self.owner = np.zeros(len(steps) + 1, np.int32), np.full(room, -1, np.int32)
         self.target = np.zeros(room, np.int32)
-        at, shifts = 0, np.arange(WINDOW)[:, None]
+        at, shifts = 0, np.arange(SHIFTS)[:, None]
         for state in sorted(range(len(steps)), key=lambda state: -len(steps[state])):
             if len(steps[state]) < 2:
                 break
             symbols = np.fromiter(steps[state], np.int32)
-            start = at
-            while not (fits := free[start + shifts + symbols].all(axis=1)).any():
-                start += WINDOW
-            self._place(state, start + int(fits.argmax()), symbols, steps[state], free)
-            at += int(free[at:].argmax())
+            # Never back to where one didn't fit: states with one transition fill the gaps.
+            while not (fits := free[at + shifts + symbols].all(axis=1)).any():
+                at += SHIFTS
+            self._place(state, at + int(fits.argmax()), symbols, steps[state], free)
         # States with one transition fit into any gap.
         single = [(state, *next(iter(step.items()))) for state, step in enumerate(steps) if len(step) == 1]
         gaps = size + np.flatnonzero(free[size:])[:len(single)]
@@ -215,12 +216,29 @@ def labelled_samples(labelled: DataFrame) -> dict[str, bytes]:
     start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
     rows = usable.where(draw < share).select(
         "lang", F.lower(F.substring(F.col("text"), start, F.lit(EXCERPT))).cast("binary").alias("text"), draw.alias("draw")).collect()
+    drawn = [(r["lang"], bytes(r["text"])) for r in sorted(rows, key=lambda r: (r["draw"], r["text"]))]
+    return _joined(_told_alike(drawn[::2], drawn[1::2]) + _told_alike(drawn[1::2], drawn[::2]), SAMPLE_BYTES)
+
+
+def _joined(excerpts: list[tuple[str, bytes]], most: int) -> dict[str, bytes]:
+    """One sample per language of ``most`` bytes at most from (lang, text)."""
     samples: dict[str, bytes] = {}
-    for r in sorted(rows, key=lambda r: (r["draw"], r["text"])):
-        samples[r["lang"]] = (samples.get(r["lang"], b"") + b" " + bytes(r["text"]))[:SAMPLE_BYTES]
+    for lang, text in excerpts:
+        samples[lang] = (samples.get(lang, b"") + b" " + text)[:most]
     return samples
 
 
+def _told_alike(excerpts: list[tuple[str, bytes]], others: list[tuple[str, bytes]]) -> list[tuple[str, bytes]]:
+    """Those ``excerpts`` that the ``others`` don't place in another language than their label.
+
+    A text may quote another language at any place, which its label doesn't tell.
+    """
+    model = LanguageModel.train(_joined(others, SAMPLE_BYTES // 4))
+    found = model.identify(pa.array([text for _, text in excerpts], pa.binary())).field("lang").to_pylist()
+    return [(lang, text) for (lang, text), told in zip(excerpts, found, strict=True)
+            if told == lang or lang not in model.languages]
+
+
 def language_column(spark, model: LanguageModel, text: str = "text") -> Column:
     """Struct (lang, score) of a text column."""
     shared = spark.sparkContext.broadcast(model)
