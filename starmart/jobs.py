@@ -19,6 +19,7 @@ from starmart.plans import graph as gr
 from starmart.plans import places as pl
 from starmart.plans import quality as qa
 from starmart.plans import rating_periods as pe
+from starmart.plans import recommendations as rc
 from starmart.plans import reports as rp
 from starmart.plans import sentiment as st
 from starmart.plans import sentiment_model as sm
@@ -570,3 +571,20 @@ def friend_core_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 def business_rating_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods between the turning points of each business's rating."""
     return pe.business_rating_periods(Sources(spark, source_dir).reviews)
+
+
+def recommend_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten open businesses per member that most of the member's friends like."""
+    s = Sources(spark, source_dir)
+    return rc.recommend_businesses(s.friendships, s.reviews, s.businesses)
+
+
+def fair_business_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating per business, and what it would be from average authors."""
+    return rc.fair_business_ratings(Sources(spark, source_dir).reviews)
+
+
+def warehouse_review_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many reviews reach each fact table, and what stops the others."""
+    s = Sources(spark, source_dir)
+    return qa.review_losses(s.reviews, s.members, s.elite_years, s.businesses)

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import missing_profile, union_all, validation_counts
 from starmart.operators.skew import spread_join
+from starmart.plans.user_mart import user_review_totals
 from starmart.storage import materialize
 
 REVIEW_COLUMNS = [
@@ -178,3 +179,26 @@ def review_rating_history(reviews: DataFrame) -> DataFrame:
     return versions.select(
         "review_id", F.row_number().over(by_date).alias("version"), "stars",
         F.col("date").alias("valid_from"), F.lead("date").over(by_date).alias("valid_to"))
+
+
+def review_losses(reviews: DataFrame, members: DataFrame, elite_years: DataFrame, businesses: DataFrame) -> DataFrame:
+    """(table_name, outcome, reviews): how many review rows reach each fact table, and what stops the others.
+
+    Outcomes are decided per author and per business, not per review.
+    """
+    def known(df: DataFrame, key: str, *flags: Column) -> DataFrame:
+        return df.groupBy(key).agg(F.lit(True).alias("known"), *flags)
+
+    def outcomes(table: str, decided: DataFrame, names: list[str]) -> DataFrame:
+        counts = decided.agg(*[F.coalesce(F.sum(F.when(F.col("outcome") == n, F.col("n"))), F.lit(0)).cast("bigint").alias(n) for n in names])
+        return counts.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
+            F.struct(F.lit(n).alias("outcome"), F.col(n).alias("reviews")) for n in names])).alias("o")).select("table_name", "o.*")
+
+    named = F.coalesce(F.max(F.col("name").isNotNull() & F.col("member_since").isNotNull()), F.lit(False)).alias("named")
+    authors = user_review_totals(reviews, elite_years).join(known(members, "user_id", named), "user_id", "left")
+    rated = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).join(known(businesses, "business_id"), "business_id", "left")
+    return outcomes("fact_user", authors.withColumn("outcome", F.when(F.col("known").isNull(), "unknown_user").when(
+        ~F.col("named"), "not_in_dim_user").when(F.col("elite_years") == 0, "no_elite_review").otherwise("loaded")),
+        ["unknown_user", "not_in_dim_user", "no_elite_review", "loaded"]).unionByName(
+        outcomes("fact_business", rated.withColumn("outcome", F.when(F.col("known").isNull(), "unknown_business").otherwise("loaded")),
+                 ["unknown_business", "loaded"]))

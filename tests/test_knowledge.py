@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import binning
 from starmart.operators.nearby import near_pairs
-from starmart.plans import category_rules, places, rating_periods
+from starmart.plans import category_rules, history, places, rating_periods, recommendations
 from starmart.schemas import source_schema
 from starmart.sources.tables import Sources
 
@@ -112,6 +112,37 @@ def test_edges_of_small_histograms():
     assert binning.most_telling_edges(np.array([[1, 1]] * 4)) == (1, 2)
 
 
+def test_fair_ratings_solve_the_equations(spark):
+    rng = random.Random(8)
+    rows = [(f"u{rng.randrange(40)}", "hot" if rng.random() < .3 else f"b{rng.randrange(25)}", rng.randrange(1, 6)) for _ in range(600)]
+    reviews = spark.createDataFrame([*rows, ("u1", "b1", None), ("u1", "unrated", None)], "user_id string, business_id string, stars int")
+    users, businesses = ({x: i for i, x in enumerate(sorted({r[k] for r in rows}))} for k in (0, 1))
+    design, mean = np.zeros((len(rows), len(users) + len(businesses))), np.mean([r[2] for r in rows])
+    for i, (u, b, _) in enumerate(rows):
+        design[i, users[u]] = design[i, len(users) + businesses[b]] = 1
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (np.array([r[2] for r in rows]) - mean))
+    got = {r.business_id: r for r in recommendations.fair_business_ratings(reviews).collect()}
+    assert set(got) == set(businesses)
+    assert all(abs(got[b].fair_stars - mean - effects[len(users) + i]) < 1e-3 for b, i in businesses.items())
+    assert recommendations.fair_business_ratings(reviews.limit(0)).count() == 0
+
+
+def test_versions_of_businesses(spark, scratch):
+    def dump(day, *rows):
+        df = spark.createDataFrame(list(rows), "business_id string, name string, stars double")
+        return {tuple(map(str, r)) for r in history.apply_dump(spark, scratch, day, df).select(
+            "business_id", "name", "valid_from", "valid_to").collect()}
+
+    nan = float("nan")
+    dump("2020-01-01", ("same", "a", nan), ("same", "a", nan), ("gone", "b", 1.0), ("back", None, 1.0), ("new name", "d", 1.0))
+    dump("2021-01-01", ("same", "a", nan), ("new name", "e", 1.0), ("late", "f", 1.0))
+    last = "2022-01-01", ("same", "a", nan), ("new name", "e", 1.0), ("late", "f", 2.0), ("back", None, 1.0)
+    expected = {("same", "a", "2020-01-01", "None"), ("gone", "b", "2020-01-01", "2021-01-01"), ("back", "None", "2020-01-01", "2021-01-01"),
+                ("back", "None", "2022-01-01", "None"), ("new name", "d", "2020-01-01", "2021-01-01"), ("new name", "e", "2021-01-01", "None"),
+                ("late", "f", "2021-01-01", "2022-01-01"), ("late", "f", "2022-01-01", "None")}
+    assert dump(*last) == expected == dump(*last) == dump("2021-01-01", ("old", "x", 1.0))
+
+
 def test_no_businesses(spark):
     none = spark.createDataFrame([], source_schema("businesses"))
     assert places.nearby_rivals(none).count() == places.link_listings(none).count() == 0
