@@ -2,8 +2,8 @@
 
 A run writes every table into a folder of its own. Tables that depend on others
 (the quarter dimension and the finished business fact) are built from the written
-staged fact, which also cuts the plan's lineage. Missing values are counted on the way,
-and the run's tables replace those of the run before at once.
+staged fact, which also cuts the plan's lineage. One job then counts the missing values of
+all tables, and the run's tables replace those of the run before at once.
 A run that was stopped goes on when it is started again with its id.
 """
 
@@ -13,10 +13,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.audit import PROFILE_DDL, missing_columns, missing_profile, preview, union_all
+from starmart.operators.audit import missing_profile, preview, union_all
 from starmart.plans import business_mart as bm
 from starmart.plans import sentiment as st
 from starmart.plans import user_mart as um
@@ -98,24 +98,20 @@ def write_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFram
     ``profiles`` of other tables join the audit.
 
     Tables that need no other one are written side by side, ``TOGETHER`` at a time, since
-    few of them keep a cluster busy. Missing values are counted while a table is written;
-    only tables that an earlier attempt has finished are read for it.
+    few of them keep a cluster busy. Missing values are counted in the written tables.
+    ``DataFrame.observe`` would save that read, but a session that has used it can't apply
+    freshly trained Spark ML models any more: their summaries hold the session, which Spark
+    then fails to serialize.
     """
-    tables, profiles, counted = set(tables), list(profiles), []
+    tables = set(tables)
     audited = tables if audit is None else set(audit)
     finishers = {"dim_quarter": bm.dim_quarter, "fact_business": bm.fact_business}
     needed = sorted(tables | ({"fact_business_stage"} if finishers.keys() & tables else set()), key=WAREHOUSE_TABLES.index)
 
     def write(name: str) -> None:
-        if store.has(name, run_id):
-            if name in audited:
-                profiles.append(missing_profile(store.read(name, run_id), name))
-            return
-        df = finishers[name](store.read("fact_business_stage", run_id)) if name in finishers else builders[name]()
-        counts = Observation()
-        store.write(name, df.observe(counts, *missing_columns(df)), run_id)
-        if name in audited:
-            counted.extend((name, column, missing) for column, missing in counts.get.items())
+        if not store.has(name, run_id):
+            df = finishers[name](store.read("fact_business_stage", run_id)) if name in finishers else builders[name]()
+            store.write(name, df, run_id)
 
     for ready in ([n for n in needed if n not in finishers], [n for n in needed if n in finishers]):
         pool = ThreadPoolExecutor(TOGETHER)
@@ -126,7 +122,8 @@ def write_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFram
                     on_table(name)
         finally:
             pool.shutdown(cancel_futures=True)
-    store.write(AUDIT_TABLE, union_all([store.spark.createDataFrame(counted, PROFILE_DDL), *profiles]).coalesce(1), run_id)
+    found = [missing_profile(store.read(name, run_id), name) for name in needed if name in audited]
+    store.write(AUDIT_TABLE, union_all([*found, *profiles]).coalesce(1), run_id)
 
 
 def replace_tables(store: TableStore, builders: Mapping[str, Callable[[], DataFrame]], tables: Iterable[str],

@@ -1,6 +1,8 @@
 """The warehouse job: keys agree, reruns are identical, a stopped run resumes."""
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from starmart.plans import warehouse as wh
 from starmart.sources.tablestore import TableStore, new_run_id
@@ -87,3 +89,10 @@ def test_half_written_versions_are_ignored_and_redone(spark, small_dir, scratch)
     assert {r.k: r.v for r in table.read().collect()} == {"a": 1}
     assert table.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), "two")
     assert {r.k: r.v for r in table.read().collect()} == {"a": 2}
+
+
+def test_models_trained_after_a_build_can_be_applied(spark, small_dir, scratch):
+    wh.build(spark, small_dir, str(scratch), ["dim_since"]).collect()
+    rows = spark.createDataFrame([(Vectors.dense(float(i)), float(i > 4)) for i in range(10)], ["features", "label"])
+    scored = LogisticRegression().fit(rows).transform(rows)
+    assert scored.where("prediction = label").count() == 10
