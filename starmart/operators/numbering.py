@@ -1,8 +1,9 @@
-"""Global row numbering without sending every row, or any hot group, to one task."""
+"""Numbers for rows and for texts, without sending every row, or any hot group, to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,3 +49,18 @@ def ordered_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "r
     )
     joined = tagged.join(offsets, "_part")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name))
+
+
+def text_codes(texts: DataFrame, bits: int = 64) -> Callable[[str], Column]:
+    """A function of a column's name that gives each of the distinct ``texts`` a number of its own.
+
+    The numbers are hashes of ``bits`` bits, which take a third of the room of a long id and
+    need no join. If two texts share one, all are hashed anew. Null stays null.
+    """
+    def code(column: str, seed: int) -> Column:
+        return F.when(F.col(column).isNotNull(), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(column)), 64 - bits))
+
+    for seed in count():
+        codes = texts.dropna().select(code(texts.columns[0], seed).alias("code"))
+        if codes.groupBy("code").count().where("count > 1").isEmpty():
+            return lambda column, seed=seed: code(column, seed)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -127,6 +128,27 @@ def test_fair_ratings_solve_the_equations(spark):
     assert recommendations.fair_business_ratings(reviews.limit(0)).count() == 0
 
 
+def test_recommendations_of_popular_friends(spark):
+    rng = random.Random(9)
+    # Made-up members: everyone follows some of three friends who like most businesses.
+    friends = {(f"u{i}", f"star{j}") for i in range(60) for j in range(3) if rng.random() < .6}
+    friends |= {(f"u{rng.randrange(60)}", f"u{rng.randrange(60)}") for _ in range(90)}
+    rated = {(f"star{j}", f"b{i:02}") for i in range(70) for j in range(3) if rng.random() < .7}
+    rated |= {(f"u{rng.randrange(55)}", f"b{rng.randrange(70):02}") for _ in range(300)} | {("u3", f"b{i:02}") for i in range(0, 70, 2)}
+    stars = {pair: rng.choice([2, 4, 5, 5]) for pair in sorted(rated)}
+    expected = set()
+    for user in {u for u, _ in friends}:
+        liking = Counter(b for (who, b), n in stars.items() if n > 3 and who != user and (user, who) in friends and b != "b07" and (user, b) not in stars)
+        best = sorted(liking.items(), key=lambda x: (-x[1], x[0]))[:10]
+        expected |= {(user, i, b, n) for i, (b, n) in enumerate(best, 1)}
+    tables = (spark.createDataFrame(sorted(friends), "user_id string, friend_id string"),
+              spark.createDataFrame([(*pair, n) for pair, n in stars.items()], "user_id string, business_id string, stars int"),
+              spark.createDataFrame([(f"b{i:02}", int(i != 7)) for i in range(70)], "business_id string, is_open int"))
+    for popular in (0, 100, 10_000):
+        got = recommendations.recommend_businesses(*tables, popular=popular)
+        assert {tuple(r) for r in got.collect()} == expected
+
+
 def test_versions_of_businesses(spark, scratch):
     def dump(day, *rows):
         df = spark.createDataFrame(list(rows), "business_id string, name string, stars double")

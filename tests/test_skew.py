@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from starmart.operators.numbering import text_codes
 from starmart.operators.skew import hot_keys, spread_join
 
 
@@ -45,3 +46,9 @@ def test_global_numbering_with_a_crowded_value(spark):
     got = sorted(numbered, key=lambda r: r.n)
     assert [r.n for r in got] == list(range(1, 301))
     assert [(r.d, r.id) for r in got] == sorted((r.d, r.id) for r in numbered)
+
+
+def test_texts_get_codes_of_their_own(spark):
+    texts = spark.createDataFrame([(f"t{i}",) for i in range(25)] + [(None,)], "t string")
+    code = text_codes(texts, bits=8)
+    assert texts.select(code("t").alias("c")).where("c is not null").distinct().count() == 25
