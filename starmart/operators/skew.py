@@ -3,7 +3,8 @@
 A key that holds a large share of the rows makes one task of an ordinary shuffle
 join do that share of the work. ``spread_join`` deals every key's rows over
 sub-keys instead. ``hot_keys`` names the keys that hold more rows than an average
-shuffle partition; there are at most as many as partitions.
+shuffle partition; there are at most as many as partitions. ``DealtRows`` keeps rows
+that an iteration joins again and again, dealt once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.storage import materialize
+
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
     """Values of ``key`` holding more than 1 / ``partitions`` of the non-null rows.
@@ -70,3 +73,36 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     occurring = (rows if keys_from is None else keys_from).select(*keys, sub).distinct()
     present = occurring.join(lookup, list(keys))
     return dealt.join(present, [*keys, "_sub"], how).drop("_sub")
+
+
+#: Rows of one key that stay together in ``DealtRows``.
+CROWD = 50_000
+
+
+class DealtRows:
+    """Rows kept by ``key``, so that each join with a changing lookup moves only the lookup rows.
+
+    The rows of a key with more than ``crowd`` are dealt over several shares by a hash of
+    ``spread_by``, and its lookup rows are copied to each share. ``rows`` should be a
+    written table; those without a key are left out.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str, crowd: int = CROWD):
+        self.key = key
+        rows = rows.where(F.col(key).isNotNull())
+        self.crowded = materialize(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("_shares")).where(
+            F.col("_shares") > 1), "crowded_keys")
+        share = F.pmod(F.xxhash64(spread_by), F.coalesce("_shares", F.lit(1))).cast("int").alias("_share")
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Persisted, because a cached table keeps its partitioning, which a written one loses.
+        self.rows = rows.join(self.crowded, key, "left").select(*rows.columns, share).repartition(parts, key, "_share").persist()
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The rows with the columns of their key's rows in ``lookup``."""
+        shares = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)).alias("_share")
+        copies = lookup.join(self.crowded, self.key, "left").select(*lookup.columns, shares)
+        return self.rows.join(copies, [self.key, "_share"]).drop("_share")
+
+    def release(self) -> None:
+        """Free the memory that the rows take."""
+        self.rows.unpersist()

@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.components import component_members
-from starmart.operators.skew import hot_keys, spread_join
+from starmart.operators.numbering import text_codes
+from starmart.operators.skew import DealtRows, hot_keys, spread_join
 from starmart.storage import ensure_checkpoint_dir, materialize
 
 HLL_LG_K = 12
@@ -255,16 +256,24 @@ def two_hop_reach(friendships: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
 
 
 def friend_core_numbers(friendships: DataFrame) -> DataFrame:
-    """The largest k for which a vertex belongs to a group in which everyone has k friends."""
-    both = materialize(both_directions(undirected_edges(friendships)), "directed_edges")
-    now = materialize(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("k")), "core_estimates")
+    """The largest k for which a vertex belongs to a group in which everyone has k friends.
+
+    The steps work on numbers instead of ids, and the edges stay where they are: only
+    estimates and their counts move.
+    """
+    members = materialize(vertices(friendships), "vertices")
+    code = text_codes(members)
+    edges = materialize(both_directions(undirected_edges(
+        friendships.select(code("user_id").alias("user_id"), code("friend_id").alias("friend_id")))), "directed_edges")
+    told_by = DealtRows(edges, "dst", "src")
+    now = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("k")), "core_estimates")
     at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("k")))
     total, state = None, now.agg(F.sum("k")).first()[0]
     while state != total:
-        told = spread_join(both, now.select(F.col("id").alias("dst"), "k"), ["dst"], "src").groupBy("src", "k").agg(
-            F.count(F.lit(1)).alias("n"))
-        now = materialize(told.select("src", F.least("k", at_least).alias("h")).groupBy(F.col("src").alias("id")).agg(
+        told = told_by.join(now.select(F.col("src").alias("dst"), "k")).groupBy("src", "k").agg(F.count(F.lit(1)).alias("n"))
+        now = materialize(told.select("src", F.least("k", at_least).alias("h")).groupBy("src").agg(
             F.max("h").cast("int").alias("k")), "core_estimates")
         total, state = state, now.agg(F.sum("k")).first()[0]
-    return vertices(friendships).join(now, "id", "left").select(
+    told_by.release()
+    return members.withColumn("src", code("id")).join(now, "src", "left").select(
         F.col("id").alias("user_id"), F.coalesce("k", F.lit(0)).alias("core_number"))

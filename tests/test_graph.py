@@ -148,3 +148,10 @@ def test_core_numbers_equal_peeling(spark, sf_dir):
     for df, edges in ((friendships(spark, EDGES + circle), EDGES + circle), (table, [(r[0], r[1]) for r in table.collect()])):
         verts, adj, _ = brute(edges)
         assert {r.user_id: r.core_number for r in gr.friend_core_numbers(df).collect()} == cores(verts, adj)
+
+
+def test_core_numbers_move_no_ids(spark, monkeypatch):
+    written, write = {}, gr.materialize
+    monkeypatch.setattr(gr, "materialize", lambda df, job: written.setdefault(job, df.dtypes) and write(df, job))
+    assert gr.friend_core_numbers(friendships(spark, EDGES)).count() == 9
+    assert all(kind != "string" for job in ("directed_edges", "core_estimates") for _, kind in written[job])

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from starmart.operators.numbering import text_codes
-from starmart.operators.skew import hot_keys, spread_join
+from starmart.operators.skew import DealtRows, hot_keys, spread_join
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,15 @@ def test_global_numbering_with_a_crowded_value(spark):
     assert [(r.d, r.id) for r in got] == sorted((r.d, r.id) for r in numbered)
 
 
+def test_dealt_rows_equal_plain_join(frames):
+    big, small = frames
+    dealt = DealtRows(big, "k", "v", crowd=5)
+    plain = Counter(map(tuple, big.join(small, "k").select("k", "v", "label").collect()))
+    assert Counter(map(tuple, dealt.join(small).select("k", "v", "label").collect())) == plain
+    assert dealt.rows.where("k = 'hot'").select("_share").distinct().count() == 12
+    dealt.release()
+
+
 def test_texts_get_codes_of_their_own(spark):
     texts = spark.createDataFrame([(f"t{i}",) for i in range(25)] + [(None,)], "t string")
     code = text_codes(texts, bits=8)
