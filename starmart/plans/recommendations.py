@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import ordered_row_number, text_codes
-from starmart.operators.skew import spread_join
+from starmart.operators.skew import DealtRows, spread_join
 from starmart.storage import materialize
 
 RECOMMENDATIONS = 10
@@ -72,24 +72,27 @@ def fair_business_ratings(reviews: DataFrame, caution: float = CAUTION, precisio
     A rating is taken as the overall mean plus the author's leniency plus the business's
     merit. Both are fitted by least squares with a penalty of ``caution`` times their
     squares, in turns: given the merits, each leniency is a weighted mean, and the other
-    way round. Every turn brings the solution nearer.
+    way round. Every turn brings the solution nearer. The turns work on numbers instead of
+    ids and leave the ratings where they are: only sums per author and business move.
     """
-    pairs = materialize(reviews.where(F.col("stars").isNotNull()).groupBy("user_id", "business_id").agg(
+    rated = reviews.where(F.col("stars").isNotNull())
+    names = materialize(rated.select("business_id").distinct(), "rated_businesses")
+    author, business = text_codes(rated.select("user_id").distinct()), text_codes(names)
+    pairs = materialize(rated.groupBy(author("user_id").alias("author"), business("business_id").alias("business")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").cast("double").alias("s")), "rated_pairs")
     whole = pairs.agg(F.sum("s") / F.sum("n")).first()[0] or 0.0
     rest = F.sum(F.col("s") - F.col("n") * (F.lit(whole) + F.col("effect"))) / (F.sum("n") + caution)
+    by_author, by_business = DealtRows(pairs, "author", "business"), DealtRows(pairs, "business", "author")
 
-    def fitted(of: str, given: DataFrame, by: str) -> DataFrame:
-        """The effects of ``of``, given those of ``by``."""
-        return spread_join(pairs, given, [by], of).groupBy(of).agg(rest.alias("effect"))
-
-    merit, change = materialize(pairs.select("business_id").distinct().withColumn("effect", F.lit(0.0)), "merit"), precision
+    merit, change = materialize(names.dropna().select(business("business_id").alias("business"), F.lit(0.0).alias("effect")), "merit"), precision
     while change >= precision / 10:
-        leniency = materialize(fitted("user_id", merit, "business_id"), "leniency")
-        new = materialize(fitted("business_id", leniency, "user_id"), "merit")
-        change = new.join(merit.withColumnRenamed("effect", "old"), "business_id").agg(
+        leniency = materialize(by_business.join(merit).groupBy("author").agg(rest.alias("effect")), "leniency")
+        new = materialize(by_author.join(leniency).groupBy("business").agg(rest.alias("effect")), "merit")
+        change = new.join(merit.withColumnRenamed("effect", "old"), "business").agg(
             F.max(F.abs(F.col("effect") - F.col("old")))).first()[0] or 0.0
         merit = new
-    totals = pairs.groupBy("business_id").agg(F.sum("n").cast("bigint").alias("reviews"), (F.sum("s") / F.sum("n")).alias("avg_stars"))
-    return totals.join(merit, "business_id").select(
+    by_author.release()
+    by_business.release()
+    totals = pairs.groupBy("business").agg(F.sum("n").cast("bigint").alias("reviews"), (F.sum("s") / F.sum("n")).alias("avg_stars"))
+    return names.withColumn("business", business("business_id")).join(totals, "business").join(merit, "business").select(
         "business_id", "reviews", "avg_stars", (F.lit(whole) + F.col("effect")).alias("fair_stars"))

@@ -128,6 +128,16 @@ def test_fair_ratings_solve_the_equations(spark):
     assert recommendations.fair_business_ratings(reviews.limit(0)).count() == 0
 
 
+def test_fair_ratings_move_no_ids(spark, monkeypatch):
+    # Made-up ratings; their turns may keep and move numbers only.
+    reviews = spark.createDataFrame([(f"u{i % 7}", f"b{i % 5}", i % 4 + 1) for i in range(60)] + [(None, "b1", 5), ("u1", None, 5)],
+                                    "user_id string, business_id string, stars int")
+    written, write = {}, recommendations.materialize
+    monkeypatch.setattr(recommendations, "materialize", lambda df, job: written.setdefault(job, df.dtypes) and write(df, job))
+    assert {r.business_id for r in recommendations.fair_business_ratings(reviews).collect()} == {f"b{i}" for i in range(5)}
+    assert all(kind != "string" for job in ("rated_pairs", "leniency", "merit") for _, kind in written[job])
+
+
 def test_recommendations_of_popular_friends(spark):
     rng = random.Random(9)
     # Made-up members: everyone follows some of three friends who like most businesses.
